@@ -103,6 +103,82 @@ def exact_quantiles(df: DataFrame, value, probs, by=(), accuracy: int = DEFAULT_
     return out.drop("_all") if not by else out
 
 
+# Largest number of distinct values of one bracket that is read back to the Spark driver.
+MAX_BRACKET_VALUES = 2_000_000
+
+
+def exact_quantile_values(df: DataFrame, value, probs, accuracy: int = DEFAULT_ACCURACY) -> dict:
+    """Ungrouped exact quantiles in two Spark jobs, returned as {prob: value}.
+
+    Job one sketches the brackets and counts rows; job two counts the rows below each
+    bracket and returns the distinct values inside it with their multiplicities (a
+    bounded list: about 2 * BRACKET_ERRORS / accuracy of the rows, fewer with ties).
+    The order statistics are then read from the counted values.
+    """
+    probs = [float(p) for p in probs]
+    val = F.col(value) if isinstance(value, str) else value
+    base = df.select(val.cast("double").alias("_qv")).where(F.col("_qv").isNotNull() & ~F.isnan(F.col("_qv")))
+    margin = BRACKET_ERRORS / accuracy
+    approx_probs = [min(max(p - margin, 0.0), 1.0) for p in probs] + [min(max(p + margin, 0.0), 1.0) for p in probs]
+    row = base.agg(
+        F.count(F.lit(1)).alias("n"), F.min("_qv").alias("lo"), F.max("_qv").alias("hi"),
+        F.percentile_approx("_qv", approx_probs, accuracy).alias("a"),
+    ).collect()[0]
+    n = int(row["n"])
+    if n == 0:
+        return {p: None for p in probs}
+    m = len(probs)
+    lows = [row["lo"] if p - margin <= 0 else row["a"][i] for i, p in enumerate(probs)]
+    highs = [row["hi"] if p + margin >= 1 else row["a"][m + i] for i, p in enumerate(probs)]
+    v = F.col("_qv")
+    aggs = []
+    for i in range(m):
+        inside = (v >= lows[i]) & (v <= highs[i])
+        aggs += [
+            F.count_if(v < lows[i]).alias(f"b{i}"),
+            F.max(F.when(v < lows[i], v)).alias(f"p{i}"),
+            F.min(F.when(v > highs[i], v)).alias(f"q{i}"),
+        ]
+    got = base.agg(*aggs).collect()[0]
+    union = None
+    for i in range(m):
+        cond = (v >= lows[i]) & (v <= highs[i])
+        union = cond if union is None else (union | cond)
+    counted = base.where(union).groupBy("_qv").count()
+    values = sorted((r["_qv"], r["count"]) for r in counted.limit(MAX_BRACKET_VALUES + 1).collect())
+    if len(values) > MAX_BRACKET_VALUES:
+        raise ValueError("quantile bracket too wide to read back; raise the sketch accuracy")
+    out = {}
+    for i, p in enumerate(probs):
+        below = int(got[f"b{i}"])
+        inside = [(x, c) for x, c in values if lows[i] <= x <= highs[i]]
+
+        def at(k, below=below, inside=inside, i=i):
+            if k == below - 1:
+                return got[f"p{i}"]
+            pos = below
+            for x, c in inside:
+                if pos <= k < pos + c:
+                    return x
+                pos += c
+            if k == pos:
+                return got[f"q{i}"]
+            return None
+
+        h = (n - 1) * p
+        k0 = int(h // 1)
+        k1 = min(k0 + 1, n - 1)
+        frac = h - k0
+        v0, v1 = at(k0), at(k1)
+        if v0 is None or v1 is None:
+            out[p] = None
+        elif frac >= 0.5:
+            out[p] = v1 - (v1 - v0) * (1.0 - frac)
+        else:
+            out[p] = v0 + (v1 - v0) * frac
+    return out
+
+
 def wide_quantiles(df: DataFrame, value, probs, by=(), names=None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """`exact_quantiles` pivoted to one row per group with one column per prob."""
     names = names or [f"p{int(round(p * 100))}" for p in probs]

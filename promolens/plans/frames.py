@@ -13,19 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promolens.operators.baseline import BASELINE_HOLIDAYS, fit_baseline, score_baseline
+from promolens.operators.baseline import fit_baseline, score_baseline
 from promolens.operators.features import classify_promos, log_features, scope_segments, substitute_groups
 from promolens.operators.frame import in_multi_sku_groups, with_eligibility
 from promolens.operators.regression import LinearFit
 from promolens.operators.timeseries import stockout_screen
 from promolens.session import keep
-from promolens.sources.tables import sales_panel, segment_map
+from promolens.sources.tables import HOLIDAY_FLAGS, sales_panel, segment_map
 
 MODEL_COLUMNS = [
     "upc", "week_ending", "category", "segment_tag", "item", "brand", "flavor", "pack_type", "base_size",
     "sales", "units", "aup", "tpr_discount", "promo_flag", "prc_acv", "any_promo_prc_acv",
     "price_decr_only_prc_acv", "seasonality_index", "Holiday_clubbed",
-] + BASELINE_HOLIDAYS
+] + HOLIDAY_FLAGS
 
 
 def scoped_rows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
