@@ -58,6 +58,7 @@ def _finite(*values) -> bool:
 
 
 def normal_two_sided_p(z: float | None) -> float | None:
+    z = None if z is None else float(z)
     if not _finite(z):
         return None
     return math.erfc(abs(z) / math.sqrt(2.0))
@@ -65,6 +66,8 @@ def normal_two_sided_p(z: float | None) -> float | None:
 
 def t_two_sided_p(t: float | None, df: float | None) -> float | None:
     """Two-sided p-value of Student's t with `df` degrees of freedom."""
+    t = None if t is None else float(t)
+    df = None if df is None else float(df)
     if not _finite(t, df) or df <= 0:
         return None
     return betainc(df / 2.0, 0.5, df / (df + t * t))
