@@ -16,10 +16,18 @@ from promolens.operators.joins import join_bounded
 from promolens.session import keep
 
 DEFAULT_ACCURACY = 10_000
+# Inputs with at most this many values use Spark's exact `percentile` aggregate
+# directly: a group's buffer then holds at most this many values by construction.
+IN_MEMORY_VALUES = 2_000_000
 # Bracket half-width, in multiples of the sketch's rank error 1/accuracy.
 BRACKET_ERRORS = 8
 
 
+def in_memory_ok(values: DataFrame, limit: int = IN_MEMORY_VALUES) -> bool:
+    """Whether the input is small enough for Spark's exact in-memory percentile (one count job)."""
+    return values.limit(limit + 1).count() <= limit
+
+
 def exact_quantiles(df: DataFrame, value, probs, by=(), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Quantiles of `value` per group with linear interpolation between order statistics.
 
@@ -33,6 +41,12 @@ def exact_quantiles(df: DataFrame, value, probs, by=(), accuracy: int = DEFAULT_
     val = F.col(value) if isinstance(value, str) else value
     base = df.select(*([F.col(c) for c in by] if by else [F.lit(0).alias("_all")]), val.cast("double").alias(v))
     base = base.where(F.col(v).isNotNull() & ~F.isnan(F.col(v)))
+    if in_memory_ok(base):
+        exact = base.groupBy(*g).agg(F.percentile(v, probs).alias("_q"))
+        out = exact.select(*g, F.posexplode("_q").alias("_i", "quantile")).select(
+            *g, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("prob"), "quantile"
+        )
+        return out.drop("_all") if not by else out
     margin = BRACKET_ERRORS / accuracy
     approx_probs = [min(max(p - margin, 0.0), 1.0) for p in probs] + [min(max(p + margin, 0.0), 1.0) for p in probs]
     stats = base.groupBy(*g).agg(

@@ -279,7 +279,7 @@ def clustered_ols(df: DataFrame, y, xs, cluster: str) -> LinearFit:
     """
     d, names = design_frame(df, y, xs, extra=[cluster])
     d = keep(d)
-    base = ols(d.select("_y", *[F.col(f"_x{i}").alias(n_) for i, n_ in enumerate(names)]), "_y", names)
+    base = ols(d, "_y", [(n_, F.col(f"_x{i}")) for i, n_ in enumerate(names)])
     k = len(names)
     kept = base.extra["kept"]
     cols = ["_one"] + [f"_x{i}" for i in kept]
