@@ -6,6 +6,11 @@ within-entity cross products come from per-entity `covar_pop` aggregates, which
 Spark computes with a numerically stable merge, and the entity intercepts stay a
 DataFrame. Robust fits (Huber, median) are iteratively reweighted least squares
 with one weighted aggregate per round over a cached narrow frame.
+
+Narrow designs use one SQL aggregate per cross-product cell, which stays in
+whole-stage codegen. Wide designs (many indicator terms) would need hundreds of
+aggregate expressions, which Spark plans and compiles slowly, so their cross
+products are built per task with NumPy over Arrow batches and summed by Spark.
 """
 
 from __future__ import annotations
@@ -14,9 +19,10 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from promolens.functions.distributions import normal_two_sided_p, t_two_sided_p
 from promolens.operators.quantiles import exact_quantile_values
@@ -162,6 +168,72 @@ def _p(stat, df, dist):
     return t_two_sided_p(stat, df)
 
 
+# Above this many columns, cross products are built per task with NumPy.
+SQL_CROSS_COLUMNS = 8
+
+
+def cross_products(d: DataFrame, cols, weight: Column | None = None, center=None, extra=(), batch_fn=None):
+    """Sums of w * a_i * a_j over all rows for the columns `cols`, plus sums of `extra`.
+
+    `center` (optional) gives one value per column to subtract first, for centered
+    cross products. `batch_fn` (optional) computes the weights in the task instead:
+    given the (rows x k) block of `cols` it returns (weights, rows x m block of extra
+    values to sum); iterative fits use it so that a round's weights are plain NumPy
+    on the batch rather than a new Spark expression tree per round. Each task accumulates a (k x k) matrix over its Arrow batches
+    with NumPy and emits the upper triangle once; Spark sums the triangles by cell
+    (map-side partial aggregation), so the Spark driver receives k(k+1)/2 values.
+    Returns (k x k symmetric matrix, list of extra sums).
+    """
+    cols = list(cols)
+    k = len(cols)
+    extra = list(extra)
+    if batch_fn is not None:
+        frame = d.select(*[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)])
+    else:
+        wcol = (weight if weight is not None else F.lit(1.0)).cast("double").alias("_cw")
+        frame = d.select(wcol, *[F.col(c).cast("double").alias(f"_c{i}") for i, c in enumerate(cols)],
+                         *[e.cast("double").alias(f"_e{j}") for j, e in enumerate(extra)])
+    shift = np.zeros(k) if center is None else np.asarray(center, dtype=float)
+    iu = np.triu_indices(k)
+    n_extra = len(extra) if batch_fn is None else int(batch_fn(np.zeros((1, k)))[1].shape[1])
+    x_names = [f"_c{i}" for i in range(k)]
+    e_names = [f"_e{j}" for j in range(n_extra)]
+
+    def partial(batches):
+        acc = np.zeros((k, k))
+        ext = None
+        for b in batches:
+            if b.empty:
+                continue
+            a = b[x_names].to_numpy(dtype=float) - shift
+            if batch_fn is not None:
+                w, e = batch_fn(a)
+                e_sum = np.asarray(e, dtype=float).sum(axis=0)
+            else:
+                w = b["_cw"].to_numpy(dtype=float)
+                e_sum = b[e_names].to_numpy(dtype=float).sum(axis=0)
+            acc += (a * w[:, None]).T @ a
+            ext = e_sum if ext is None else ext + e_sum
+        if ext is not None:
+            yield pd.DataFrame({"_cp": [np.concatenate([acc[iu], ext]).tolist()]})
+
+    schema = StructType([StructField("_cp", ArrayType(DoubleType()))])
+    cells = (
+        frame.mapInPandas(partial, schema)
+        .select(F.posexplode("_cp").alias("_i", "_v"))
+        .groupBy("_i")
+        .agg(F.sum("_v").alias("_v"))
+        .collect()
+    )
+    flat = np.zeros(len(iu[0]) + n_extra)
+    for r in cells:
+        flat[int(r["_i"])] = r["_v"]
+    m = np.zeros((k, k))
+    m[iu] = flat[: len(iu[0])]
+    m = m + np.triu(m, 1).T
+    return m, list(flat[len(iu[0]):])
+
+
 def _pair_aggs(k: int):
     return [(i, j) for i in range(k) for j in range(i, k)]
 
@@ -182,6 +254,14 @@ def ols(df: DataFrame, y, xs) -> LinearFit:
     d, names = design_frame(df, y, xs)
     k = len(names)
     cols = [f"_x{i}" for i in range(k)] + ["_y"]
+    if k + 1 > SQL_CROSS_COLUMNS:
+        d = keep(d)
+        row = d.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+        n = int(row["n"])
+        means = np.array([row[f"m{i}"] or 0.0 for i in range(k + 1)])
+        c, _ = cross_products(d, cols, center=means)
+        d.unpersist()
+        return _ols_from_moments(names, n, means, c)
     pairs = _pair_aggs(k + 1)
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
     aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]
@@ -290,12 +370,16 @@ def clustered_ols(df: DataFrame, y, xs, cluster: str) -> LinearFit:
     scored = d.withColumn("_one", F.lit(1.0)).withColumn("_e", resid)
     scores = scored.groupBy(cluster).agg(*[F.sum(F.col(c) * F.col("_e")).alias(f"_u{j}") for j, c in enumerate(cols)])
     kk = len(cols)
-    pairs = _pair_aggs(kk)
-    meat_row = scores.agg(
-        F.count(F.lit(1)).alias("G"), *[F.sum(F.col(f"_u{i}") * F.col(f"_u{j}")).alias(f"s{i}_{j}") for i, j in pairs]
-    ).collect()[0]
-    n_clusters = int(meat_row["G"])
-    meat = _sym(kk, {(i, j): meat_row[f"s{i}_{j}"] for i, j in pairs})
+    if kk > SQL_CROSS_COLUMNS:
+        meat, (g_count,) = cross_products(scores, [f"_u{j}" for j in range(kk)], extra=[F.lit(1.0)])
+        n_clusters = int(round(g_count))
+    else:
+        pairs = _pair_aggs(kk)
+        meat_row = scores.agg(
+            F.count(F.lit(1)).alias("G"), *[F.sum(F.col(f"_u{i}") * F.col(f"_u{j}")).alias(f"s{i}_{j}") for i, j in pairs]
+        ).collect()[0]
+        n_clusters = int(meat_row["G"])
+        meat = _sym(kk, {(i, j): meat_row[f"s{i}_{j}"] for i, j in pairs})
     # Inverse of the raw cross-product matrix (intercept first) from the centered one.
     inv_c = base.extra["inv"]
     xbar = base.extra["means"][kept]
@@ -322,14 +406,8 @@ def clustered_ols(df: DataFrame, y, xs, cluster: str) -> LinearFit:
 
 def _weighted_solve(d: DataFrame, k: int, weight: Column):
     """Weighted least squares on the narrow frame: one aggregate of weighted raw sums."""
-    cols = ["_one"] + [f"_x{i}" for i in range(k)] + ["_y"]
-    dd = d.withColumn("_one", F.lit(1.0)).withColumn("_w", weight)
-    pairs = _pair_aggs(k + 2)
-    row = dd.agg(*[F.sum(F.col("_w") * F.col(cols[i]) * F.col(cols[j])).alias(f"s{i}_{j}") for i, j in pairs]).collect()[0]
-    m = _sym(k + 2, {(i, j): row[f"s{i}_{j}"] for i, j in pairs})
-    a, b = m[: k + 1, : k + 1], m[: k + 1, k + 1]
-    beta, inv, kept = solve_in_order(a, b)
-    return np.nan_to_num(beta), beta, inv, kept, a
+    beta, raw, inv, kept, _ = _weighted_solve_with(d, k, weight)
+    return beta, raw, inv, kept
 
 
 def _residual(beta: np.ndarray, k: int) -> Column:
@@ -349,17 +427,50 @@ def _huber_rho(z: Column, t: float) -> Column:
 
 
 def _weighted_solve_with(d: DataFrame, k: int, weight: Column, extra=()):
-    """Weighted normal equations plus extra aggregates computed in the same pass."""
+    """Weighted normal equations plus extra sums computed in the same pass.
+
+    `extra` maps a name to a per-row Column whose sum is returned under that name.
+    """
+    extra = dict(extra)
     cols = ["_one"] + [f"_x{i}" for i in range(k)] + ["_y"]
     dd = d.withColumn("_one", F.lit(1.0)).withColumn("_w", weight)
-    pairs = _pair_aggs(k + 2)
-    row = dd.agg(
-        *[F.sum(F.col("_w") * F.col(cols[i]) * F.col(cols[j])).alias(f"s{i}_{j}") for i, j in pairs], *extra
-    ).collect()[0]
-    m = _sym(k + 2, {(i, j): row[f"s{i}_{j}"] for i, j in pairs})
+    if k + 2 > SQL_CROSS_COLUMNS:
+        m, sums = cross_products(dd, cols, weight=F.col("_w"), extra=list(extra.values()))
+        out = dict(zip(extra, sums))
+    else:
+        pairs = _pair_aggs(k + 2)
+        row = dd.agg(
+            *[F.sum(F.col("_w") * F.col(cols[i]) * F.col(cols[j])).alias(f"s{i}_{j}") for i, j in pairs],
+            *[F.sum(e).alias(name) for name, e in extra.items()],
+        ).collect()[0]
+        m = _sym(k + 2, {(i, j): row[f"s{i}_{j}"] for i, j in pairs})
+        out = {name: row[name] for name in extra}
     a, b = m[: k + 1, : k + 1], m[: k + 1, k + 1]
     beta, inv, kept = solve_in_order(a, b)
-    return np.nan_to_num(beta), beta, inv, kept, row
+    return np.nan_to_num(beta), beta, inv, kept, out
+
+
+def _huber_batch(beta: np.ndarray, scale: float, t: float):
+    """NumPy weights and loss of one Huber round on a block [1, x..., y]."""
+
+    def fn(a: np.ndarray):
+        z = (a[:, -1] - a[:, :-1] @ beta) / scale
+        az = np.abs(z)
+        w = np.where(az <= t, 1.0, t / np.maximum(az, 1e-300))
+        rho = np.where(az <= t, z * z / 2.0, t * az - t * t / 2.0)
+        return w, rho[:, None]
+
+    return fn
+
+
+def _huber_round_wide(d: DataFrame, k: int, beta: np.ndarray, scale: float, t: float):
+    """One Huber round for a wide design: weighted cross products and loss in one pass."""
+    cols = ["_one"] + [f"_x{i}" for i in range(k)] + ["_y"]
+    dd = d.withColumn("_one", F.lit(1.0))
+    m, (dev,) = cross_products(dd, cols, batch_fn=_huber_batch(np.asarray(beta, dtype=float), float(scale), float(t)))
+    a, b = m[: k + 1, : k + 1], m[: k + 1, k + 1]
+    new, inv, kept = solve_in_order(a, b)
+    return np.nan_to_num(new), new, inv, kept, dev
 
 
 def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter: int = 50) -> LinearFit:
@@ -382,11 +493,13 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
     prev_dev = float("inf")
     iterations, converged = 0, False
     while iterations < max_iter and scale > 0.0:
-        z = _residual(beta, k) / F.lit(scale)
-        weight = F.when(F.abs(z) <= t, F.lit(1.0)).otherwise(F.lit(t) / F.abs(z))
-        dev_expr = F.sum(_huber_rho(z, t)).alias("_dev")
-        new_beta, new_raw, _, _, row = _weighted_solve_with(d, k, weight, extra=[dev_expr])
-        dev = row["_dev"]
+        if k + 2 > SQL_CROSS_COLUMNS:
+            new_beta, new_raw, _, _, dev = _huber_round_wide(d, k, beta, scale, t)
+        else:
+            z = _residual(beta, k) / F.lit(scale)
+            weight = F.when(F.abs(z) <= t, F.lit(1.0)).otherwise(F.lit(t) / F.abs(z))
+            new_beta, new_raw, _, _, sums = _weighted_solve_with(d, k, weight, extra={"_dev": _huber_rho(z, t)})
+            dev = sums["_dev"]
         if iterations > 0 and abs(dev - prev_dev) <= tol:
             converged = True
             break
@@ -520,7 +633,7 @@ def quantile_regression(
     iterations, converged = 0, False
 
     def irls_round(weight):
-        new, raw, inv, kept, _ = _weighted_solve(d, k, weight)
+        new, raw, inv, kept = _weighted_solve(d, k, weight)
         e = _residual(new, k)
         ae = F.when(F.abs(e) < 1e-6, F.lit(1e-6)).otherwise(F.abs(e))
         tilt = F.when(e < 0, F.lit(q)).otherwise(F.lit(1.0 - q))
@@ -614,7 +727,7 @@ def _quantreg_se(d: DataFrame, beta: np.ndarray, k: int, q: float, n: int) -> np
     u = e / F.lit(bw)
     kern = F.when(F.abs(u) <= 1, F.lit(0.75) * (F.lit(1.0) - u * u)).otherwise(F.lit(0.0))
     fhat = d.agg(F.avg(kern).alias("f")).collect()[0]["f"] / bw
-    _, _, inv, kept, _ = _weighted_solve(d, k, F.lit(1.0))
+    _, _, inv, kept = _weighted_solve(d, k, F.lit(1.0))
     se = np.full(k + 1, np.nan)
     if fhat and fhat > 0 and kept:
         var = q * (1 - q) / (fhat**2) * np.diag(inv)
