@@ -59,7 +59,7 @@ def cannibalization_events(
     focal = rows.where((F.col("pure_price_promo") == 1) & is_true(F.col("lift_pct") >= min_lift_pct))
     focal = focal.select("upc", "item", "brand", "segment", time, group, F.col("lift_units").alias("own_lift"))
     events = focal.join(peer_changes(rows, group, time), [group, time], "inner")
-    rate = -F.col("peer_net_change") / F.col("own_lift") + F.lit(0.0)
+    rate = safe_div(-F.col("peer_net_change"), "own_lift") + F.lit(0.0)
     return events.select(
         "upc", "item", "brand", "segment", time, group, "own_lift", "peer_net_change",
         rate.alias("cannibalization_rate"), "peer_stockout_share", "n_peers", "n_scored_peers",
@@ -78,10 +78,10 @@ def cannibalization_summary(events: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     core = events.agg(
         n.alias("n_events"),
-        (F.count_if(rate < 0) / n).alias("pct_halo"),
-        (F.count_if((rate >= 0) & (rate <= 1)) / n).alias("pct_partial_cannibalization"),
-        (F.count_if(rate >= 1) / n).alias("pct_full_or_over_cannibalization"),
-        (F.count_if(F.col("peer_stockout_share") > 0) / n).alias("pct_events_with_stockout_risk_peer"),
+        safe_div(F.count_if(rate < 0), n).alias("pct_halo"),
+        safe_div(F.count_if((rate >= 0) & (rate <= 1)), n).alias("pct_partial_cannibalization"),
+        safe_div(F.count_if(rate >= 1), n).alias("pct_full_or_over_cannibalization"),
+        safe_div(F.count_if(F.col("peer_stockout_share") > 0), n).alias("pct_events_with_stockout_risk_peer"),
         F.coalesce(F.sum("own_lift"), F.lit(0.0)).alias("total_own_lift"),
         F.coalesce(F.sum("peer_net_change"), F.lit(0.0)).alias("total_peer_net_change"),
         F.lit(0).alias("_k"),
