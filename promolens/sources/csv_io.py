@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": "", "emptyValue": '""'}
+_COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
+# An empty string is written as a quoted empty field so that it differs from null.
+WRITE_OPTIONS = {**_COMMON, "emptyValue": '""'}
+# Quoted fields may hold line breaks; a file is then read by one task, which suits
+# shards and result folders written as many part files. An unquoted empty field
+# reads as null and a quoted one as the empty string: the null marker on read is a
+# character that text never holds, since an empty marker would also match "".
+READ_OPTIONS = {**_COMMON, "multiLine": "true", "nullValue": "\u0000"}
 
 
 def read_csv_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All CSV shards under `path` as one table, with the shard file name in `src_file`."""
-    reader = spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false").option("nullValue", "NA")
+    reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").option("nullValue", "NA")
     return reader.schema(schema).csv(path).withColumn("src_file", F.input_file_name())
 
 
@@ -33,8 +40,8 @@ def csv_headers(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)

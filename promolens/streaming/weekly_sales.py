@@ -1,12 +1,16 @@
 """Weekly sales and units per category, kept up to date while panel rows stream in.
 
-A Structured Streaming query over a folder of delivered rows (Parquet files with the
-panel schema). Exact repeats arrive in the same shard, with the same `load_ts`, so
-they are dropped with a watermark on `load_ts`, which keeps that state bounded. The
-aggregate has no event-time watermark: a row for an old week, however late, still
-counts. Its state is one row per (week, category). Each micro-batch overwrites the
-result table with the full current totals; the checkpoint keeps state across
-restarts.
+A Structured Streaming query over a landing folder of delivered rows (Parquet files
+with the panel schema). Exact repeats of a row come in the same delivered file, and
+the file source never splits a file across micro-batches, so repeats are dropped
+within each micro-batch; no event-time watermark is involved, so a row for an old
+week, however late and in whatever file order it lands, still counts.
+
+Each micro-batch is reduced to one small delta per (week, category) and written
+under its batch id; a batch that is retried after a failure overwrites its own
+delta, so every delivered row counts exactly once. The offsets of processed files
+live in the checkpoint folder, so a restarted query continues where it stopped.
+The current totals are the sums of all deltas, a table of weeks times categories.
 """
 
 from __future__ import annotations
@@ -15,38 +19,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-DUPLICATE_DELAY = "1 hour"
+KEY = ["upc", "week_ending"]
+GROUP = ["week_ending", "category"]
 
 
-def weekly_category_stream(rows: DataFrame) -> DataFrame:
-    """The streaming aggregation: de-duplicate repeats, then totals per (week, category)."""
-    distinct_rows = rows.withWatermark("load_ts", DUPLICATE_DELAY).dropDuplicatesWithinWatermark(["upc", "week_ending"])
+def weekly_category_delta(rows: DataFrame) -> DataFrame:
+    """Totals per (week, category) of one batch of delivered rows, repeats dropped."""
+    distinct_rows = rows.dropDuplicates(KEY)
     # After de-duplication a SKU has one row per week, so rows per group are distinct SKUs.
-    return distinct_rows.groupBy("week_ending", "category").agg(
+    return distinct_rows.groupBy(*GROUP).agg(
         F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.count(F.lit(1)).cast("long").alias("n_skus")
     )
 
 
+def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The maintained table: all committed deltas summed per (week, category)."""
+    deltas = spark.read.parquet(f"{table_dir}/_deltas")
+    return deltas.groupBy(*GROUP).agg(
+        F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("n_skus").cast("long").alias("n_skus")
+    )
+
+
 def run_weekly_category_sales(
     spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str,
     files_per_batch: int = 10, file_glob: str | None = None,
 ) -> DataFrame:
-    """Process every available file of `source_dir` (matching `file_glob`) and return the result table."""
+    """Process every available file of `source_dir` (matching `file_glob`) and return the current totals."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_dir)
-    totals = weekly_category_stream(stream.withColumn("load_ts", F.col("load_ts").cast("timestamp")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        delta = weekly_category_delta(batch)
+        delta.write.mode("overwrite").parquet(f"{table_dir}/_deltas/batch={batch_id:012d}")
 
     query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return current_totals(spark, table_dir)
