@@ -70,3 +70,11 @@ def stockout_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stockout(model_frame(spark, data_dir)).select(
         "upc", "week_ending", "pct_vs_trailing_avg", "rebound_pct", "possible_stockout_flag"
     )
+
+
+# Reference SQL (DuckDB dialect) of the eligible SKUs; the tests compare the job with it.
+ELIGIBLE_SKUS_SQL = """
+SELECT p.upc, COUNT(DISTINCT p.week_ending) AS n_weeks
+FROM pos_week p JOIN segment_map m ON p.segment_tag = m.segment_tag
+GROUP BY p.upc HAVING COUNT(DISTINCT p.week_ending) >= 20
+"""

@@ -254,3 +254,44 @@ def approx_distinct_skus_by_brand(spark: SparkSession, data_dir: str) -> DataFra
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate deciles of unit price per category from mergeable sketches."""
     return pf.approx_quantiles(sales_panel(spark, data_dir), "aup", "category", [i / 10 for i in range(1, 10)])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# some of the profile queries return; the tests compare the Spark jobs with them.
+PANEL_CTE = "panel AS (SELECT DISTINCT ON (upc, week_ending) * FROM pos_week)"
+
+TIME_COVERAGE_SQL = f"""
+WITH {PANEL_CTE}
+SELECT year, COUNT(DISTINCT week_ending) AS n_weeks, COUNT(*) AS n_rows
+FROM panel GROUP BY year
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT
+  (SELECT COUNT(*) FROM pos_week) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM pos_week)) AS dup_rows,
+  (SELECT COUNT(*) FROM pos_week) - (SELECT COUNT(*) FROM (SELECT DISTINCT upc, week_ending FROM pos_week)) AS dup_keys,
+  (SELECT COUNT(*) FROM (SELECT DISTINCT upc, week_ending FROM pos_week)) AS distinct_keys
+"""
+
+ZERO_SALES_PROFILE_SQL = f"""
+WITH {PANEL_CTE},
+levels AS (
+  SELECT 'all' AS level, CAST(NULL AS VARCHAR) AS grp, sales FROM panel
+  UNION ALL SELECT 'category', category, sales FROM panel
+  UNION ALL SELECT 'promo_flag', CAST(promo_flag AS VARCHAR), sales FROM panel
+)
+SELECT level, grp, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE sales = 0) AS n_zero,
+       COUNT(*) FILTER (WHERE sales = 0) / COUNT(*) AS zero_share
+FROM levels GROUP BY level, grp
+"""
+
+WEEKLY_SALES_SQL = f"""
+WITH {PANEL_CTE},
+rows AS (SELECT week_ending, category, sales FROM panel WHERE category IS NOT NULL),
+weeks AS (SELECT DISTINCT week_ending FROM rows),
+cats AS (SELECT DISTINCT category FROM rows)
+SELECT w.week_ending, c.category, COALESCE(SUM(r.sales), 0.0) AS sales
+FROM weeks w CROSS JOIN cats c
+LEFT JOIN rows r ON r.week_ending = w.week_ending AND r.category = c.category
+GROUP BY w.week_ending, c.category
+"""

@@ -84,3 +84,11 @@ def stream_weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFram
         output_path(spark, tag, "_checkpoints", "weekly_category_sales"), file_glob="pos_week*.parquet",
     )
     return table.select("week_ending", "category", "sales", "units", F.col("n_skus").cast("long"))
+
+
+# Reference SQL (DuckDB dialect) of the shard manifest; the tests compare the job with it.
+SHARD_MANIFEST_SQL = """
+SELECT COUNT(*) AS n_shards, SUM(n_bytes) / 1e6 AS total_mb, MAX(n_bytes) / 1e6 AS max_mb,
+       SUM(n_rows) AS total_rows, MIN(delivered_at) AS first_delivery, MAX(delivered_at) AS last_delivery
+FROM src_shard
+"""
