@@ -18,7 +18,7 @@ from promolens.operators.features import classify_promos, log_features, scope_se
 from promolens.operators.frame import in_multi_sku_groups, with_eligibility
 from promolens.operators.regression import LinearFit
 from promolens.operators.timeseries import stockout_screen
-from promolens.session import keep
+from promolens.session import cut_lineage, keep
 from promolens.sources.tables import HOLIDAY_FLAGS, sales_panel, segment_map
 
 MODEL_COLUMNS = [
@@ -56,7 +56,9 @@ class StudyFrames:
 def study_frames(spark: SparkSession, data_dir: str) -> StudyFrames:
     frame = keep(model_frame(spark, data_dir))
     fit = fit_baseline(frame)
-    scored = stockout_screen(score_baseline(frame, fit))
+    # Materialised once in the shared checkpoint folder: events, roll-ups and tests
+    # read it several times, and re-deriving it re-runs the scoring and windows.
+    scored = cut_lineage(stockout_screen(score_baseline(frame, fit)))
     return StudyFrames(frame=frame, fit=fit, scored=scored)
 
 
