@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm.byte_shards import balanced_shards
+from promolens.llm.mixture_packing import pack_mixture
 from promolens.llm.personal_data import find_personal_data
 from promolens.llm.quality_rules import judge_documents
 from promolens.llm.simhash import near_duplicate_groups
@@ -78,3 +79,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     sizes = table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return balanced_shards(sizes, ["doc_id"], "size", 16).withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens that mirror the mixture of sources."""
+    return with_token_crc(pack_mixture(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")))
