@@ -16,6 +16,7 @@ from promolens.llm.mixture_packing import pack_mixture
 from promolens.llm.personal_data import find_personal_data
 from promolens.llm.quality_rules import judge_documents
 from promolens.llm.simhash import near_duplicate_groups
+from promolens.llm.suffix_tree_lm import score_documents
 from promolens.llm.token_files import read_token_files, write_token_files
 from promolens.llm.token_ids import packed_lists
 from promolens.session import checkpoint_dir, data_path
@@ -84,3 +85,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens that mirror the mixture of sources."""
     return with_token_crc(pack_mixture(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to a model that learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(table(spark, data_dir, "documents"), held_out)
