@@ -19,6 +19,7 @@ from promolens.llm.simhash import near_duplicate_groups
 from promolens.llm.suffix_tree_lm import score_documents
 from promolens.llm.token_files import read_token_files, write_token_files
 from promolens.llm.token_ids import packed_lists
+from promolens.llm.vector_duplicates import near_duplicate_vectors
 from promolens.session import checkpoint_dir, data_path
 
 
@@ -91,3 +92,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How probable each document is to a model that learned from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_documents(table(spark, data_dir, "documents"), held_out)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
