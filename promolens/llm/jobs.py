@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from promolens.llm.byte_shards import balanced_shards
 from promolens.llm.mixture_packing import pack_mixture
+from promolens.llm.page_text import extract_page_text
 from promolens.llm.personal_data import find_personal_data
+from promolens.llm.piece_transducer import decode_pieces, encode_pieces
 from promolens.llm.quality_rules import judge_documents
 from promolens.llm.simhash import near_duplicate_groups
+from promolens.llm.store import stored
 from promolens.llm.suffix_tree_lm import score_documents
 from promolens.llm.token_files import read_token_files, write_token_files
 from promolens.llm.token_ids import packed_lists
@@ -97,3 +100,16 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.95 or more."""
     return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents to SentencePiece ids and decode them again."""
+    docs, model = table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
+    encoded = stored(encode_pieces(docs, model))
+    decoded = decode_pieces(encoded, model).select("doc_id", F.crc32("text").alias("decoded_crc32"))
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces").join(decoded, "doc_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return extract_page_text(table(spark, data_dir, "pages"))
