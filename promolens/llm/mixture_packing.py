@@ -44,25 +44,27 @@ def share_of(source: Column, shares: dict[str, float] | None, tokens: Column) ->
 
 
 def plan_pieces(lengths: DataFrame, window: int, shares: dict[str, float] | None, quantum: int) -> DataFrame:
-    """row, start, length, sequence_id and offset of each piece; `lengths` has row, doc_id, source and doc_tokens."""
+    """row, at, length, sequence_id and offset of each piece; `lengths` has row, doc_id, source and doc_tokens.
+
+    `at` counts the tokens before the piece when all queues stand one after the other.
+    """
     queued = stored(running_sums(lengths, ["source", "doc_id", "row"], {"queued": F.col("doc_tokens")}))
     queues = queued.groupBy("source").agg(F.min("queued").alias("first"), F.sum("doc_tokens").alias("total"))
-    share = share_of(F.col("source"), shares, F.col("total"))
-    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(quantum).cast("long"))).alias("start")
-    pieces = queued.join(queues, "source").select("row", "source", "doc_tokens", (F.col("queued") - F.col("first")).alias("queued"), share.alias("share"), starts)
-    pieces = pieces.withColumn("length", F.least(F.lit(quantum), F.col("doc_tokens") - F.col("start")))
-    pieces = pieces.withColumn("queued", F.col("queued") + F.col("start"))
-    due = ((F.col("queued") + F.col("length")) / F.col("share")).alias("due")
-    placed = running_sums(pieces.select("row", "source", "queued", "start", "length", due), ["due", "source", "queued"], {"place": F.col("length")})
+    queues = queues.select("source", "first", share_of(F.col("source"), shares, F.col("total")).alias("share"))
+    end = F.col("queued") + F.col("doc_tokens")
+    starts = F.explode(F.sequence("queued", end - 1, F.lit(quantum).cast("long"))).alias("at")
+    pieces = queued.join(queues, "source").select("row", "first", "share", end.alias("end"), starts)
+    size = F.least(F.lit(quantum), F.col("end") - F.col("at")).cast("int").alias("length")
+    pieces = pieces.select("row", "at", size, ((F.col("at") + size - F.col("first")) / F.col("share")).alias("due"))
+    placed = running_sums(pieces, ["due", "at"], {"place": F.col("length")})
     last = F.col("place") + F.col("length") - 1
-    sequence = F.explode(F.sequence(F.floor(F.col("place") / window), F.floor(last / window))).alias("sequence_id")
-    cut = placed.select("*", last.alias("last"), sequence)
-    skipped = F.greatest(F.lit(0), F.col("sequence_id") * window - F.col("place"))
-    end = F.least(F.col("last"), (F.col("sequence_id") + 1) * window - 1)
-    cut = cut.withColumns({"start": F.col("start") + skipped, "queued": F.col("queued") + skipped, "length": end - F.col("place") - skipped + 1})
-    merged = cut.groupBy("sequence_id", "row", "source").agg(F.min("start").alias("start"), F.min("queued").alias("queued"), F.sum("length").alias("length"))
-    before = Window.partitionBy("sequence_id").orderBy("source", "queued").rowsBetween(Window.unboundedPreceding, -1)
-    return merged.select("row", "start", "length", "sequence_id", F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset"))
+    cut = placed.select("row", "at", "place", last.alias("last"), F.explode(F.sequence(F.floor(F.col("place") / window), F.floor(last / window))).alias("sequence_id"))
+    start = F.greatest("place", F.col("sequence_id") * window)
+    stop = F.least(F.col("last") + 1, (F.col("sequence_id") + 1) * window)
+    cut = cut.select("sequence_id", "row", (F.col("at") + start - F.col("place")).alias("at"), (stop - start).alias("length"))
+    merged = cut.groupBy("sequence_id", "row").agg(F.min("at").alias("at"), F.sum("length").alias("length"))
+    before = Window.partitionBy("sequence_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    return merged.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
 def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, shares: dict[str, float] | None = None, quantum: int = 64) -> DataFrame:
@@ -78,11 +80,12 @@ def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int =
     """
     encoded = with_tokens(docs, tokenizer, end_id)
     pieces = plan_pieces(encoded.select("row", "doc_id", "source", "doc_tokens"), window, shares, quantum)
-    by_row = pieces.groupBy("row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    by_row = pieces.groupBy("row").agg(F.min("at").alias("first"), F.collect_list(F.struct("at", "length", "sequence_id", "offset")).alias("pieces"))
 
     def content(piece: Column) -> Column:
-        tokens = F.slice("tokens", (piece["start"] + 1).cast("int"), piece["length"].cast("int"))
-        return F.struct(*(piece[c].alias(c) for c in ("start", "length", "sequence_id", "offset")), tokens.alias("tokens"))
+        start = piece["at"] - F.col("first")
+        tokens = F.slice("tokens", (start + 1).cast("int"), piece["length"].cast("int"))
+        return F.struct(start.alias("start"), *(piece[c].alias(c) for c in ("length", "sequence_id", "offset")), tokens.alias("tokens"))
 
     cut = encoded.join(by_row, "row").select("doc_id", "source", "doc_tokens", F.explode(F.transform("pieces", content)).alias("piece"))
     return cut.select("doc_id", "source", "doc_tokens", "piece.*")

@@ -153,32 +153,75 @@ def best_threshold(tally: list[tuple[int, int, int]]) -> float:
     return (best[len(best) // 2] + 1) / SCORE_STEPS
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, n_trees: int = 100, sample_size: int = 256, seed: int = 7) -> DataFrame:
-    """One row per document: rule statistics, base_failed, anomaly (0 to 1), threshold and kept.
+@dataclass
+class QualityJudge:
+    """A calibrated forest; a document is fit if it passes the base rules and scores below `threshold`."""
+
+    forest: IsolationForest | None
+    threshold: float
+
+    def anomaly(self, rates: np.ndarray) -> np.ndarray:
+        return self.forest.score(rates) if self.forest else np.zeros(len(rates))
+
+
+def base_failed(n_words, n_repeat_words):
+    """Under 50 words, or over half of the words in repeated phrases; for columns and series alike."""
+    return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
+
+
+def with_anomaly(measured: DataFrame, judge: QualityJudge) -> DataFrame:
+    @F.pandas_udf("double")
+    def anomaly(*columns: pd.Series) -> pd.Series:
+        return pd.Series(judge.anomaly(np.column_stack(columns)))
+
+    return measured.withColumn("anomaly", anomaly(*RATES))
+
+
+def calibrate(measured: DataFrame, labels: DataFrame, n_trees: int = 100, sample_size: int = 256, seed: int = 7) -> QualityJudge:
+    """Grow the forest and set its threshold; `measured` has the rule statistics and base_failed.
 
-    base_failed: under 50 words, or over half of the words in repeated phrases. Such rows
-    are never kept; the forest judges the others. It is grown on at most
-    n_trees * sample_size of them, those with the lowest hashed ids, whose labels also
-    weigh the statistics; the threshold comes from all labelled rows. A null text counts
-    as empty, a null label as none. Without usable labels the forest drops nothing.
+    The forest is grown on at most n_trees * sample_size documents that pass the base rules,
+    those with the lowest hashed ids, whose labels also weigh the statistics. The threshold
+    comes from all labelled documents. A null label counts as none; without usable labels
+    the forest drops nothing.
     """
-    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stored(with_rule_statistics(docs).withColumn("base_failed", base))
+    passed = measured.where("not base_failed")
     quality = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    lowest = measured.where("not base_failed").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_trees * sample_size)
+    lowest = passed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_trees * sample_size)
     pool = lowest.join(quality, "doc_id", "left").orderBy(F.xxhash64("doc_id"), "doc_id").select(F.col("quality").cast("double"), *RATES).toPandas().to_numpy(float)
     if not len(pool):
-        return measured.withColumns({"anomaly": F.lit(0.0), "threshold": F.lit(1.0), "kept": F.lit(False)})
+        return QualityJudge(None, 1.0)
     known = pool[~np.isnan(pool[:, 0])]
-    weights = separation(known[:, 1:], known[:, 0] > 0)
-    forest = IsolationForest.grow(pool[:, 1:], weights, n_trees, sample_size, seed)
+    forest = IsolationForest.grow(pool[:, 1:], separation(known[:, 1:], known[:, 0] > 0), n_trees, sample_size, seed)
+    step = F.floor(F.col("anomaly") * SCORE_STEPS).cast("int").alias("step")
+    scored = with_anomaly(passed.join(quality, "doc_id"), QualityJudge(forest, 1.0))
+    tally = scored.groupBy(step).agg(F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)).collect()
+    return QualityJudge(forest, best_threshold(tally))
 
-    @F.pandas_udf("double")
-    def anomaly(*columns: pd.Series) -> pd.Series:
-        return pd.Series(forest.score(np.column_stack(columns)))
 
-    scored = stored(measured.withColumn("anomaly", anomaly(*RATES)))
-    step = F.floor(F.col("anomaly") * SCORE_STEPS).cast("int").alias("step")
-    tally = scored.where("not base_failed").join(quality, "doc_id").groupBy(step).agg(F.count_if(F.col("quality") > 0), F.count_if(F.col("quality") <= 0)).collect()
-    threshold = best_threshold(tally)
-    return scored.withColumns({"threshold": F.lit(threshold), "kept": ~F.col("base_failed") & (F.col("anomaly") < threshold)})
+def measured_documents(docs: DataFrame) -> DataFrame:
+    return stored(with_rule_statistics(docs).withColumn("base_failed", base_failed(F.col("n_words"), F.col("n_repeat_words"))))
+
+
+def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per document: rule statistics, base_failed, anomaly (0 to 1), threshold and kept.
+
+    Documents that fail the base rules are never kept; the forest judges the others. A
+    null text counts as empty; an empty table gives no rows.
+    """
+    measured = measured_documents(docs)
+    judge = calibrate(measured, labels)
+    kept = ~F.col("base_failed") & (F.col("anomaly") < judge.threshold)
+    return with_anomaly(measured, judge).withColumns({"threshold": F.lit(judge.threshold), "kept": kept})
+
+
+def keep_fit(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of `docs` that judge_documents would keep; each text is judged where it is."""
+    judge = calibrate(measured_documents(docs), labels)
+
+    @F.pandas_udf("boolean")
+    def fit(texts: pd.Series) -> pd.Series:
+        rows = pd.DataFrame([rule_statistics(t) for t in texts], columns=[*COUNTS, *RATES])
+        return ~base_failed(rows["n_words"], rows["n_repeat_words"]) & (judge.anomaly(rows[list(RATES)].to_numpy(float)) < judge.threshold)
+
+    return docs.where(fit("text"))

@@ -17,7 +17,7 @@ def stored(df: DataFrame) -> DataFrame:
     values such as partition numbers stay what they were.
     """
     path = f"{checkpoint_dir(df.sparkSession)}/table-{uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

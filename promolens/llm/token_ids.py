@@ -1,58 +1,67 @@
 """Token ids of whole texts with a public tokenizer file.
 
-A tokenizer never joins characters across a white-space border, so each text is cut
-there and the ids of parts seen before come from a bounded memo.
+A tokenizer first splits a text into words and marks and encodes each on its own. The same
+split is made here, so that the ids of parts seen before come from a bounded memo.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from itertools import pairwise
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
-#: White space outside ASCII, and control characters that some patterns count as space.
-OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0  -     　]")
-#: Words alone, for tokenizers that drop white space; and words with the blank before them, for those that keep it.
-WORD = re.compile(r"\S+", re.ASCII)
-SPACED_WORD = re.compile(r" ?\S+|\s+(?!\S)|\s", re.ASCII)
-BORDER = re.compile(r"(?<=\S)\s", re.ASCII)
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SUFFIXES = "'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]"
+#: How tokenizers that keep white space split a text, and those that drop it and fold case.
+SPACED_PARTS = regex.compile(rf" ?\p{{L}}+|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+PARTS = regex.compile(rf"\p{{L}}+|{SUFFIXES}|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+BORDER = regex.compile(rf"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1_000_000
 
 
 class TokenIds:
     """Encodes texts to packed little-endian 32-bit ids, with `end_id` after each text."""
 
-    def __init__(self, path: str, end_id: int, keeps_spaces: bool, memo_size: int = 400_000):
+    def __init__(self, path: str, end_id: int, keeps_spaces: bool, memo_size: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], "<u4").tobytes()
-        self.part = SPACED_WORD if keeps_spaces else WORD
+        self.keeps_spaces = keeps_spaces
         self.memo: dict[str, bytes] = {}
         self.memo_size = memo_size
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
-        if OTHER_SPACE.search(text):
-            return self.raw([text])[0] + self.end
+        if self.tokenizer.normalizer and not is_normalized("NFC", text):
+            text = self.tokenizer.normalizer.normalize_str(text)
         return b"".join(self.block(b) for b in blocks(text)) + self.end
 
-    def raw(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def block(self, text: str) -> bytes:
-        parts = self.part.findall(text)
-        new = [p for p in set(parts) if p not in self.memo]
-        if len(self.memo) + len(new) > self.memo_size:
+        parts = (SPACED_PARTS if self.keeps_spaces else PARTS).findall(text)
+        if len(self.memo) > self.memo_size:
             self.memo.clear()
-            new = list(set(parts))
-        self.memo.update(zip(new, self.raw(new)))
+        self.add(list(set(parts).difference(self.memo)))
         return b"".join(map(self.memo.__getitem__, parts))
 
+    def add(self, parts: list[str]) -> None:
+        """Encode new parts: those that stay apart in a row as one text, the others one by one."""
+        row = [p for p in parts if p[0] == " " and p[-1].isalpha()] if self.keeps_spaces else parts
+        found = self.tokenizer.encode(("" if self.keeps_spaces else " ").join(row), add_special_tokens=False)
+        starts = np.flatnonzero(np.diff(np.array(found.word_ids, np.int64), prepend=-1))
+        if len(starts) == len(row):
+            packed = np.array(found.ids, "<u4").tobytes()
+            self.memo.update((p, packed[4 * a : 4 * b]) for p, (a, b) in zip(row, pairwise([*starts.tolist(), len(found.ids)])))
+        rest = [p for p in parts if p not in self.memo]
+        for part, one in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+            self.memo[part] = np.array(one.ids, "<u4").tobytes()
+
 
 def blocks(text: str) -> Iterator[str]:
     """Cut a long text before white space that follows a word, so that parts stay whole."""
