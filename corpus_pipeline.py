@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from promolens.llm.jobs import table, tokenizer_file
 from promolens.llm.mixture_packing import pack_mixture
 from promolens.llm.personal_data import mask_personal_data
-from promolens.llm.quality_rules import judge_documents
+from promolens.llm.quality_rules import keep_fit
 from promolens.llm.simhash import near_duplicate_groups
 from promolens.llm.store import stored
 
 
 def keep_fit_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    fit = judge_documents(docs, table(spark, data_dir, "labels")).where("kept").select("doc_id")
-    return docs.join(fit, "doc_id", "left_semi")
+    return keep_fit(docs, table(spark, data_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
