@@ -67,7 +67,7 @@ def plan_pieces(lengths: DataFrame, window: int, shares: dict[str, float] | None
     return merged.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
-def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, shares: dict[str, float] | None = None, quantum: int = 64) -> DataFrame:
+def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, shares: dict[str, float] | None = None, quantum: int = 128) -> DataFrame:
     """Pieces of documents with their place in sequences of `window` tokens.
 
     Columns: doc_id, source, start (ids of the document before the piece), length,

@@ -35,15 +35,16 @@ FLUSH_WORDS = 300_000
 def count_words(docs: DataFrame) -> DataFrame:
     """word, n_train and n_all: occurrences in training rows and in all rows."""
 
-    def rows(counts: Counter, trained: int) -> pd.DataFrame:
+    def rows(counts: Counter, trained: int) -> pa.RecordBatch:
         n = np.fromiter(counts.values(), np.int64, len(counts))
-        return pd.DataFrame({"word": [w.decode("utf-8", "replace") for w in counts], "n_train": n * trained, "n_all": n})
+        words = pa.array([w.decode("utf-8", "replace") for w in counts], pa.string())
+        return pa.RecordBatch.from_arrays([words, pa.array(n * trained), pa.array(n)], ["word", "n_train", "n_all"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         train, held = Counter(), Counter()
         for batch in batches:
-            for text, held_out in zip(batch["text"], batch["held_out"]):
-                (held if held_out else train).update(folded_words(text))
+            for text, held_out in zip(batch["text"], batch["held_out"].to_pylist()):
+                (held if held_out else train).update(folded_words(text.as_py()))
             if len(train) + len(held) > FLUSH_WORDS:
                 yield rows(train, 1)
                 yield rows(held, 0)
@@ -51,7 +52,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         yield rows(train, 1)
         yield rows(held, 0)
 
-    counted = docs.select("text", "held_out").mapInPandas(count, "word string, n_train long, n_all long")
+    counted = docs.select("text", "held_out").mapInArrow(count, "word string, n_train long, n_all long")
     return stored(counted.groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
 
 

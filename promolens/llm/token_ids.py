@@ -7,6 +7,7 @@ split is made here, so that the ids of parts seen before come from a bounded mem
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 from unicodedata import is_normalized
@@ -21,6 +22,8 @@ SUFFIXES = "'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]"
 #: How tokenizers that keep white space split a text, and those that drop it and fold case.
 SPACED_PARTS = regex.compile(rf" ?\p{{L}}+|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 PARTS = regex.compile(rf"\p{{L}}+|{SUFFIXES}|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+#: The first split for texts that are all ASCII.
+ASCII_PARTS = re.compile(r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 BORDER = regex.compile(rf"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1_000_000
 
@@ -44,7 +47,8 @@ class TokenIds:
         return b"".join(self.block(b) for b in blocks(text)) + self.end
 
     def block(self, text: str) -> bytes:
-        parts = (SPACED_PARTS if self.keeps_spaces else PARTS).findall(text)
+        split = PARTS if not self.keeps_spaces else ASCII_PARTS if text.isascii() else SPACED_PARTS
+        parts = split.findall(text)
         if len(self.memo) > self.memo_size:
             self.memo.clear()
         self.add(list(set(parts).difference(self.memo)))
