@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from math import log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,15 +59,20 @@ def with_word_ids(docs: DataFrame, places: dict[bytes, int]) -> DataFrame:
     """row, doc_id, held_out, ids (frequent words by number, RARE for others, then END) and the rare words."""
     shared = docs.sparkSession.sparkContext.broadcast(places)
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            words = [folded_words(t) for t in batch["text"]]
-            ids = [np.array([*(known.get(w, RARE) for w in ws), END], np.int32) for ws in words]
-            rare = [[ws[i].decode("utf-8", "replace") for i in np.flatnonzero(at == RARE)] for ws, at in zip(words, ids)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "held_out": batch["held_out"].array, "ids": ids, "rare": rare})
-
-    encoded = docs.mapInPandas(encode, "doc_id long, held_out boolean, ids array<int>, rare array<string>")
+            ids, ends, rare = [], [0], []
+            for text in batch["text"]:
+                words = folded_words(text.as_py())
+                ids.append(np.array([*(known.get(w, RARE) for w in words), END], np.int32))
+                ends.append(ends[-1] + len(ids[-1]))
+                rare.append([words[i].decode("utf-8", "replace") for i in np.flatnonzero(ids[-1] == RARE)])
+            numbered = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+            columns = [batch["doc_id"], batch["held_out"], numbered, pa.array(rare, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "ids", "rare"])
+
+    encoded = docs.mapInArrow(encode, "doc_id long, held_out boolean, ids array<int>, rare array<string>")
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
