@@ -8,7 +8,6 @@ evaluated by its continued fraction with the modified Lentz method.
 from __future__ import annotations
 
 import math
-from fractions import Fraction
 
 
 def _beta_cf(a: float, b: float, x: float, max_iter: int = 100000, eps: float = 1e-15) -> float:
@@ -121,7 +120,4 @@ def sign_test_p(k: int, n: int) -> float | None:
     if n is None or n <= 0:
         return None
     m = min(k, n - k)
-    if n <= 20000:
-        lower = sum(math.comb(n, i) for i in range(m + 1))
-        return min(1.0, float(Fraction(2 * lower, 2**n)))
     return min(1.0, 2.0 * binomial_cdf_half(m, n))

@@ -1,202 +1,68 @@
 """Exact quantiles and global ranks without moving a whole group into one task.
 
-`exact_quantiles` brackets each wanted order statistic with a mergeable
-approximate-percentile sketch, counts the rows below the bracket, and reads the
-exact values from the few distinct values inside it. `global_rank` numbers rows in
-a total order by range partitioning and adding per-partition offsets.
+`exact_quantiles` counts each distinct value per group, adds the counts up over a range
+partitioning and reads off the values at the wanted ranks: one method for every size.
+`global_rank` numbers rows in a total order in the same way.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import lerp
-from promolens.operators.joins import join_bounded
 from promolens.session import keep
 
-DEFAULT_ACCURACY = 10_000
-# Inputs with at most this many values use Spark's exact `percentile` aggregate
-# directly: a group's buffer then holds at most this many values by construction.
-IN_MEMORY_VALUES = 2_000_000
-# Bracket half-width, in multiples of the sketch's rank error 1/accuracy.
-BRACKET_ERRORS = 8
-
-
-def in_memory_ok(values: DataFrame, limit: int = IN_MEMORY_VALUES) -> bool:
-    """Whether the input is small enough for Spark's exact in-memory percentile (one count job)."""
-    return values.limit(limit + 1).count() <= limit
 
-
-def exact_quantiles(df: DataFrame, value, probs, by=(), accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_quantiles(df: DataFrame, value, probs, by=()) -> DataFrame:
     """Quantiles of `value` per group with linear interpolation between order statistics.
 
     Returns one row per (group, prob): the group columns, `prob` and `quantile`. Null
-    and NaN values are ignored; a group with no value has no row.
-    """
-    probs = [float(p) for p in probs]
-    m = len(probs)
-    g = list(by) if by else ["_all"]
-    v = "_qv"
-    val = F.col(value) if isinstance(value, str) else value
-    base = df.select(*([F.col(c) for c in by] if by else [F.lit(0).alias("_all")]), val.cast("double").alias(v))
-    base = base.where(F.col(v).isNotNull() & ~F.isnan(F.col(v)))
-    if in_memory_ok(base):
-        exact = base.groupBy(*g).agg(F.percentile(v, probs).alias("_q"))
-        out = exact.select(*g, F.posexplode("_q").alias("_i", "quantile")).select(
-            *g, F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1).alias("prob"), "quantile"
-        )
-        return out.drop("_all") if not by else out
-    margin = BRACKET_ERRORS / accuracy
-    approx_probs = [min(max(p - margin, 0.0), 1.0) for p in probs] + [min(max(p + margin, 0.0), 1.0) for p in probs]
-    stats = base.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.percentile_approx(v, approx_probs, accuracy).alias("_a"),
-    )
-    lows = [F.col("_min") if p - margin <= 0 else F.col("_a")[i] for i, p in enumerate(probs)]
-    highs = [F.col("_max") if p + margin >= 1 else F.col("_a")[m + i] for i, p in enumerate(probs)]
-    stats = stats.select(*g, "_n", F.array(*lows).alias("_lo"), F.array(*highs).alias("_hi"))
-    joined = join_bounded(base, stats, g, "inner")
-
-    in_bracket = [(F.col(v) >= F.col("_lo")[i]) & (F.col(v) <= F.col("_hi")[i]) for i in range(m)]
-    below = joined.groupBy(*g).agg(
-        *[F.count_if(F.col(v) < F.col("_lo")[i]).alias(f"_b{i}") for i in range(m)],
-        *[F.count_if(in_bracket[i]).alias(f"_c{i}") for i in range(m)],
-        *[F.max(F.when(F.col(v) < F.col("_lo")[i], F.col(v))).alias(f"_pv{i}") for i in range(m)],
-        *[F.min(F.when(F.col(v) > F.col("_hi")[i], F.col(v))).alias(f"_nv{i}") for i in range(m)],
-        F.first("_n").alias("_n"),
-    )
-    # The bracket is widened by one order statistic on each side: the largest value
-    # below it and the smallest above it, which covers neighbours the sketch missed.
-    below = below.select(
-        *g,
-        "_n",
-        F.posexplode(
-            F.arrays_zip(
-                F.array(*[F.col(f"_b{i}") for i in range(m)]).alias("b"),
-                F.array(*[F.col(f"_c{i}") for i in range(m)]).alias("c"),
-                F.array(*[F.col(f"_pv{i}") for i in range(m)]).alias("pv"),
-                F.array(*[F.col(f"_nv{i}") for i in range(m)]).alias("nv"),
-            )
-        ).alias("_i", "_z"),
-    ).select(*g, "_n", "_i", F.col("_z.b").alias("_below"), F.col("_z.c").alias("_inside"),
-             F.col("_z.pv").alias("_prev"), F.col("_z.nv").alias("_next"))
-    inside = F.array(*[F.when(in_bracket[i], F.lit(i)) for i in range(m)])
-    tagged = joined.select(*g, v, F.explode(inside).alias("_i")).where(F.col("_i").isNotNull())
-    counts = tagged.groupBy(*g, "_i", v).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(*g, "_i").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = counts.withColumn("_cum", F.sum("_c").over(running))
-
-    prob = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1)
-    ranked = counts.join(below, g + ["_i"], "inner").withColumn("prob", prob)
-    h = (F.col("_n") - 1) * F.col("prob")
-    ranked = (
-        ranked.withColumn("_k0", F.floor(h))
-        .withColumn("_k1", F.least(F.floor(h) + 1, F.col("_n") - 1))
-        .withColumn("_frac", h - F.floor(h))
-        .withColumn("_first", F.col("_below") + F.col("_cum") - F.col("_c"))
-        .withColumn("_last", F.col("_below") + F.col("_cum") - 1)
-    )
-    picked = ranked.groupBy(*g, "_i", "prob").agg(
-        F.max(F.when((F.col("_first") <= F.col("_k0")) & (F.col("_k0") <= F.col("_last")), F.col(v))).alias("_v0"),
-        F.max(F.when((F.col("_first") <= F.col("_k1")) & (F.col("_k1") <= F.col("_last")), F.col(v))).alias("_v1"),
-        *[F.first(c).alias(c) for c in ["_frac", "_k0", "_k1", "_below", "_inside", "_prev", "_next"]],
-    )
-
-    def pick(value, k):
-        return F.coalesce(
-            value,
-            F.when(k == F.col("_below") - 1, F.col("_prev")),
-            F.when(k == F.col("_below") + F.col("_inside"), F.col("_next")),
-        )
-
-    picked = picked.withColumn("_v0", pick(F.col("_v0"), F.col("_k0"))).withColumn("_v1", pick(F.col("_v1"), F.col("_k1")))
-    out = picked.select(*g, "prob", lerp(F.col("_v0"), F.col("_v1"), F.col("_frac")).alias("quantile"))
-    return out.drop("_all") if not by else out
-
-
-# Largest number of distinct values of one bracket that is read back to the Spark driver.
-MAX_BRACKET_VALUES = 2_000_000
-
-
-def exact_quantile_values(df: DataFrame, value, probs, accuracy: int = DEFAULT_ACCURACY) -> dict:
-    """Ungrouped exact quantiles in two Spark jobs, returned as {prob: value}.
-
-    Job one sketches the brackets and counts rows; job two counts the rows below each
-    bracket and returns the distinct values inside it with their multiplicities (a
-    bounded list: about 2 * BRACKET_ERRORS / accuracy of the rows, fewer with ties).
-    The order statistics are then read from the counted values.
+    and NaN values are ignored; a null group is a group; one with no value has no row.
     """
-    probs = [float(p) for p in probs]
+    g = [f"_g{i}" for i in range(len(by))]
     val = F.col(value) if isinstance(value, str) else value
-    base = df.select(val.cast("double").alias("_qv")).where(F.col("_qv").isNotNull() & ~F.isnan(F.col("_qv")))
-    margin = BRACKET_ERRORS / accuracy
-    approx_probs = [min(max(p - margin, 0.0), 1.0) for p in probs] + [min(max(p + margin, 0.0), 1.0) for p in probs]
-    row = base.agg(
-        F.count(F.lit(1)).alias("n"), F.min("_qv").alias("lo"), F.max("_qv").alias("hi"),
-        F.percentile_approx("_qv", approx_probs, accuracy).alias("a"),
-    ).collect()[0]
-    n = int(row["n"])
-    if n == 0:
-        return {p: None for p in probs}
-    m = len(probs)
-    lows = [row["lo"] if p - margin <= 0 else row["a"][i] for i, p in enumerate(probs)]
-    highs = [row["hi"] if p + margin >= 1 else row["a"][m + i] for i, p in enumerate(probs)]
-    v = F.col("_qv")
-    aggs = []
-    for i in range(m):
-        inside = (v >= lows[i]) & (v <= highs[i])
-        aggs += [
-            F.count_if(v < lows[i]).alias(f"b{i}"),
-            F.max(F.when(v < lows[i], v)).alias(f"p{i}"),
-            F.min(F.when(v > highs[i], v)).alias(f"q{i}"),
-        ]
-    got = base.agg(*aggs).collect()[0]
-    union = None
-    for i in range(m):
-        cond = (v >= lows[i]) & (v <= highs[i])
-        union = cond if union is None else (union | cond)
-    counted = base.where(union).groupBy("_qv").count()
-    values = sorted((r["_qv"], r["count"]) for r in counted.limit(MAX_BRACKET_VALUES + 1).collect())
-    if len(values) > MAX_BRACKET_VALUES:
-        raise ValueError("quantile bracket too wide to read back; raise the sketch accuracy")
-    out = {}
-    for i, p in enumerate(probs):
-        below = int(got[f"b{i}"])
-        inside = [(x, c) for x, c in values if lows[i] <= x <= highs[i]]
-
-        def at(k, below=below, inside=inside, i=i):
-            if k == below - 1:
-                return got[f"p{i}"]
-            pos = below
-            for x, c in inside:
-                if pos <= k < pos + c:
-                    return x
-                pos += c
-            if k == pos:
-                return got[f"q{i}"]
-            return None
-
-        h = (n - 1) * p
-        k0 = int(h // 1)
-        k1 = min(k0 + 1, n - 1)
-        frac = h - k0
-        v0, v1 = at(k0), at(k1)
-        if v0 is None or v1 is None:
-            out[p] = None
-        elif frac >= 0.5:
-            out[p] = v1 - (v1 - v0) * (1.0 - frac)
-        else:
-            out[p] = v0 + (v1 - v0) * frac
-    return out
-
-
-def wide_quantiles(df: DataFrame, value, probs, by=(), names=None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    base = df.select(*(F.col(c).alias(k) for c, k in zip(by, g)), val.cast("double").alias("_v"))
+    counts = base.where(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(*g, "_v").agg(F.count("*").alias("_c"))
+    summed = global_running_sum(counts, [F.col(c) for c in [*g, "_v"]], "_c", rank="_row", total="_end")
+    sizes = summed.groupBy(*g).agg(F.min(F.col("_end") - F.col("_c")).alias("_start"), F.sum("_c").alias("_n"))
+    sizes = sizes.select(*(F.col(c).alias(f"{c}s") for c in g), "_start", "_n")
+    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"{c}s")) for c in g), F.lit(True))
+    if not g:
+        ranked = summed.withColumns({"_start": F.lit(0.0), "_n": F.lit(sizes.first()["_n"]).cast("long")})
+    else:
+        ranked = summed.join(sizes, same)
+    ranked = ranked.withColumns({"_first": F.col("_end") - F.col("_c") - F.col("_start"), "_last": F.col("_end") - F.col("_start") - 1})
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_first")) & (rank <= F.col("_last"))
+
+    def low(prob: Column) -> Column:
+        return F.floor((F.col("_n") - 1) * prob)
+
+    def high(prob: Column) -> Column:
+        return F.least(low(prob) + 1, F.col("_n") - 1)
+
+    wanted = F.filter(F.array(*(F.lit(float(p)) for p in probs)), lambda p: holds(low(p)) | holds(high(p)))
+    near = ranked.select(*g, "_v", "_n", "_first", "_last", F.explode(wanted).alias("prob"))
+    prob = F.col("prob")
+    ends = near.groupBy(*g, "prob", "_n").agg(F.max(F.when(holds(low(prob)), F.col("_v"))).alias("_low"), F.max(F.when(holds(high(prob)), F.col("_v"))).alias("_high"))
+    part = (F.col("_n") - 1) * prob - low(prob)
+    return ends.select(*(F.col(k).alias(c) for c, k in zip(by, g)), "prob", lerp(F.col("_low"), F.col("_high"), part).alias("quantile"))
+
+
+def exact_quantile_values(df: DataFrame, value, probs) -> dict:
+    """Ungrouped exact quantiles as {prob: value}; None where there is no value."""
+    found = {r["prob"]: r["quantile"] for r in exact_quantiles(df, value, probs).collect()}
+    return {float(p): found.get(float(p)) for p in probs}
+
+
+def wide_quantiles(df: DataFrame, value, probs, by=(), names=None) -> DataFrame:
     """`exact_quantiles` pivoted to one row per group with one column per prob."""
     names = names or [f"p{int(round(p * 100))}" for p in probs]
-    long = exact_quantiles(df, value, probs, by, accuracy)
+    long = exact_quantiles(df, value, probs, by)
     cols = [F.max(F.when(F.col("prob") == float(p), F.col("quantile"))).alias(n) for p, n in zip(probs, names)]
     if by:
         return long.groupBy(*by).agg(*cols)

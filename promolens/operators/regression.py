@@ -478,7 +478,7 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
 
     Starts from least squares; each round reweights by min(1, t / |r / scale|), solves
     the weighted normal equations and re-estimates the scale; it stops when the sum
-    of the Huber loss changes by less than `tol`. The loss of a round is computed in
+    of the Huber loss changes by less than `tol` of itself. The loss of a round is computed in
     the same pass as the next round's weighted sums, and the scale is an exact
     two-job median. Standard errors use Huber's sandwich form with his small-sample
     correction; p-values are normal.
@@ -500,7 +500,7 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
             weight = F.when(F.abs(z) <= t, F.lit(1.0)).otherwise(F.lit(t) / F.abs(z))
             new_beta, new_raw, _, _, sums = _weighted_solve_with(d, k, weight, extra={"_dev": _huber_rho(z, t)})
             dev = sums["_dev"]
-        if iterations > 0 and abs(dev - prev_dev) <= tol:
+        if iterations > 0 and abs(dev - prev_dev) <= tol * max(1.0, abs(dev)):
             converged = True
             break
         prev_dev = dev

@@ -30,10 +30,9 @@ MODEL_COLUMNS = [
 
 def scoped_rows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
     """Panel rows of the in-scope segments, labelled with `segment`, with promotion classes."""
-    panel = sales_panel(spark, data_dir)
-    if columns:
-        panel = panel.select(*columns)
-    return classify_promos(scope_segments(panel, segment_map(spark, data_dir)))
+    mapping = segment_map(spark, data_dir)
+    panel = sales_panel(spark, data_dir, lambda rows: scope_segments(rows.select(*columns) if columns else rows, mapping))
+    return classify_promos(panel)
 
 
 def model_frame(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:

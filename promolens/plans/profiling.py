@@ -72,7 +72,7 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotion by category, pure promotion by segment and possible stockout by segment."""
-    panel = sales_panel(spark, data_dir).where(F.col("category").isNotNull())
+    panel = sales_panel(spark, data_dir, lambda rows: rows.where("category is not null"))
     promo = mk.flag_rate(panel, "promo_flag", "promo_flag", "category")
     pure = mk.flag_rate(_scoped_all(spark, data_dir), "pure_price_promo", "pure_price_promo", "segment")
     stock = stockout_screen(model_frame(spark, data_dir))
@@ -82,7 +82,7 @@ def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_promo_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled counts by category and promotion flag, and by category and pack type."""
-    panel = sales_panel(spark, data_dir).where(F.col("category").isNotNull())
+    panel = sales_panel(spark, data_dir, lambda rows: rows.where("category is not null"))
     packs = [r[0] for r in panel.where(F.col("pack_type").isNotNull()).select("pack_type").distinct().orderBy("pack_type").collect()]
     promo = mk.crosstab_long(panel.where(F.col("promo_flag").isin(0, 1)), "category", "promo_flag", [0, 1], "promo_flag")
     pack = mk.crosstab_long(panel.where(F.col("pack_type").isNotNull()), "category", "pack_type", packs, "pack_type")
@@ -101,7 +101,7 @@ def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def focus_rows(spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY) -> DataFrame:
     """Panel rows of one category chosen by name, with the looser price-promotion flag."""
-    return flag_price_promo(sales_panel(spark, data_dir).where(F.col("category") == category))
+    return flag_price_promo(sales_panel(spark, data_dir, lambda rows: rows.where(F.col("category") == category)))
 
 
 def category_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +198,7 @@ def concentration_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total units per SKU of the focus category, ranked from lowest."""
-    return mk.ranked_totals(sales_panel(spark, data_dir).where(F.col("category") == FOCUS_CATEGORY))
+    return mk.ranked_totals(sales_panel(spark, data_dir, lambda rows: rows.where(F.col("category") == FOCUS_CATEGORY)))
 
 
 def every_nth_week(spark: SparkSession, data_dir: str) -> DataFrame:

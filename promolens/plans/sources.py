@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens.session import data_path
 from promolens.sources import restatements as rs
 from promolens.sources import shards as sh
 from promolens.sources.incremental import incremental_load
@@ -80,8 +81,8 @@ def stream_weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFram
     """Weekly sales, units and SKUs per category maintained by a streaming query over the delivered rows."""
     tag = source_tag(data_dir)
     table = run_weekly_category_sales(
-        spark, data_dir, POS_WEEK_SCHEMA, output_path(spark, tag, "weekly_category_sales"),
-        output_path(spark, tag, "_checkpoints", "weekly_category_sales"), file_glob="pos_week*.parquet",
+        spark, f"{data_path(data_dir, 'pos_week')}*", POS_WEEK_SCHEMA, output_path(spark, tag, "weekly_category_sales"),
+        output_path(spark, tag, "_checkpoints", "weekly_category_sales"),
     )
     return table.select("week_ending", "category", "sales", "units", F.col("n_skus").cast("long"))
 

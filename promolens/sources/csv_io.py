@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
 # An empty string is written as a quoted empty field so that it differs from null.
-WRITE_OPTIONS = {**_COMMON, "emptyValue": '""'}
+# Blanks around a value are part of it: brands may differ by them alone.
+WRITE_OPTIONS = {**_COMMON, "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # Quoted fields may hold line breaks; a file is then read by one task, which suits
 # shards and result folders written as many part files. An unquoted empty field
 # reads as null and a quoted one as the empty string: the null marker on read is a

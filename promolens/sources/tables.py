@@ -6,6 +6,8 @@ pruning and filter pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -122,9 +124,14 @@ def dedupe_panel(rows: DataFrame) -> DataFrame:
     return rows.repartition("upc").dropDuplicates(PANEL_KEY)
 
 
-def sales_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean SKU-week panel: delivered rows without exact repeats."""
-    return dedupe_panel(read_sales_rows(spark, data_dir))
+def sales_panel(spark: SparkSession, data_dir: str, scope: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The clean SKU-week panel: delivered rows without exact repeats.
+
+    `scope` selects rows or columns. Repeats are full copies, so it applies before the
+    shuffle that removes them, and its filters reach the scan.
+    """
+    rows = read_sales_rows(spark, data_dir)
+    return dedupe_panel(scope(rows) if scope else rows)
 
 
 def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:

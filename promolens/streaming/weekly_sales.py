@@ -1,10 +1,10 @@
 """Weekly sales and units per category, kept up to date while panel rows stream in.
 
 A Structured Streaming query over a landing folder of delivered rows (Parquet files
-with the panel schema). Exact repeats of a row come in the same delivered file, and
-the file source never splits a file across micro-batches, so repeats are dropped
-within each micro-batch; no event-time watermark is involved, so a row for an old
-week, however late and in whatever file order it lands, still counts.
+with the panel schema). Exact repeats of a row may lie in any file: the keys that each
+micro-batch counted are kept, and later batches skip them. No event-time watermark is
+involved, so a row for an old week, however late and in whatever file order it lands,
+still counts.
 
 Each micro-batch is reduced to one small delta per (week, category) and written
 under its batch id; a batch that is retried after a failure overwrites its own
@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from promolens.session import keep
+
 KEY = ["upc", "week_ending"]
 GROUP = ["week_ending", "category"]
 
 
 def weekly_category_delta(rows: DataFrame) -> DataFrame:
-    """Totals per (week, category) of one batch of delivered rows, repeats dropped."""
-    distinct_rows = rows.dropDuplicates(KEY)
-    # After de-duplication a SKU has one row per week, so rows per group are distinct SKUs.
-    return distinct_rows.groupBy(*GROUP).agg(
+    """Totals per (week, category) of rows without repeats, so that rows per group are distinct SKUs."""
+    return rows.groupBy(*GROUP).agg(
         F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.count(F.lit(1)).cast("long").alias("n_skus")
     )
 
@@ -42,17 +42,20 @@ def current_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def run_weekly_category_sales(
     spark: SparkSession, source_dir: str, schema: StructType, table_dir: str, checkpoint_dir: str,
-    files_per_batch: int = 10, file_glob: str | None = None,
+    files_per_batch: int = 10,
 ) -> DataFrame:
-    """Process every available file of `source_dir` (matching `file_glob`) and return the current totals."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    stream = reader.parquet(source_dir)
+    """Process every available file under `source_dir` (a folder or a pattern) and return the current totals."""
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        delta = weekly_category_delta(batch)
-        delta.write.mode("overwrite").parquet(f"{table_dir}/_deltas/batch={batch_id:012d}")
+        rows = batch.dropDuplicates(KEY)
+        if batch_id:
+            counted = spark.read.parquet(f"{table_dir}/_counted").where(F.col("batch") < batch_id)
+            rows = rows.join(counted, KEY, "left_anti")
+        fresh = keep(rows)
+        fresh.select(*KEY).write.mode("overwrite").parquet(f"{table_dir}/_counted/batch={batch_id:012d}")
+        weekly_category_delta(fresh).write.mode("overwrite").parquet(f"{table_dir}/_deltas/batch={batch_id:012d}")
+        fresh.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
