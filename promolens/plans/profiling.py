@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,6 +183,29 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.box_stats(_priced(spark, data_dir, 50), "price", "category")
 
 
+def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot numbers of distribution per category, and of the focus category's units under four conditions."""
+    panel = sales_panel(spark, data_dir).where("category is not null")
+    focus = flag_price_promo(panel.where(F.col("category") == FOCUS_CATEGORY)).withColumn("price_promo", F.col("price_promo").cast("boolean"))
+    comparisons = [(panel, "prc_acv", "category")] + [(focus, "units", by) for by in ("price_promo", "outer_pack_size", "seasonality_peak_flag", "Holiday_clubbed")]
+    parts = [
+        mk.box_stats(rows.select(measure, F.col(by).cast("string").alias("level")), measure, "level").select(
+            F.lit(measure).alias("measure"), F.lit(by).alias("by"), "level", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"
+        )
+        for rows, measure, by in comparisons
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def brand_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands spelled in several ways that differ only by case or trailing blanks."""
+    panel = sales_panel(spark, data_dir, lambda rows: rows.select("upc", "week_ending", "brand"))
+    spellings = panel.groupBy("brand", "upc").count().groupBy("brand").agg(F.count("*").alias("n_skus"), F.sum("count").alias("n_rows"))
+    keyed = spellings.withColumn("brand_key", F.upper(F.rtrim("brand")))
+    shared = keyed.groupBy("brand_key").count().where("count > 1").select("brand_key")
+    return keyed.join(shared, "brand_key").select("brand_key", "brand", "n_skus", "n_rows")
+
+
 def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers of the profile."""
     return mk.key_findings(sales_panel(spark, data_dir), FOCUS_CATEGORY)

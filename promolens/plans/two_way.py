@@ -140,6 +140,19 @@ def cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows sway the promotion-response model more than 4 / n.
+
+    A row that its own effects fit fully (leverage 1) has no distance and does not count.
+    """
+    fit = _response_fit(spark, data_dir)
+    cutoff = 4.0 / fit.n_obs
+    swaying = (F.col("leverage") < 1 - 1e-9) & (F.col("cooks_d") > cutoff)
+    return leverage_and_cooks(fit).agg(
+        F.lit(fit.n_obs).cast("long").alias("n_obs"), F.lit(cutoff).alias("cutoff"), F.count_if(swaying).alias("n_influential")
+    )
+
+
 def _weekly_reconstruction(spark, data_dir):
     own = _interaction_fit(spark, data_dir).fitted().select(
         F.col("_time").alias("week_ending"), F.expm1("fitted").alias("own_units")
