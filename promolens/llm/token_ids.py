@@ -22,10 +22,13 @@ SUFFIXES = "'[sStTmMdD]|'[rR][eE]|'[vV][eE]|'[lL][lL]"
 #: How tokenizers that keep white space split a text, and those that drop it and fold case.
 SPACED_PARTS = regex.compile(rf" ?\p{{L}}+|'(?:s|t|re|ve|m|ll|d)| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 PARTS = regex.compile(rf"\p{{L}}+|{SUFFIXES}|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
-#: The first split for texts that are all ASCII.
+#: The same for texts that are all ASCII; the second for texts already in lower case.
 ASCII_PARTS = re.compile(r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+ASCII_WORDS = re.compile(r"[a-z]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\t-\r a-z0-9]+")
 BORDER = regex.compile(rf"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1_000_000
+#: How vocabularies write a blank and the end of a word.
+BLANK, WORD_END = "Ġ", "</w>"
 
 
 class TokenIds:
@@ -37,6 +40,10 @@ class TokenIds:
         self.tokenizer.encode_special_tokens = True
         self.end = np.array([end_id], "<u4").tobytes()
         self.keeps_spaces = keeps_spaces
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id starts a part with a blank, or ends a part where blanks are dropped.
+        self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.marked[[i for t, i in vocabulary.items() if (t.startswith(BLANK) if keeps_spaces else t.endswith(WORD_END))]] = True
         self.memo: dict[str, bytes] = {}
         self.memo_size = memo_size
 
@@ -46,25 +53,33 @@ class TokenIds:
             text = self.tokenizer.normalizer.normalize_str(text)
         return b"".join(self.block(b) for b in blocks(text)) + self.end
 
+    def parts(self, text: str) -> list[str]:
+        if text.isascii():
+            return ASCII_PARTS.findall(text) if self.keeps_spaces else ASCII_WORDS.findall(text.lower())
+        return (SPACED_PARTS if self.keeps_spaces else PARTS).findall(text)
+
     def block(self, text: str) -> bytes:
-        split = PARTS if not self.keeps_spaces else ASCII_PARTS if text.isascii() else SPACED_PARTS
-        parts = split.findall(text)
+        parts = self.parts(text)
         if len(self.memo) > self.memo_size:
             self.memo.clear()
-        self.add(list(set(parts).difference(self.memo)))
+        if new := list(set(parts).difference(self.memo)):
+            self.add(new)
         return b"".join(map(self.memo.__getitem__, parts))
 
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def add(self, parts: list[str]) -> None:
         """Encode new parts: those that stay apart in a row as one text, the others one by one."""
         row = [p for p in parts if p[0] == " " and p[-1].isalpha()] if self.keeps_spaces else parts
-        found = self.tokenizer.encode(("" if self.keeps_spaces else " ").join(row), add_special_tokens=False)
-        starts = np.flatnonzero(np.diff(np.array(found.word_ids, np.int64), prepend=-1))
-        if len(starts) == len(row):
-            packed = np.array(found.ids, "<u4").tobytes()
-            self.memo.update((p, packed[4 * a : 4 * b]) for p, (a, b) in zip(row, pairwise([*starts.tolist(), len(found.ids)])))
+        ids = self.encode([("" if self.keeps_spaces else " ").join(row)])[0]
+        marks = np.flatnonzero(self.marked[ids])
+        if len(marks) == len(row):
+            cuts = [*marks.tolist(), len(ids)] if self.keeps_spaces else [0, *(marks + 1).tolist()]
+            packed = ids.tobytes()
+            self.memo.update((p, packed[4 * a : 4 * b]) for p, (a, b) in zip(row, pairwise(cuts)))
         rest = [p for p in parts if p not in self.memo]
-        for part, one in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.memo[part] = np.array(one.ids, "<u4").tobytes()
+        self.memo.update((p, ids.tobytes()) for p, ids in zip(rest, self.encode(rest)))
 
 
 def blocks(text: str) -> Iterator[str]:
