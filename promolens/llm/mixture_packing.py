@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.store import running_sums, stored
+from promolens.llm.store import stored
 from promolens.llm.token_ids import encoder, id_lists
 
 
@@ -35,6 +36,28 @@ def with_tokens(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
+def with_place(rows: DataFrame, order: list[str], size: str, place: str) -> DataFrame:
+    """Add to each row the sum of `size` over all rows that sort before it.
+
+    Each task adds up one range of rows; the ranges before it, one row each, give its start.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            ends = total + np.cumsum(batch[size].to_numpy(), dtype=np.int64)
+            yield batch.append_column(place, pa.array(ends - batch[size].to_numpy()))
+            total = int(ends[-1]) if len(ends) else total
+
+    schema = ", ".join(f"{c} {t}" for c, t in rows.dtypes) + f", {place} long"
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    summed = stored(ordered.mapInArrow(add_up, schema).withColumn("range", F.spark_partition_id()))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = summed.groupBy("range").agg(F.sum(size).alias("total"))
+    starts = totals.select("range", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
+    return summed.join(F.broadcast(starts), "range").select(*rows.columns, (F.col(place) + F.col("start")).alias(place))
+
+
 def share_of(source: Column, shares: dict[str, float] | None, tokens: Column) -> Column:
     """The target share of a source; by default its part of the corpus, so that all sources last to the end."""
     if shares is None:
@@ -48,7 +71,7 @@ def plan_pieces(lengths: DataFrame, window: int, shares: dict[str, float] | None
 
     `at` counts the tokens before the piece when all queues stand one after the other.
     """
-    queued = stored(running_sums(lengths, ["source", "doc_id", "row"], {"queued": F.col("doc_tokens")}))
+    queued = with_place(lengths, ["source", "doc_id", "row"], "doc_tokens", "queued")
     queues = queued.groupBy("source").agg(F.min("queued").alias("first"), F.sum("doc_tokens").alias("total"))
     queues = queues.select("source", "first", share_of(F.col("source"), shares, F.col("total")).alias("share"))
     end = F.col("queued") + F.col("doc_tokens")
@@ -56,13 +79,13 @@ def plan_pieces(lengths: DataFrame, window: int, shares: dict[str, float] | None
     pieces = queued.join(queues, "source").select("row", "first", "share", end.alias("end"), starts)
     size = F.least(F.lit(quantum), F.col("end") - F.col("at")).cast("int").alias("length")
     pieces = pieces.select("row", "at", size, ((F.col("at") + size - F.col("first")) / F.col("share")).alias("due"))
-    placed = running_sums(pieces, ["due", "at"], {"place": F.col("length")})
+    placed = with_place(pieces, ["due", "at"], "length", "place")
     last = F.col("place") + F.col("length") - 1
     cut = placed.select("row", "at", "place", last.alias("last"), F.explode(F.sequence(F.floor(F.col("place") / window), F.floor(last / window))).alias("sequence_id"))
     start = F.greatest("place", F.col("sequence_id") * window)
     stop = F.least(F.col("last") + 1, (F.col("sequence_id") + 1) * window)
     cut = cut.select("sequence_id", "row", (F.col("at") + start - F.col("place")).alias("at"), (stop - start).alias("length"))
-    merged = cut.groupBy("sequence_id", "row").agg(F.min("at").alias("at"), F.sum("length").alias("length"))
+    merged = cut.repartition("sequence_id").groupBy("sequence_id", "row").agg(F.min("at").alias("at"), F.sum("length").alias("length"))
     before = Window.partitionBy("sequence_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     return merged.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
