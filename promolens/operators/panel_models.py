@@ -3,9 +3,10 @@
 The panel is unbalanced, so demeaning by SKU and by week once is not enough. The
 SKU effects are absorbed exactly: within each SKU the rows are demeaned, and the
 week indicators become d - v_g / n_g, where v_g marks the SKU's weeks. Rows are
-partitioned by SKU; each task builds its partition's cross-product matrix of
-[week indicators, regressors, y] with NumPy (the week block is
-diag(counts) - V' diag(1/n_g) V), and Spark sums the per-partition matrices. The
+partitioned and sorted by SKU; each task goes through its SKUs a few at a time and adds
+up the cross-product matrix of [week indicators, regressors, y] with NumPy (the week
+block is diag(counts) - V' diag(1/n_g) V), and Spark sums the tasks' matrices. A
+regressor split by the levels of a column stays two columns until then. The
 driver solves a (weeks + regressors) system, dropping terms that are linear in
 earlier ones (weeks first, then regressors in order), so an exactly collinear
 regressor is reported as aliased with a null coefficient.
@@ -27,6 +28,50 @@ from promolens.operators.regression import _term, solve_in_order
 from promolens.session import keep
 
 
+@dataclass(frozen=True)
+class SplitTerm:
+    """`value` with a coefficient of its own for each level of `by` but the first."""
+
+    name: str
+    value: Column
+    by: str
+    levels: list[str]
+
+    @property
+    def terms(self) -> list[str]:
+        return [f"{self.name}:{self.by}={level}" for level in self.levels[1:]]
+
+
+def expanded(pdf: pd.DataFrame, widths: list[int | None]) -> np.ndarray:
+    """The regressors of some design rows, one column per coefficient; a width of None is a plain term."""
+    parts = [np.zeros((len(pdf), 0))]
+    for i, width in enumerate(widths):
+        values = pdf[f"_x{i}"].to_numpy(dtype=float)
+        if width is None:
+            parts.append(values[:, None])
+            continue
+        level = pdf[f"_l{i}"].to_numpy(dtype=int)
+        rows = np.flatnonzero(level)
+        parts.append(np.zeros((len(pdf), width)))
+        parts[-1][rows, level[rows] - 1] = values[rows]
+    return np.hstack(parts)
+
+
+def whole_entities(batches):
+    """Frames that hold all rows of their entities, from batches sorted by entity."""
+    rest = None
+    for batch in batches:
+        part = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if part.empty:
+            continue
+        last = part["_g"] == part["_g"].iloc[-1]
+        rest = part[last]
+        if not last.all():
+            yield part[~last].reset_index(drop=True)
+    if rest is not None:
+        yield rest.reset_index(drop=True)
+
+
 @dataclass
 class TwoWayFit:
     terms: list[str]
@@ -42,6 +87,7 @@ class TwoWayFit:
     entity: str
     time: str
     design: DataFrame
+    widths: list[int | None]
     kept_cols: list[int] = field(default_factory=list)
     inverse: np.ndarray | None = None
 
@@ -72,15 +118,18 @@ class TwoWayFit:
     def fitted(self) -> DataFrame:
         """Design rows with `fitted` = SKU effect + week effect + x'beta and `residual`.
 
-        Uses per-SKU window means over the SKU-partitioned design (no shuffle).
+        The SKU effect is the mean of what the other terms leave, one window average over
+        the SKU-partitioned design (no shuffle).
         """
-        w = Window.partitionBy(self.entity)
-        gamma = F.element_at(F.create_map(*[x for i, t in enumerate(self.times) for x in (F.lit(i), F.lit(float(self.time_effects[i])))]), F.col("_t"))
-        fit = F.avg("_y").over(w) + gamma - F.avg(gamma).over(w)
-        for i, c in enumerate(self.coef):
-            if np.isfinite(c):
-                fit = fit + F.lit(float(c)) * (F.col(f"_x{i}") - F.avg(f"_x{i}").over(w))
-        return self.design.withColumn("fitted", fit).withColumn("residual", F.col("_y") - F.col("fitted"))
+        shared = F.get(F.array(*(F.lit(float(g)) for g in self.time_effects)), F.col("_t"))
+        slopes = iter(np.nan_to_num(self.coef).tolist())
+        for i, width in enumerate(self.widths):
+            own = F.lit(next(slopes)) if width is None else F.get(F.array(F.lit(0.0), *(F.lit(next(slopes)) for _ in range(width))), F.col(f"_l{i}"))
+            shared = shared + own * F.col(f"_x{i}")
+        scored = self.design.withColumn("_shared", shared)
+        effect = F.avg(F.col("_y") - F.col("_shared")).over(Window.partitionBy(self.entity))
+        scored = scored.withColumn("fitted", F.col("_shared") + effect).drop("_shared")
+        return scored.withColumn("residual", F.col("_y") - F.col("fitted"))
 
 
 def _time_index(times) -> Column:
@@ -88,54 +137,60 @@ def _time_index(times) -> Column:
 
 
 def two_way_ols(df: DataFrame, y, xs, entity: str = "upc", time: str = "week_ending") -> TwoWayFit:
-    """Least squares of y on entity effects, time effects and `xs` (see module notes)."""
-    names, cols = [], []
+    """Least squares of y on entity effects, time effects and `xs` (see module notes).
+
+    `xs` are column names, (name, column) pairs or SplitTerms. Rows without a value in any
+    of them are left out.
+    """
+    names, cols, widths = [], [], []
     for i, x in enumerate(xs):
-        name, expr = _term(x)
-        names.append(name)
-        cols.append(expr.cast("double").alias(f"_x{i}"))
+        if isinstance(x, SplitTerm):
+            level = F.array_position(F.array(*map(F.lit, x.levels)), F.col(x.by)) - 1
+            cols += [x.value.cast("double").alias(f"_x{i}"), level.cast("int").alias(f"_l{i}")]
+            names += x.terms
+            widths.append(len(x.terms))
+        else:
+            name, expr = _term(x)
+            cols.append(expr.cast("double").alias(f"_x{i}"))
+            names.append(name)
+            widths.append(None)
     y_name, y_expr = _term(y)
-    raw = df.select(F.col(entity).cast("string").alias("_g"), F.col(time).alias("_time"), y_expr.cast("double").alias("_y"), *cols)
-    raw = raw.dropna(subset=["_y"] + [f"_x{i}" for i in range(len(xs))] + ["_g", "_time"])
+    raw = df.select(F.col(entity).cast("string").alias("_g"), F.col(time).alias("_time"), y_expr.cast("double").alias("_y"), *cols).dropna()
     # The distinct times form a small table (one row per week).
     times = [r[0] for r in raw.select("_time").distinct().orderBy("_time").collect()]
-    design = keep(raw.withColumn("_t", F.element_at(_time_index(times), F.col("_time"))).repartition("_g"))
-    p, T = len(xs), len(times)
+    design = keep(raw.withColumn("_t", F.element_at(_time_index(times), F.col("_time"))).repartition("_g").sortWithinPartitions("_g"))
+    p, T = len(names), len(times)
     width = T + p + 1
 
     def gram(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        g_codes, g_index = pd.factorize(pdf["_g"])
-        n_g = np.bincount(g_codes).astype(float)
-        num = pdf[[f"_x{i}" for i in range(p)] + ["_y"]].to_numpy(dtype=float)
-        sums = np.zeros((len(g_index), p + 1))
-        np.add.at(sums, g_codes, num)
-        centered = num - (sums / n_g[:, None])[g_codes]
-        t_idx = pdf["_t"].to_numpy(dtype=int)
         m = np.zeros((width, width))
-        v = np.zeros((len(g_index), T))
-        v[g_codes, t_idx] = 1.0
-        m[:T, :T] = np.diag(np.bincount(t_idx, minlength=T).astype(float)) - (v / n_g[:, None]).T @ v
-        dx = np.zeros((T, p + 1))
-        np.add.at(dx, t_idx, centered)
-        m[:T, T:] = dx
-        m[T:, :T] = dx.T
-        m[T:, T:] = centered.T @ centered
-        yv = num[:, p]
-        yield pd.DataFrame(
-            {"gram": [m.ravel().tolist()], "n": [len(pdf)], "g": [len(g_index)], "sy": [float(yv.sum())], "syy": [float(yv @ yv)]}
-        )
+        n, g, sy, syy = 0, 0, 0.0, 0.0
+        for pdf in whole_entities(batches):
+            g_codes, g_index = pd.factorize(pdf["_g"])
+            n_g = np.bincount(g_codes).astype(float)
+            yv = pdf["_y"].to_numpy(dtype=float)
+            num = np.column_stack([expanded(pdf, widths), yv])
+            sums = np.zeros((len(g_index), p + 1))
+            np.add.at(sums, g_codes, num)
+            centered = num - (sums / n_g[:, None])[g_codes]
+            t_idx = pdf["_t"].to_numpy(dtype=int)
+            v = np.zeros((len(g_index), T))
+            v[g_codes, t_idx] = 1.0
+            m[:T, :T] += np.diag(np.bincount(t_idx, minlength=T).astype(float)) - (v / n_g[:, None]).T @ v
+            dx = np.zeros((T, p + 1))
+            np.add.at(dx, t_idx, centered)
+            m[:T, T:] += dx
+            m[T:, :T] += dx.T
+            m[T:, T:] += centered.T @ centered
+            n, g, sy, syy = n + len(pdf), g + len(g_index), sy + float(yv.sum()), syy + float(yv @ yv)
+        if n:
+            yield pd.DataFrame({"gram": [m.ravel().tolist()], "n": [n], "g": [g], "sy": [sy], "syy": [syy]})
 
     schema = StructType([
         StructField("gram", ArrayType(DoubleType())), StructField("n", LongType()), StructField("g", LongType()),
         StructField("sy", DoubleType()), StructField("syy", DoubleType()),
     ])
-    parts = design.select("_g", "_t", "_y", *[f"_x{i}" for i in range(p)]).mapInPandas(gram, schema)
+    parts = design.drop("_time").mapInPandas(gram, schema)
     parts = keep(parts)
     totals = parts.agg(F.sum("n").alias("n"), F.sum("g").alias("g"), F.sum("sy").alias("sy"), F.sum("syy").alias("syy")).collect()[0]
     summed = parts.select(F.posexplode("gram").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
@@ -162,7 +217,7 @@ def two_way_ols(df: DataFrame, y, xs, entity: str = "upc", time: str = "week_end
     gamma = np.concatenate([[0.0], np.nan_to_num(beta[: T - 1])])
     fit = TwoWayFit(
         terms=names, coef=beta[T - 1:], std_err=se_all[T - 1:], times=times, time_effects=gamma, n_obs=n, n_entities=g,
-        rank=rank, rss=float(rss), tss=float(tss), entity="_g", time="_t", design=design, kept_cols=kept, inverse=inv,
+        rank=rank, rss=float(rss), tss=float(tss), entity="_g", time="_t", design=design, widths=widths, kept_cols=kept, inverse=inv,
     )
     return fit
 
@@ -174,36 +229,31 @@ def leverage_and_cooks(fit: TwoWayFit) -> DataFrame:
     demeaned design; D = e^2 h / (rank * s^2 * (1 - h)^2). Computed per SKU-partition
     with NumPy against the small broadcast inverse.
     """
-    T, p = len(fit.times), len(fit.terms)
+    T, p, widths = len(fit.times), len(fit.terms), fit.widths
     kept = fit.kept_cols
     inv = fit.inverse
     s2 = fit.rss / fit.df_resid if fit.df_resid > 0 else float("nan")
     rank = fit.rank
-    scored = fit.fitted().select("_g", "_time", "_t", "residual", *[f"_x{i}" for i in range(p)])
+    scored = fit.fitted().drop("_y", "fitted")
 
     def lev(batches):
-        frames = [b for b in batches]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        if pdf.empty:
-            return
-        g_codes, g_index = pd.factorize(pdf["_g"])
-        n_g = np.bincount(g_codes).astype(float)
-        t_idx = pdf["_t"].to_numpy(dtype=int)
-        x = pdf[[f"_x{i}" for i in range(p)]].to_numpy(dtype=float).reshape(len(pdf), p)
-        sums = np.zeros((len(g_index), p))
-        np.add.at(sums, g_codes, x)
-        xc = x - (sums / n_g[:, None])[g_codes]
-        v = np.zeros((len(g_index), T))
-        v[g_codes, t_idx] = 1.0
-        dmat = -(v / n_g[:, None])[g_codes]
-        dmat[np.arange(len(pdf)), t_idx] += 1.0
-        z = np.concatenate([dmat[:, 1:], xc], axis=1)[:, kept] if kept else np.zeros((len(pdf), 0))
-        h = 1.0 / n_g[g_codes] + (np.einsum("ij,jk,ik->i", z, inv, z) if kept else 0.0)
-        e = pdf["residual"].to_numpy(dtype=float)
-        cooks = e * e * h / (rank * s2 * (1.0 - h) ** 2)
-        yield pd.DataFrame({"_g": pdf["_g"], "_time": pdf["_time"], "residual": e, "leverage": h, "cooks_d": cooks})
+        for pdf in whole_entities(batches):
+            g_codes, g_index = pd.factorize(pdf["_g"])
+            n_g = np.bincount(g_codes).astype(float)
+            t_idx = pdf["_t"].to_numpy(dtype=int)
+            x = expanded(pdf, widths)
+            sums = np.zeros((len(g_index), p))
+            np.add.at(sums, g_codes, x)
+            xc = x - (sums / n_g[:, None])[g_codes]
+            v = np.zeros((len(g_index), T))
+            v[g_codes, t_idx] = 1.0
+            dmat = -(v / n_g[:, None])[g_codes]
+            dmat[np.arange(len(pdf)), t_idx] += 1.0
+            z = np.concatenate([dmat[:, 1:], xc], axis=1)[:, kept] if kept else np.zeros((len(pdf), 0))
+            h = 1.0 / n_g[g_codes] + (((z @ inv) * z).sum(1) if kept else 0.0)
+            e = pdf["residual"].to_numpy(dtype=float)
+            cooks = e * e * h / (rank * s2 * (1.0 - h) ** 2)
+            yield pd.DataFrame({"_g": pdf["_g"], "_time": pdf["_time"], "residual": e, "leverage": h, "cooks_d": cooks})
 
     schema = StructType([
         StructField("_g", StringType()), StructField("_time", scored.schema["_time"].dataType),

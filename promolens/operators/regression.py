@@ -56,18 +56,12 @@ def solve_in_order(a: np.ndarray, b: np.ndarray, tol: float = ALIAS_TOL):
     """
     k = a.shape[0]
     kept: list[int] = []
+    rest = np.array(a, dtype=float)  # what the kept columns leave unexplained of the others
     for j in range(k):
-        ajj = a[j, j]
-        if not np.isfinite(ajj) or ajj <= 0:
-            continue
-        if kept:
-            akk = a[np.ix_(kept, kept)]
-            ajk = a[j, kept]
-            resid = ajj - ajk @ np.linalg.solve(akk, ajk)
-        else:
-            resid = ajj
-        if resid > tol * ajj:
+        pivot = rest[j, j]
+        if np.isfinite(a[j, j]) and a[j, j] > 0 and pivot > tol * a[j, j]:
             kept.append(j)
+            rest -= np.outer(rest[:, j], rest[j] / pivot)
     x = np.full(k, np.nan)
     inv = np.zeros((0, 0))
     if kept:

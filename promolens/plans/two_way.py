@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from promolens.functions.columns import safe_div
 from promolens.operators import diagnostics as dg
-from promolens.operators.interactions import categorical_terms
+from promolens.operators.interactions import levels
 from promolens.operators.market import category_week as _category_week
-from promolens.operators.panel_models import leverage_and_cooks, two_way_ols
+from promolens.operators.panel_models import SplitTerm, leverage_and_cooks, two_way_ols
 from promolens.operators.profile import one_row, summarise, long_form
 from promolens.operators.regression import ols
 from promolens.operators.timeseries import leave_one_out
@@ -76,8 +76,7 @@ def _interaction_terms(rows: DataFrame):
     terms = list(RESPONSE_TERMS)
     comp = F.col("competitor_promo_count").cast("double")
     for col in ["outer_pack_size", "brand"]:
-        mains, _ = categorical_terms(rows, col, interact=None)
-        terms += [(f"competitor_promo_count:{name}", comp * expr) for name, expr in mains]
+        terms.append(SplitTerm("competitor_promo_count", comp, col, levels(rows, col)))
     terms += [
         ("competitor_promo_count:seasonality_peak_flag", comp * F.col("seasonality_peak_flag").cast("double")),
         ("competitor_promo_count:Holiday_clubbed", comp * F.col("Holiday_clubbed").cast("double")),
