@@ -17,7 +17,7 @@ from promolens.operators import diagnostics as dg
 from promolens.operators.interactions import levels
 from promolens.operators.market import category_week as _category_week
 from promolens.operators.panel_models import SplitTerm, leverage_and_cooks, two_way_ols
-from promolens.operators.profile import one_row, summarise, long_form
+from promolens.operators.profile import summarise, long_form
 from promolens.operators.regression import ols
 from promolens.operators.timeseries import leave_one_out
 from promolens.plans.profiling import FOCUS_CATEGORY, focus_rows
@@ -55,14 +55,13 @@ def one_row_join(df: DataFrame, single: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.lit(0)).join(F.broadcast(single.withColumn("_k", F.lit(0))), "_k").drop("_k")
 
 
-def _response_fit(spark, data_dir):
-    rows = keep(_category_rows(spark, data_dir))
+def _response_fit(rows: DataFrame):
     return two_way_ols(rows, ("log1p_units", F.log1p(F.col("units"))), RESPONSE_TERMS, "upc", "week_ending")
 
 
 def promo_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way model of log(1 + units) on distribution, own price promotion and competing promotions."""
-    fit = _response_fit(spark, data_dir)
+    fit = _response_fit(keep(_category_rows(spark, data_dir)))
     promo = fit.coef_of("price_promo")
     comp = fit.coef_of("competitor_promo_count")
     diff = None if promo is None else promo - (comp or 0.0)
@@ -85,9 +84,8 @@ def _interaction_terms(rows: DataFrame):
     return terms
 
 
-def _interaction_fit(spark, data_dir):
-    rows = _category_rows(spark, data_dir).withColumn("outer_pack_size", F.col("outer_pack_size").cast("string"))
-    rows = keep(rows)
+def _interaction_fit(rows: DataFrame):
+    rows = rows.withColumn("outer_pack_size", F.col("outer_pack_size").cast("string"))
     return two_way_ols(rows, ("log1p_units", F.log1p(F.col("units"))), _interaction_terms(rows), "upc", "week_ending")
 
 
@@ -97,7 +95,7 @@ def competitor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per term: coefficient, classical standard error and t-test p-value; an
     aliased term has null values.
     """
-    fit = _interaction_fit(spark, data_dir)
+    fit = _interaction_fit(keep(_category_rows(spark, data_dir)))
     return spark.createDataFrame(fit.rows(), "term string, coef double, std_err double, p_value double")
 
 
@@ -123,14 +121,14 @@ def category_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """VIF of the promotion model's predictors, flagged above max(10, 1 / (1 - model R²))."""
     rows = keep(_category_rows(spark, data_dir).select(*RESPONSE_TERMS, "units", "upc", "week_ending"))
-    r2 = _response_fit(spark, data_dir).r2
+    r2 = _response_fit(rows).r2
     out = dg.variance_inflation(rows.select(*[F.col(c).cast("double").alias(c) for c in RESPONSE_TERMS]), RESPONSE_TERMS, r2)
     return spark.createDataFrame(out, "predictor string, vif double, flagged boolean")
 
 
 def cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cook's distance of every row of the promotion-response model, flagged above 4 / n."""
-    fit = _response_fit(spark, data_dir)
+    fit = _response_fit(keep(_category_rows(spark, data_dir)))
     scored = leverage_and_cooks(fit)
     n = fit.n_obs
     return scored.select(
@@ -144,7 +142,7 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row that its own effects fit fully (leverage 1) has no distance and does not count.
     """
-    fit = _response_fit(spark, data_dir)
+    fit = _response_fit(keep(_category_rows(spark, data_dir)))
     cutoff = 4.0 / fit.n_obs
     swaying = (F.col("leverage") < 1 - 1e-9) & (F.col("cooks_d") > cutoff)
     return leverage_and_cooks(fit).agg(
@@ -153,10 +151,10 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekly_reconstruction(spark, data_dir):
-    own = _interaction_fit(spark, data_dir).fitted().select(
+    rows = keep(_category_rows(spark, data_dir))
+    own = _interaction_fit(rows).fitted().select(
         F.col("_time").alias("week_ending"), F.expm1("fitted").alias("own_units")
     ).groupBy("week_ending").agg(F.sum("own_units").alias("own_model_units"))
-    rows = keep(_category_rows(spark, data_dir))
     other_fit = two_way_ols(rows, ("y", F.log1p(F.col("other_sku_units"))), ["price_promo"], "upc", "week_ending")
     other = other_fit.fitted().select(F.col("_time").alias("week_ending"), F.expm1("fitted").alias("o")).groupBy(
         "week_ending"
@@ -197,8 +195,8 @@ def two_way_effects_study(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (model, term) with coefficient, standard error and p-value, plus each
     model's R² and row count.
     """
-    fits = [("promo_response", _response_fit(spark, data_dir)), ("competitor_interactions", _interaction_fit(spark, data_dir))]
     rows = keep(_category_rows(spark, data_dir))
+    fits = [("promo_response", _response_fit(rows)), ("competitor_interactions", _interaction_fit(rows))]
     fits.append(("direct_cannibalization", two_way_ols(rows, ("y", F.log1p(F.col("other_sku_units"))), ["price_promo"], "upc", "week_ending")))
     out = []
     for name, fit in fits:
@@ -209,6 +207,3 @@ def two_way_effects_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         out, "model string, term string, coef double, std_err double, p_value double, r2 double, n_obs long"
     )
-
-
-__all__ = ["one_row", "dg"]
