@@ -2,192 +2,192 @@
 
 The tree holds contexts of up to `max_context` earlier words. A context is kept only if what
 follows it differs enough from what follows its shorter form; a word is then scored in the
-longest kept context. A context lists its common followers and passes the rest of its
-mass on to its shorter form, down to plain word frequencies, which leave a part for words
-never seen.
-
-Contexts and followers count only with a minimum share of all tokens. That bounds the tree,
-and the list of frequent words that every task gets, whatever the size of the corpus; the
-counts of all other words are joined.
+longest kept context. A context lists the followers seen at least `min_count` times and
+passes the rest of its mass on to its shorter form, down to plain word frequencies. Those
+leave a part for words never seen.
+
+The tree is a Spark table and grows with the corpus. Words and phrases go by 64-bit hashes.
+Each phrase has one weight: what it adds to the score of its last word, and what it passes
+on as a context. A text's score is the sum of the weights of all phrases in it. Texts look
+weights up in groups, each phrase once a group, so that common ones are not sent for every
+occurrence.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.store import stored
 from promolens.llm.words import folded_words
 
-END = 0
-RARE = -1
 FLUSH_WORDS = 300_000
+GROUP_WORDS = 1 << 19
+PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def word_keys(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+#: The end of a text counts as an empty word.
+END = word_keys([b""])[0]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """word, n_train and n_all: occurrences in training rows and in all rows."""
+    """word and n: occurrences in training rows, 0 for words of held-out rows alone. Each training text has one empty word."""
 
-    def rows(counts: Counter, trained: int) -> pa.RecordBatch:
-        n = np.fromiter(counts.values(), np.int64, len(counts))
+    def rows(counts: Counter) -> pa.RecordBatch:
         words = pa.array([w.decode("utf-8", "replace") for w in counts], pa.string())
-        return pa.RecordBatch.from_arrays([words, pa.array(n * trained), pa.array(n)], ["word", "n_train", "n_all"])
+        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        train, held = Counter(), Counter()
+        counts = Counter({b"": 0})
         for batch in batches:
             for text, held_out in zip(batch["text"], batch["held_out"].to_pylist()):
-                (held if held_out else train).update(folded_words(text.as_py()))
-            if len(train) + len(held) > FLUSH_WORDS:
-                yield rows(train, 1)
-                yield rows(held, 0)
-                train, held = Counter(), Counter()
-        yield rows(train, 1)
-        yield rows(held, 0)
+                words = folded_words(text.as_py())
+                if held_out:
+                    counts.update(dict.fromkeys(words, 0))
+                else:
+                    counts.update(words)
+                    counts[b""] += 1
+            if len(counts) > FLUSH_WORDS:
+                yield rows(counts)
+                counts = Counter()
+        yield rows(counts)
 
-    counted = docs.select("text", "held_out").mapInArrow(count, "word string, n_train long, n_all long")
-    return stored(counted.groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all")))
+    counted = docs.select("text", "held_out").mapInArrow(count, "word string, n long")
+    return stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def with_word_ids(docs: DataFrame, places: dict[bytes, int]) -> DataFrame:
-    """row, doc_id, held_out, ids (frequent words by number, RARE for others, then END) and the rare words."""
-    shared = docs.sparkSession.sparkContext.broadcast(places)
+def word_values(vocabulary: DataFrame, tokens: int, kinds: int) -> DataFrame:
+    """key, n and p, the probability without context, for every word."""
+
+    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, n = batch["word"].to_pylist(), batch["n"].to_numpy()
+            p = np.where(n > 0, n, kinds + 1) / (tokens + kinds + 1)
+            keys = word_keys([w.encode("utf-8", "surrogatepass") for w in words]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (keys, n, p))], ["key", "n", "p"])
+
+    return stored(vocabulary.mapInArrow(value, "key long, n long, p double"))
+
+
+def with_word_keys(docs: DataFrame) -> DataFrame:
+    """part (a number that texts with about GROUP_WORDS words share), doc_id, held_out and keys (of the words, then END)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        first, done = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            ids, ends, rare = [], [0], []
-            for text in batch["text"]:
-                words = folded_words(text.as_py())
-                ids.append(np.array([*(known.get(w, RARE) for w in words), END], np.int32))
-                ends.append(ends[-1] + len(ids[-1]))
-                rare.append([words[i].decode("utf-8", "replace") for i in np.flatnonzero(ids[-1] == RARE)])
-            numbered = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-            columns = [batch["doc_id"], batch["held_out"], numbered, pa.array(rare, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "ids", "rare"])
-
-    encoded = docs.mapInArrow(encode, "doc_id long, held_out boolean, ids array<int>, rare array<string>")
-    return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
-
-
-@dataclass
-class Level:
-    """Contexts of one length. `grams` are their codes: the context without its last word, times the base, plus that word."""
-
-    grams: np.ndarray
-    counts: np.ndarray
-    shorter: np.ndarray
-    leave: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    listed: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    scores: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-
-def find(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Place of each code in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(codes), -1)
-    at = np.minimum(np.searchsorted(table, codes), len(table) - 1)
-    return np.where(table[at] == codes, at, -1)
-
-
-class SuffixTree:
-    """`root` holds the log10 frequency of each numbered word; the first `base` words can form contexts."""
-
-    def __init__(self, root: np.ndarray, counts: np.ndarray, base: int):
-        self.root, self.base = root, base
-        self.levels = [Level(np.arange(base), counts[:base], np.zeros(base, np.int64))]
-
-    def contexts(self, ids: np.ndarray, length: int) -> np.ndarray:
-        """For each word, the context of `length` words that ends just before it, or -1; none reaches over an end."""
-        last = np.concatenate(([END], ids[:-1]))
-        usable = (last >= 0) & (last < self.base)
-        if length == 1:
-            return np.where(usable, last, -1)
-        longer = np.concatenate(([-1], self.contexts(ids, length - 1)[:-1]))
-        usable &= (longer >= 0) & (last != END)
-        return np.where(usable, find(self.levels[length - 1].grams, longer * self.base + last), -1)
-
-    def score(self, context: np.ndarray, length: int, ids: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after its context; rare words get only the mass passed on to them."""
-        if length == 0:
-            return np.where(ids >= 0, self.root[ids], 0.0)
-        level, out = self.levels[length - 1], np.zeros(len(ids))
-        at = np.where((ids >= 0) & (ids < self.base), find(level.listed, context * self.base + ids), -1)
-        here = at >= 0
-        out[here] = level.scores[at[here]]
-        rest = ~here
-        out[rest] = level.leave[context[rest]] + self.score(level.shorter[context[rest]], length - 1, ids[rest])
-        return out
-
-    def score_words(self, ids: np.ndarray) -> np.ndarray:
-        """log10 probability of each word in the longest context that the tree has for it."""
-        out, open_ = np.zeros(len(ids)), np.ones(len(ids), bool)
-        for length in range(len(self.levels), 0, -1):
-            context = self.contexts(ids, length)
-            now = open_ & (context >= 0)
-            out[now] = self.score(context[now], length, ids[now])
-            open_ &= ~now
-        out[open_] = self.score(np.zeros(open_.sum(), np.int64), 0, ids[open_])
-        return out
-
-    def learn(self, codes: np.ndarray, counts: np.ndarray, min_count: float, min_gain: float) -> None:
-        """Fit the followers of the longest contexts, and add the common ones as longer contexts.
-
-        `codes` (sorted) join a context and its follower. A context is kept if its followers
-        gain `min_gain` nats over its shorter form; otherwise it passes everything on.
-        """
-        level, length = self.levels[-1], len(self.levels)
-        context, word = codes // self.base, codes % self.base
-        n_contexts = len(level.grams)
-
-        def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(context, values, n_contexts)
-
-        usual = 10 ** self.score(level.shorter[context], length - 1, word)
-        kinds = total(np.ones(len(codes))) + 1
-        own = (counts + kinds[context] * usual) / (level.counts[context] + kinds[context])
-        left, usually_left = np.maximum(1 - total(own), 1e-12), np.maximum(1 - total(usual), 1e-12)
-        others = np.maximum(level.counts - total(counts), 0)
-        gain = total(counts * np.log(own / usual)) + others * np.log(left / usually_left)
-        kept = gain >= min_gain
-        level.leave = np.where(kept, np.log10(left / usually_left), 0.0)
-        level.listed, level.scores = codes[kept[context]], np.log10(own[kept[context]])
-        common = (counts >= min_count) & (word != END)
-        shorter = level.shorter[context[common]] * self.base + word[common] if length > 1 else word[common]
-        self.levels.append(Level(codes[common], counts[common], find(self.levels[length - 1].grams, shorter)))
-
-
-def count_followers(encoded: DataFrame, tree: SuffixTree, min_count: float) -> tuple[np.ndarray, np.ndarray]:
-    """Codes and counts of the words that follow the tree's longest contexts in training rows.
-
-    Those under `min_count` stay in the shared rest of their context; the others are at most
-    as many as `min_count` goes into the number of tokens.
+            keys = [word_keys([*folded_words(text.as_py()), b""]) for text in batch["text"]]
+            ends = np.cumsum([0, *map(len, keys)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))
+            part = pa.array(first + (done + ends[:-1]) // GROUP_WORDS)
+            done += int(ends[-1])
+            yield pa.RecordBatch.from_arrays([part, batch["doc_id"], batch["held_out"], lists], ["part", "doc_id", "held_out", "keys"])
+
+    return stored(docs.mapInArrow(encode, "part long, doc_id long, held_out boolean, keys array<long>"))
+
+
+def phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For 2 to `longest` words: places of the last words, and keys of the phrases, of their contexts and of their shorter forms.
+
+    `words` holds whole texts, each with its END, which also stands before the next text; no
+    phrase reaches over one.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tree)
+    whole = np.concatenate(([END], words))
+    keys, inside = whole, np.ones(len(whole), bool)
+    for length in range(2, longest + 1):
+        context, shorter = keys[:-1], keys[1:]
+        inside = inside[:-1] & ((whole[length - 2 : -1] != END) | (length == 2))
+        keys = context * PHRASE_FACTOR + whole[length - 1 :]
+        yield np.flatnonzero(inside) + length - 2, keys[inside], context[inside], shorter[inside]
+
+
+def words_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part in a batch, with the keys of all its words."""
+    for batch in batches:
+        parts = batch["part"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield parts[a], batch["keys"].slice(a, b - a).flatten().to_numpy().view(np.uint64)
+
+
+def count_phrases(encoded: DataFrame, longest: int, min_count: int) -> DataFrame:
+    """length, key, context, shorter and n of the phrases seen at least `min_count` times in training rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        for batch in batches:
-            ids = batch["ids"].flatten().to_numpy().astype(np.int64)
-            context = known.contexts(ids, len(known.levels))
-            usable = (context >= 0) & (ids >= 0) & (ids < known.base)
-            codes, n = np.unique(context[usable] * known.base + ids[usable], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(n, pa.int64())], ["code", "n"])
+        for _, words in words_by_part(batches):
+            for length, (_, keys, context, shorter) in enumerate(phrases(words, longest), 2):
+                found, first, n = np.unique(keys, return_index=True, return_counts=True)
+                columns = [np.full(len(found), length), *(x.view(np.int64) for x in (found, context[first], shorter[first])), n]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["length", "key", "context", "shorter", "n"])
 
-    pairs = encoded.where("not held_out").select("ids").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    found = pairs.where(F.col("n") >= min_count).toPandas().sort_values("code")
-    return found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
+    counted = encoded.where("not held_out").select("part", "keys").mapInArrow(count, "length long, key long, context long, shorter long, n long")
+    totals = counted.groupBy("key").agg(*(F.min(c).alias(c) for c in ("length", "context", "shorter")), F.sum("n").alias("n"))
+    return stored(totals.where(F.col("n") >= min_count))
 
 
-def score_documents(
-    docs: DataFrame, held_out: Column, max_context: int = 2, context_share: float = 1e-4, follower_share: float = 2e-6, frequent_share: float = 5e-6, min_gain: float = 10.0
-) -> DataFrame:
+def fit_contexts(followers: DataFrame, shorter: DataFrame, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """Probabilities (key, n, p) of the phrases in `followers`, and the weights (key, weight) they bring.
+
+    `shorter` has key, n and p of the phrases with one word less. A context is kept if its
+    followers gain `min_gain` nats over its shorter form; otherwise it passes everything on.
+    """
+    usual = stored(followers.join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("usual")), "shorter").select("key", "context", "n", "usual"))
+    sums = usual.groupBy("context").agg((F.count("*") + 1).alias("kinds"), F.sum("n").alias("listed"), F.sum("usual").alias("usually"))
+    sized = sums.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
+    usually_left = F.greatest(1 - F.col("usually"), F.lit(1e-12))
+    left = F.greatest((F.col("seen") - F.col("listed") + F.col("kinds") * usually_left) / (F.col("seen") + F.col("kinds")), F.lit(1e-12))
+    sized = stored(sized.select("context", "kinds", "seen", (F.col("seen") - F.col("listed")).alias("others"), (left / usually_left).alias("leave")))
+    own = (F.col("n") + F.col("kinds") * F.col("usual")) / (F.col("seen") + F.col("kinds"))
+    fitted = usual.join(sized, "context").withColumn("own", own)
+    gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("usual"))) + F.first(F.col("others") * F.log("leave"))
+    kept = stored(fitted.groupBy("context").agg(gain.alias("gain"), F.first("leave").alias("leave")).where(F.col("gain") >= min_gain).select("context", "leave", "gain"))
+    known = usual.join(sized.drop("leave"), "context").join(kept, "context", "left").withColumn("own", own)
+    known = stored(known.select("key", "n", F.when(F.col("leave").isNull(), F.col("usual")).otherwise(F.col("own")).alias("p"), F.log10(F.col("own") / F.col("usual") / F.col("leave")).alias("weight")))
+    weights = known.where("weight is not null").select("key", "weight").union(kept.select("context", F.log10("leave")))
+    return known.select("key", "n", "p"), weights
+
+
+def add_up(texts: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
+    """doc_id, held_out, n_tokens, n_known, base (sum of log10 of the word counts plus 0.1) and score of each text."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in words_by_part(batches):
+            for keys in (words, *(found for _, found, _, _ in phrases(words, longest))):
+                keys = np.unique(keys).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), part)), pa.array(keys)], ["part", "key"])
+
+    def total(group: pa.Table, found: pa.Table) -> pa.Table:
+        group, known = group.combine_chunks(), found["key"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        known, n, weight = known[order], found["n"].to_numpy()[order], found["weight"].to_numpy()[order]
+        sizes = group["keys"].combine_chunks().value_lengths().to_numpy()
+        words, text = group["keys"].combine_chunks().flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+        at = np.searchsorted(known, words)
+        sums = [np.bincount(text, x, len(sizes)) for x in (n[at] > 0, np.log10(n[at] + 0.1), weight[at])]
+        for places, keys, _, _ in phrases(words, longest):
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            sums[2] += np.bincount(text[places], np.where(known[at] == keys, weight[at], 0.0), len(sizes))
+        columns = [group["doc_id"], group["held_out"], pa.array(sizes.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+        return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
+
+    asked = texts.select("part", "keys").mapInArrow(wanted, "part long, key long").join(weights, "key").select("part", "key", "n", "weight")
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+    return texts.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(total, schema)
+
+
+def score_documents(docs: DataFrame, held_out: Column, max_context: int = 2, min_count: int = 2, min_gain: float = 10.0) -> DataFrame:
     """Per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Both models learn from the rows for which `held_out` is not true. base_score adds up
@@ -196,47 +196,21 @@ def score_documents(
     training are one symbol. A null text has the end alone; rows that repeat a doc_id are
     scored one by one; an empty table gives no rows.
     """
-    spark = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     vocabulary = count_words(marked)
-    n_texts = marked.where("not held_out").count()
-    trained, total, distinct = vocabulary.agg(F.sum("n_train"), F.sum("n_all"), F.count_if(F.col("n_train") > 0)).first()
-    tokens, kinds = (trained or 0) + n_texts, distinct + (n_texts > 0)
-    scale, whole = log10(tokens + 0.1 * (kinds + 1)), tokens + kinds + 1
-
-    def log_frequency(n: Column) -> Column:
-        return F.log10(F.when(n > 0, n).otherwise(kinds + 1) / whole)
-
-    values = vocabulary.select("word", "n_train", "n_all", (F.col("n_train") > 0).cast("long").alias("known"), F.log10(F.col("n_train") + 0.1).alias("base"), log_frequency(F.col("n_train")).alias("root"))
-    common = values.where(F.col("n_all") >= frequent_share * (total or 0)).toPandas().sort_values(["n_train", "word"], ascending=[False, True])
-    places = {w.encode("utf-8", "surrogatepass"): i for i, w in enumerate(common["word"], 1)}
-    encoded = with_word_ids(marked, places)
-
-    counts = np.array([n_texts, *common["n_train"]], np.int64)
-    root = np.array([log10((n_texts or kinds + 1) / whole), *common["root"]])
-    tree = SuffixTree(root, counts, 1 + int((counts[1:] >= max(1, context_share * tokens)).sum()))
-    for _ in range(max_context):
-        tree.learn(*count_followers(encoded, tree, max(2, follower_share * tokens)), max(2, context_share * tokens), min_gain)
-    tree.levels.pop()
-    shared = spark.sparkContext.broadcast((tree, np.array([n_texts > 0, *common["known"], 0], float), np.array([log10(n_texts + 0.1), *common["base"], 0.0])))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, base = shared.value
-        for batch in batches:
-            ids, starts = batch["ids"].flatten().to_numpy().astype(np.int64), batch["ids"].offsets.to_numpy()[:-1]
-            if len(ids):
-                sums = [np.add.reduceat(x, starts - starts[0]) for x in (np.ones(len(ids)), known[ids], base[ids], tree.score_words(ids))]
-                yield pa.RecordBatch.from_arrays([batch["row"], batch["doc_id"], batch["held_out"], *map(pa.array, sums)], ["row", "doc_id", "held_out", "tokens", "known", "base", "root"])
-
-    parts = "tokens double, known double, base double, root double"
-    sums = encoded.select("row", "doc_id", "held_out", "ids").mapInArrow(add_up, f"row long, doc_id long, held_out boolean, {parts}")
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(values.select("word", "known", "base", "root"), "word")
-    rare = rare.groupBy("row").agg(*(F.sum(c).alias(f"rare_{c}") for c in ("known", "base", "root")))
-
-    def total_of(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))
-
-    return sums.join(rare, "row", "left").select(
-        "doc_id", "held_out", F.col("tokens").cast("long").alias("n_tokens"), total_of("known").cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (total_of("base") - F.col("tokens") * scale).alias("base_score"), total_of("root").alias("score"),
+    tokens, kinds = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
+    words = word_values(vocabulary, tokens, kinds)
+    encoded = with_word_keys(marked)
+
+    weights, shorter = words.select("key", "n", F.log10("p").alias("weight")), words
+    if max_context:
+        counted = count_phrases(encoded, max_context + 1, min_count)
+    for length in range(2, max_context + 2):
+        shorter, more = fit_contexts(counted.where(F.col("length") == length), shorter, min_gain)
+        weights = weights.union(more.select("key", F.lit(0).cast("long"), "weight"))
+    weights = weights.groupBy("key").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+    scale = log10(tokens + 0.1 * (kinds + 1))
+    return add_up(encoded, weights, max_context + 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score",
     )

@@ -154,6 +154,16 @@ def test_scores_are_log_probabilities(docs, texts, empty):
     assert score_documents(empty, F.lit(False)).count() == 0
 
 
+def test_phrases_count_however_large_the_corpus(spark):
+    rng = np.random.default_rng(4)
+    filler = [" ".join(f"w{k}" for k in rng.integers(0, 3000, 3000)) for _ in range(100)]
+    phrase = [f"w{i} w{i + 1} copper lantern w{i + 2}" for i in range(12)]
+    asked = ["copper lantern", "lantern copper"]
+    rows = list(enumerate(filler + phrase + asked))
+    found = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 112).collect()}
+    assert found[112] > found[113] + 2
+
+
 def test_shards_are_balanced_and_gapless(docs, texts, empty):
     sized = docs.select("doc_id", F.octet_length("text").alias("size"))
     rows = sorted(balanced_shards(sized, ["doc_id"], "size", 4).collect())
