@@ -4,7 +4,7 @@ The tree holds contexts of up to `max_context` earlier words. A context is kept
 follows it differs enough from what follows its shorter form; a word is then scored in the
 longest kept context. A context lists the followers seen at least `min_count` times and
 passes the rest of its mass on to its shorter form, down to plain word frequencies. Those
-leave a part for words never seen.
+leave a part for words never seen, which a model of their letters divides.
 
 The tree is a Spark table and grows with the corpus. Words and phrases go by 64-bit hashes.
 Each phrase has one weight: what it adds to the score of its last word, and what it passes
@@ -68,13 +68,46 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
 
 
+def letter_steps(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of neighbouring bytes in all words, each word between line feeds, and where each word starts."""
+    raw = [w.encode("utf-8", "surrogatepass") for w in words]
+    joined = np.frombuffer(b"\n" + b"".join(w + b"\n" for w in raw), np.uint8).astype(np.int64)
+    return joined[:-1] * 256 + joined[1:], np.cumsum([0, *(len(w) + 1 for w in raw)])[:-1]
+
+
+def letter_model(vocabulary: DataFrame) -> np.ndarray:
+    """log10 probability of each byte after another, from the distinct training words; a line feed ends a word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            total += np.bincount(letter_steps(batch["word"].to_pylist())[0], minlength=1 << 16)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["step", "n"])
+
+    counts = np.full(1 << 16, 0.1)
+    steps = vocabulary.where("n > 0 and word != ''").select("word").mapInArrow(count, "step long, n long")
+    for step, n in steps.groupBy("step").agg(F.sum("n")).collect():
+        counts[step] += n
+    table = counts.reshape(256, 256)
+    return np.log10(table / table.sum(1, keepdims=True)).ravel()
+
+
 def word_values(vocabulary: DataFrame, tokens: int, kinds: int) -> DataFrame:
-    """key, n and p, the probability without context, for every word."""
+    """key, n and p, the probability without context, for every word.
+
+    New words get as much mass as there were distinct words; letters divide it.
+    """
+    letters = vocabulary.sparkSession.sparkContext.broadcast(letter_model(vocabulary))
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not len(batch):
+                continue
             words, n = batch["word"].to_pylist(), batch["n"].to_numpy()
-            p = np.where(n > 0, n, kinds + 1) / (tokens + kinds + 1)
+            steps, starts = letter_steps(words)
+            spelled = 10 ** np.maximum(np.add.reduceat(letters.value[steps], starts), -300)
+            p = (n + (kinds + 1) * spelled) / (tokens + kinds + 1)
             keys = word_keys([w.encode("utf-8", "surrogatepass") for w in words]).view(np.int64)
             yield pa.RecordBatch.from_arrays([*map(pa.array, (keys, n, p))], ["key", "n", "p"])
 
@@ -191,10 +224,10 @@ def score_documents(docs: DataFrame, held_out: Column, max_context: int = 2, min
     """Per row: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     Both models learn from the rows for which `held_out` is not true. base_score adds up
-    single-token frequencies with 0.1 added to each count; score is the tree's. Both are
-    log10 probabilities of the whole text and its end, in which all words never seen in
-    training are one symbol. A null text has the end alone; rows that repeat a doc_id are
-    scored one by one; an empty table gives no rows.
+    single-token frequencies with 0.1 added to each count, and takes all words never seen in
+    training as one symbol; score is the tree's, which tells such words apart by their
+    letters. Both are log10 probabilities of the whole text and its end. A null text has the
+    end alone; rows that repeat a doc_id are scored one by one; an empty table gives no rows.
     """
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     vocabulary = count_words(marked)

@@ -164,6 +164,13 @@ def test_phrases_count_however_large_the_corpus(spark):
     assert found[112] > found[113] + 2
 
 
+def test_new_words_share_their_mass(spark):
+    gibberish = "qxzv kkjq wvvx zzqp xjxj vqkz"  # made up for this test
+    rows = [(i, story(i, 200)) for i in range(40)] + [(100, story(99, 6)), (101, gibberish)]
+    found = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert found[101].score / found[101].n_tokens < found[100].score / found[100].n_tokens - 1
+
+
 def test_shards_are_balanced_and_gapless(docs, texts, empty):
     sized = docs.select("doc_id", F.octet_length("text").alias("size"))
     rows = sorted(balanced_shards(sized, ["doc_id"], "size", 4).collect())
