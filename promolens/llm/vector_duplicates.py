@@ -2,8 +2,8 @@
 
 Distinct vectors are dealt into shards with one graph each, and every vector searches every
 shard. A search that finds only close vectors is repeated with a wider beam, and all
-searches are if an exact count for sampled vectors shows that links were missed. Each link
-found is checked in double precision.
+searches are if an exact count for sampled vectors of every length shows that links were
+missed. Each link found is checked in double precision.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ SHARD_VECTORS = 200_000
 BLOCK_VECTORS = 1 << 17
 LEAST_SHARDS = 8
 AUDITED = 1000
+LEAST_AUDITED = 100
 
 
 def usable(vector: Column) -> Column:
@@ -51,21 +52,35 @@ def close_vectors(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, lea
     return a[close], b[close]
 
 
-def exact_links(items: DataFrame, sample: pd.DataFrame, least: float) -> int:
-    """Number of links of the sampled vectors, counted against all vectors."""
-    shared = items.sparkSession.sparkContext.broadcast(units(sample["vector"]))
+def exact_links(keyed: DataFrame, sample: pd.DataFrame, least: float) -> pd.Series:
+    """Number of other distinct vectors that each sampled one links to, by id, counted against all vectors."""
+    shared = keyed.sparkSession.sparkContext.broadcast({size: (part["id"].to_numpy(), units(part["vector"])) for size, part in sample.groupby("size")})
 
     def count(batches):
         for batch in batches:
-            same = units(batch["vector"]) @ shared.value.T >= least
-            yield pd.DataFrame({"n": [int((same.sum(1) * batch["copies"]).sum())]})
+            for size, part in batch.groupby("size"):
+                ids, vectors = shared.value.get(size, (np.zeros(0, np.int64), None))
+                if len(ids):
+                    yield pd.DataFrame({"id": ids, "n": (units(part["vector"]) @ vectors.T >= least).sum(0)})
 
-    alike = items.where(F.size("vector") == len(sample["vector"][0])).select("vector", "copies")
-    return (alike.mapInPandas(count, "n long").agg(F.sum("n")).first()[0] or 0) - len(sample)
+    counts = keyed.select("size", "vector").mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    return counts.set_index("id")["n"] - 1
+
+
+def sampled_vectors(keyed: DataFrame) -> pd.DataFrame:
+    """id, size and vector of about AUDITED vectors, at least about LEAST_AUDITED of each length that has so many."""
+    sizes = keyed.groupBy("size").count()
+    wanted = max(LEAST_AUDITED, AUDITED // sizes.count())
+    place = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1 << 30)) / (1 << 30)
+    return keyed.join(F.broadcast(sizes), "size").where(place * F.col("count") < wanted).select("id", "size", "vector").toPandas()
 
 
 def link_vectors(items: DataFrame, least: float, beam: int, recall: float) -> DataFrame:
-    """id, n (copies linked to, itself included) and other (an id of the same group) for distinct vectors."""
+    """id, n (copies linked to, itself included), others (distinct vectors linked to) and other (an id of the same group) for distinct vectors.
+
+    The beam doubles until sampled vectors have found `recall` of their links on average,
+    each counting alike however many links or copies it has.
+    """
     total = items.count()
     shards, blocks = max(LEAST_SHARDS, -(-total // SHARD_VECTORS)), max(2, -(-total // BLOCK_VECTORS))
     keyed = items.withColumns({"size": F.size("vector"), "shard": F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"), "block": F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")})
@@ -76,13 +91,14 @@ def link_vectors(items: DataFrame, least: float, beam: int, recall: float) -> Da
         return pd.DataFrame({"size": [exact.shape[1]], "shard": [shard["shard"].iloc[0]], "graph": [content]})
 
     graphs = stored(keyed.groupBy("size", "shard").applyInPandas(build, "size int, shard int, graph binary"))
-    sample = keyed.where(F.col("size") == keyed.select("size").first()[0]).orderBy(F.xxhash64("id", F.lit(2))).limit(AUDITED).select("id", "vector", "copies").toPandas()
-    truth = exact_links(items, sample, least)
+    truth = exact_links(keyed, sampled_vectors(keyed), least)
+    truth = truth[truth > 0]
+    sampled = items.sparkSession.createDataFrame([(int(i),) for i in truth.index], "id long")
 
     def linked(width: int) -> DataFrame:
         def search(graph: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
             if graph.empty or block.empty:
-                return pd.DataFrame({"id": [], "n": [], "other": []})
+                return pd.DataFrame({"id": [], "n": [], "others": [], "other": []})
             world, exact, ids, copies = pickle.loads(graph["graph"].iloc[0])
             own = block["id"].to_numpy()
             a, b = close_vectors(world, exact, units(block["vector"]), least, width)
@@ -90,18 +106,20 @@ def link_vectors(items: DataFrame, least: float, beam: int, recall: float) -> Da
             labels = merge_labels(np.arange(len(nodes)), place[a], place[len(own) + b])
             n = np.zeros(len(nodes), np.int64)
             np.add.at(n, place[a], copies[b])
-            return pd.DataFrame({"id": nodes, "n": n, "other": nodes[labels]})[(n > 0) | (labels != np.arange(len(nodes)))]
+            others = np.bincount(place[a[own[a] != ids[b]]], minlength=len(nodes))
+            return pd.DataFrame({"id": nodes, "n": n, "others": others, "other": nodes[labels]})[(n > 0) | (labels != np.arange(len(nodes)))]
 
         to_blocks = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         to_shards = keyed.drop("shard", "copies").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
         keys = ("size", "shard", "block")
-        return stored(to_blocks.groupBy(*keys).cogroup(to_shards.groupBy(*keys)).applyInPandas(search, "id long, n long, other long"))
+        return stored(to_blocks.groupBy(*keys).cogroup(to_shards.groupBy(*keys)).applyInPandas(search, "id long, n long, others long, other long"))
 
     while True:
         links = linked(beam)
-        sampled = items.sparkSession.createDataFrame(sample[["id"]])
-        found = (links.join(F.broadcast(sampled), "id").agg(F.sum("n")).first()[0] or 0) - len(sample)
-        if found >= recall * truth or beam >= total:
+        if truth.empty or beam >= total:
+            return links
+        found = links.join(F.broadcast(sampled), "id").groupBy("id").agg(F.sum("others").alias("n")).toPandas().set_index("id")["n"]
+        if (found.reindex(truth.index, fill_value=0) / truth).clip(upper=1).mean() >= recall:
             return links
         beam *= 2
 

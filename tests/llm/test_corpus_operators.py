@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from promolens.llm import vector_duplicates
 from promolens.llm.byte_shards import balanced_shards
 from promolens.llm.components import connected_components
 from promolens.llm.mixture_packing import pack_mixture
@@ -199,6 +200,20 @@ def test_close_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i in (900, 901, 902, 903))
 
 
+def test_copies_do_not_hide_missed_links(spark, monkeypatch):
+    def narrow(graph, exact, queries, least, beam):
+        """A search that finds only the vector itself unless the beam is wide."""
+        return np.nonzero(queries @ exact.T >= (least if beam >= 64 else 1 - 1e-9))
+
+    monkeypatch.setattr(vector_duplicates, "close_vectors", narrow)
+    rng = np.random.default_rng(6)
+    pairs = [v + 0.01 * rng.normal(size=v.size) for size in (16, 24) for v in rng.normal(size=(40, size)) for _ in range(2)]
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(pairs)] + [(900, [1.0] * 16, 1_000_000), (901, [1.0] * 24, 1_000_000)]
+    links = vector_duplicates.link_vectors(spark.createDataFrame(rows, "id long, vector array<double>, copies long"), 0.95, 32, 0.99)
+    found = {r.id: r.n for r in links.groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    assert all(found[i] >= 2 for i in range(160))
+
+
 def test_pieces_match_the_library_and_decode(docs, texts, empty):
     import sentencepiece
 
