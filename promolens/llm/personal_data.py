@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEARBY = 40
+#: Kinds with context words have matches of 13 characters or more, so that three and the gaps between them fill NEARBY.
+NEIGHBOURS = 3
+
+
 def digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
@@ -76,12 +80,12 @@ KINDS = (
     Kind(
         "card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
         lambda m: (n_digits(m) >= 16) & luhn(digits(m)), lambda m: F.when((n_digits(m) < 16) & luhn(digits(m)), 0.5).otherwise(0.0),
-        r"(?i)\b(card|credit|debit|visa|amex|mastercard|karte|carte|tarjeta)\b",
+        r"(?i)\b(cards?|credits?|debits?|visas?|amex|mastercards?|karten?|cartes?|tarjetas?)\b",
     ),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: n_digits(m).between(8, 15), never),
     Kind(
         "iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-        lambda m: F.lit(False), lambda m: F.when(mod97(m), 1.0).otherwise(0.0), r"(?i)\b(iban|account|konto|compte|cuenta)\b",
+        lambda m: F.lit(False), lambda m: F.when(mod97(m), 1.0).otherwise(0.0), r"(?i)\b(ibans?|accounts?|kontos?|konten|comptes?|cuentas?)\b",
     ),
 )
 
@@ -93,10 +97,25 @@ def matches(text: Column, kind: Kind) -> Column:
     return F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("before"), found.alias("match"), F.slice(gaps, 2, F.size(found)).alias("after"))
 
 
-def score(item: Column, kind: Kind) -> Column:
-    near = F.concat_ws(" ", F.right(item["before"], F.lit(NEARBY)), F.left(item["after"], F.lit(NEARBY)))
-    own = kind.score(item["match"])
-    return F.when(kind.base(item["match"]), 1.0).when(own > 0, own + F.when(near.rlike(kind.context), 0.5).otherwise(0.0)).otherwise(0.0)
+def scored(found: Column, kind: Kind) -> Column:
+    """The matches in `found`, a column of `matches`, each with its score.
+
+    Context words count within NEARBY characters of a match, also beyond its neighbours.
+    """
+
+    def near(item: Column, i: Column) -> Column:
+        earlier = [part for k in range(NEIGHBOURS, 0, -1) for part in (F.right(F.get(found, i - k)["before"], F.lit(NEARBY)), F.get(found, i - k)["match"])]
+        later = [part for k in range(1, NEIGHBOURS + 1) for part in (F.get(found, i + k)["match"], F.left(F.get(found, i + k)["after"], F.lit(NEARBY)))]
+        before = F.concat_ws("", *earlier, F.right(item["before"], F.lit(NEARBY)))
+        after = F.concat_ws("", F.left(item["after"], F.lit(NEARBY)), *later)
+        return F.concat_ws(" ", F.right(before, F.lit(NEARBY)), F.left(after, F.lit(NEARBY)))
+
+    def add(item: Column, i: Column) -> Column:
+        own = kind.score(item["match"])
+        score = F.when(kind.base(item["match"]), 1.0).when(own > 0, own + F.when(near(item, i).rlike(kind.context), 0.5).otherwise(0.0)).otherwise(0.0)
+        return F.struct(item["before"].alias("before"), item["match"].alias("match"), score.alias("score"))
+
+    return F.transform(found, add)
 
 
 def spans_of(found: Column, kind: Kind) -> Column:
@@ -106,11 +125,11 @@ def spans_of(found: Column, kind: Kind) -> Column:
     def add(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["before"])
         end = start + F.length(item["match"])
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), kind.base(item["match"]).alias("base"), score(item, kind).alias("score"))
+        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), kind.base(item["match"]).alias("base"), item["score"].alias("score"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("spans"))
-    spans = F.aggregate(found, start, add, lambda state: state["spans"])
+    spans = F.aggregate(scored(found, kind), start, add, lambda state: state["spans"])
     return F.when(F.size(found) == 0, empty).otherwise(F.filter(spans, lambda s: s["score"] >= 1))
 
 
@@ -133,7 +152,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     for kind in sorted(KINDS, key=lambda k: ["email", "iban", "phone", "card", "ip"].index(k.name)):
         found = docs.withColumns({"_found": matches(F.col(text), kind), "_last": F.element_at(F.split(text, kind.pattern, -1), -1)})
-        parts = F.transform("_found", lambda m: F.concat(m["before"], F.when(score(m, kind) >= 1, f"[{kind.name.upper()}]").otherwise(m["match"])))
+        parts = F.transform(scored(F.col("_found"), kind), lambda m: F.concat(m["before"], F.when(m["score"] >= 1, f"[{kind.name.upper()}]").otherwise(m["match"])))
         masked = F.when(F.size("_found") > 0, F.concat(F.array_join(parts, ""), F.col("_last"))).otherwise(F.col(text))
         docs = found.withColumn(text, masked).select(*docs.columns)
     return docs

@@ -142,6 +142,14 @@ def test_personal_data_spans_and_masks(spark, docs, texts, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_context_words_reach_over_other_numbers(spark):
+    # Made-up lists of the card numbers that payment services publish for tests.
+    texts = ["Credit card: 378282246310005, 371449635398431", "cards 378282246310005", "378282246310005, 371449635398431 (amex)", "card " + "x" * 40 + " 378282246310005"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [len(r.spans) for r in find_personal_data(rows).collect()] == [2, 1, 2, 0]
+    assert [r.text for r in mask_personal_data(rows).collect()][:3] == ["Credit card: [CARD], [CARD]", "cards [CARD]", "[CARD], [CARD] (amex)"]
+
+
 def test_scores_are_log_probabilities(docs, texts, empty):
     words = {i: [*plain.WORD.findall((t or "").translate(plain.FOLD)), None] for i, t in enumerate(texts)}
     held = {i for i in words if i % 4 == 0}
