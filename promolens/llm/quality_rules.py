@@ -4,7 +4,7 @@ Every document is reduced to counts that quality rules look at (words, symbols,
 repeated lines and phrases, capitals, marks). Trees split small random samples of the
 corpus at random values; a document that few splits isolate is an anomaly. Labelled
 rows calibrate the forest twice: statistics that tell good from bad rows are split more
-often, and the score above which a document is dropped is the one that separates the
+often, though none is left out, and the score above which a document is dropped is the one that separates the
 labelled rows best.
 """
 
@@ -27,6 +27,7 @@ MARKS = list(b"!?;:~^=+_{}[]()/\\")
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RATES = ("word_length", "symbol_rate", "mark_rate", "capital_rate", "digit_rate", "dup_line_rate", "repeat_rate")
 SCORE_STEPS = 1000
+LEAST_WEIGHT = 0.25
 
 
 def rule_statistics(text: str | None) -> tuple:
@@ -124,8 +125,9 @@ def unsuccessful_search(n: int) -> float:
 
 
 def separation(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Per column, how well it orders good against bad rows: near 0 not at all, 1 fully.
+    """Per column, how well it orders good against bad rows: 1 fully, and LEAST_WEIGHT at least.
 
+    The minimum keeps every column in use, for junk of kinds that no label shows.
     Without rows of both kinds all columns count alike.
     """
     if good.all() or not good.any():
@@ -133,7 +135,7 @@ def separation(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
     ranks = pd.DataFrame(rows).rank().to_numpy()
     n = good.sum()
     area = (ranks[good].sum(0) - n * (n + 1) / 2) / (n * (len(good) - n))
-    return np.maximum(np.abs(2 * area - 1), 0.01) ** 6
+    return np.maximum(np.abs(2 * area - 1), LEAST_WEIGHT)
 
 
 def best_threshold(tally: list[tuple[int, int, int]]) -> float:

@@ -77,6 +77,18 @@ def test_quality_counts_and_verdicts(spark, docs, texts, empty):
     assert judge_documents(empty, labels).count() == 0
 
 
+def test_junk_of_kinds_without_labels_is_dropped(spark):
+    # Junk made up for this test: only the kind with symbols is labelled.
+    good = [story(i, 120) for i in range(300)]
+    symbols = [" ".join(w + "###" for w in story(i, 120).split()) for i in range(400, 408)]
+    digits = [" ".join(w + "48151" for w in story(i, 120).split()) for i in range(500, 504)]
+    marks = [" ".join(w + "?!;" for w in story(i, 120).split()) for i in range(600, 604)]
+    rows = spark.createDataFrame(list(enumerate(good + symbols + digits + marks)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(200, 308)], "doc_id long, quality int")
+    kept = {r.doc_id for r in judge_documents(rows, labels).where("kept").collect()}
+    assert not kept & set(range(300, 316)) and len(kept) >= 270
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     path = tokenizer("word_bpe_49k.json")
     write_token_files(docs, f"{scratch}/ids", path)
