@@ -24,7 +24,7 @@ from promolens.llm.mixture_packing import pack_mixture
 from promolens.llm.page_text import extract_page_text, visible_text
 from promolens.llm.personal_data import find_personal_data, mask_personal_data
 from promolens.llm.piece_transducer import decode_pieces, encode_pieces
-from promolens.llm.quality_rules import judge_documents, keep_fit
+from promolens.llm.quality_rules import judge_documents, keep_fit, separation
 from promolens.llm.simhash import near_duplicate_groups
 from promolens.llm.suffix_tree_lm import score_documents
 from promolens.llm.token_files import read_token_files, write_token_files
@@ -89,6 +89,12 @@ def test_junk_of_kinds_without_labels_is_dropped(spark):
     assert not kept & set(range(300, 316)) and len(kept) >= 270
 
 
+def test_statistics_that_labels_do_not_need_are_split_too():
+    rows = np.random.default_rng(8).random((400, 3))
+    weights = separation(rows, rows[:, 0] > 0.5)
+    assert weights[0] == 1 and weights.min() >= 0.2
+
+
 def test_token_files_round_trip(spark, docs, texts, empty, scratch):
     path = tokenizer("word_bpe_49k.json")
     write_token_files(docs, f"{scratch}/ids", path)
