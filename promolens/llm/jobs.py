@@ -18,11 +18,13 @@ from promolens.llm.personal_data import find_personal_data
 from promolens.llm.piece_transducer import decode_pieces, encode_pieces
 from promolens.llm.quality_rules import judge_documents
 from promolens.llm.simhash import near_duplicate_groups
+from promolens.llm.source_mixing import mix_documents
 from promolens.llm.store import stored
 from promolens.llm.suffix_tree_lm import score_documents
 from promolens.llm.token_files import read_token_files, write_token_files
 from promolens.llm.token_ids import packed_lists
 from promolens.llm.vector_duplicates import near_duplicate_vectors
+from promolens.llm.whitening import fixed_point, whiten
 from promolens.session import checkpoint_dir, data_path
 
 
@@ -113,3 +115,17 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return extract_page_text(table(spark, data_dir, "pages"))
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of the sources by weight, as long as the corpus."""
+    mix = mix_documents(table(spark, data_dir, "documents"))
+    return mix.groupBy("number", "doc_id", "size", "source_size", "target").agg(F.sum("taken").alias("taken"), F.min("place").alias("first_place")).drop("number")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their first eight principal directions, each scaled to variance 1."""
+    codes = table(spark, data_dir, "embeddings").select("vec_id", fixed_point("embedding", 1024, 100_000).alias("vector"))
+    values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
+    rows = whiten(codes, 8).select("vec_id", "n", "deviation", "identity_error", values)
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")

@@ -21,11 +21,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_side(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """`table`, a stored one with few short columns, marked for broadcast if it has at most `max_rows` rows."""
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
 def running_sums(rows: DataFrame, order: list[str], sums: dict[str, Column]) -> DataFrame:
     """Add to each row, per entry of `sums`, the total over all rows that sort before it.
 
     Rows are dealt into ranges by `order`; each range is summed on its own and starts
-    from the totals of the ranges before it, so no task sees more than its range. Rows
+    from the totals of the ranges before it (one row per range, so they are broadcast),
+    and no task sees more than its range. Rows
     that tie on `order` are summed in any order. Columns of `rows` must not start
     with an underscore.
     """
@@ -36,5 +42,5 @@ def running_sums(rows: DataFrame, order: list[str], sums: dict[str, Column]) ->
     totals = ranged.groupBy("_range").agg(*(F.sum(v).alias(v) for v in values))
     starts = totals.select("_range", *(F.coalesce(F.sum(f"_{k}").over(earlier), F.lit(0)).alias(f"_start_{k}") for k in sums))
     summed = ranged.withColumns({k: F.coalesce(F.sum(f"_{k}").over(inside), F.lit(0)) for k in sums})
-    joined = summed.join(starts, "_range")
+    joined = summed.join(F.broadcast(starts), "_range")
     return joined.select(*rows.columns, *((F.col(k) + F.col(f"_start_{k}")).alias(k) for k in sums))
