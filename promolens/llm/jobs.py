@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm.byte_shards import balanced_shards
+from promolens.llm.lexical_search import search
 from promolens.llm.mixture_packing import pack_mixture
 from promolens.llm.page_text import extract_page_text
 from promolens.llm.personal_data import find_personal_data
@@ -129,3 +130,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     values = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "value")
     rows = whiten(codes, 8).select("vec_id", "n", "deviation", "identity_error", values)
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that come closest to each benchmark item by its words."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
