@@ -33,6 +33,8 @@ ENTRY_BITS, HASHES = 16, 6
 BLOCK_DOCS, BLOCK_BITS = 1024, 1 << 25
 #: How many queries are searched for in one pass.
 QUERIES = 1000
+#: Most pairs of a query and a document that are sent whole to every task.
+BROADCAST_PAIRS = 1_000_000
 
 
 def terms_of(text: str | None) -> Counter[bytes]:
@@ -196,7 +198,9 @@ def exact_scores(found: DataFrame, counted: DataFrame, key: str, queries: Querie
                 scores.append([int(parts[queries.members[q]].sum()) for q in wanted])
             yield pa.RecordBatch.from_arrays([batch["row"], batch[key], batch["queries"], pa.array(scores, pa.list_(pa.int64()))], ["row", key, "queries", "scores"])
 
-    pairs = small_side(stored(found.groupBy("row").agg(F.collect_list("query").alias("queries"))))
+    pairs = stored(found.groupBy("row").agg(F.collect_list("query").alias("queries")))
+    if (pairs.agg(F.sum(F.size("queries"))).first()[0] or 0) <= BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
     kind = dict(counted.dtypes)[key]
     scored = counted.join(pairs, "row").select("row", key, "n_terms", "terms", "counts", "queries").mapInArrow(score, f"row long, {key} {kind}, queries array<long>, scores array<long>")
     each = scored.select("row", key, F.explode(F.arrays_zip("queries", "scores")).alias("pair"))
