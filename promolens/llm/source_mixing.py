@@ -57,7 +57,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), repeats
     doc_id count each. An empty table gives an empty mix. Other columns of `docs` are ignored.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("draw"))
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", F.lit(seed)).alias("draw")))
     queued = stored(running_sums(sized, ["source", "draw", "doc_id", "size"], {"before": F.col("size"), "number": F.lit(1).cast("long")}))
     queues = stored(queued.groupBy("source").agg(F.min("before").alias("first"), F.sum("size").alias("source_size")))
     total = queues.agg(F.sum("source_size")).first()[0] or 0
