@@ -1,16 +1,18 @@
 """CSV shards in and result tables out.
 
-Reading uses a declared schema with `enforceSchema=False`, so a shard whose header
-names differ from the schema fails instead of being read by position; `NA` and the
-empty string read as null. Writing uses RFC 4180 quoting (a quote inside a field is
-doubled), so text with commas, quotes, apostrophes or accents reads back unchanged.
+Shards are read by the column names in each file's header, whatever their order.
+Writing uses RFC 4180 quoting (a quote inside a field is doubled), so text with commas,
+quotes, apostrophes or accents reads back unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from promolens.operators.joins import bounded_broadcast
+from promolens.session import keep
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "nullValue": ""}
 # An empty string is written as a quoted empty field so that it differs from null.
@@ -23,20 +25,44 @@ WRITE_OPTIONS = {**_COMMON, "emptyValue": '""', "ignoreLeadingWhiteSpace": "fals
 READ_OPTIONS = {**_COMMON, "multiLine": "true", "nullValue": "\u0000"}
 
 
-def read_csv_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All CSV shards under `path` as one table, with the shard file name in `src_file`."""
-    reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", "false").option("nullValue", "NA")
-    return reader.schema(schema).csv(path).withColumn("src_file", F.input_file_name())
+#: Most files whose column orders, a few hundred bytes each, are sent whole to every task.
+MOST_SHARDS_SENT = 100_000
 
 
 def csv_headers(spark: SparkSession, path: str) -> DataFrame:
-    """(file_name, header) of each CSV shard: the first line of every file, split on commas.
+    """(src_file, header): the column names of each CSV file under `path`, from its first line.
 
-    Only each file's first line is parsed; the rows are never read.
+    Names hold no commas or line breaks; quotes and blanks around them are dropped.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).withColumn("_f", F.input_file_name())
-    firsts = lines.groupBy("_f").agg(F.first("value").alias("line"))
-    return firsts.select(F.col("_f").alias("file_name"), F.split(F.col("line"), ",").alias("header"))
+    lines = spark.read.text(path).select("value", "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    firsts = lines.where("file_block_start = 0").groupBy(F.col("file_name").alias("src_file")).agg(F.min_by("value", "line").alias("names"))
+    names = F.transform(F.split("names", ","), lambda name: F.regexp_replace(name, r'^[\s"\x{FEFF}]+|[\s"]+$', ""))
+    return firsts.select("src_file", names.alias("header"))
+
+
+def read_csv_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All CSV files under `path` as one table: columns are matched by name, and `src_file` names the row's file.
+
+    Each file has a header row of its own. The rows of all files are read by position in
+    one scan, and a table with one row per file tells where each column stands in it. A
+    column that a file lacks is null there, a column that `schema` lacks is left out, and
+    of a repeated name the first column counts. A value that does not fit its type fails.
+    """
+    headers = keep(csv_headers(spark, path))
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    places = F.array(*(F.array_position("header", F.lit(f.name)).cast("int") for f in schema.fields))
+    order = bounded_broadcast(headers.select("src_file", places.alias("places")), MOST_SHARDS_SENT)
+    cells = [f"cell{i}" for i in range(width)]
+    rows = spark.read.options(**READ_OPTIONS).schema(", ".join(f"{c} string" for c in cells)).csv(path)
+    rows = rows.select(F.array(*cells).alias("cells"), F.col("_metadata.file_name").alias("src_file")).join(order, "src_file")
+
+    def value(i: int, field: StructField) -> Column:
+        place = F.get("places", F.lit(i))
+        return F.when(place > 0, F.get("cells", place - 1)).cast(field.dataType).alias(field.name)
+
+    # Spark gives file names in the form they have in a URL, where only a plus sign stands for itself.
+    name = F.url_decode(F.replace("src_file", F.lit("+"), F.lit("%2B")))
+    return rows.select(*(value(i, f) for i, f in enumerate(schema.fields)), name.alias("src_file"))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

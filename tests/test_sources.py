@@ -103,3 +103,23 @@ def test_streaming_totals_equal_batch_totals(spark, small_dir, scratch):
     for k, (units, n) in want.items():
         assert got[k][1] == n
         assert got[k][0] == pytest.approx(units)
+
+
+def test_shards_are_united_by_column_name(spark, scratch):
+    # Made-up files: columns swapped, missing, unknown and repeated, quotes and line breaks in values.
+    files = {
+        "a.csv": 'upc,brand,units\n007,"O\'NEIL, ""X""",1.5\n008,"two\nlines",\n',
+        "b +2.csv": '"units","upc","brand","more"\r\n0.1,009," CAFÉ ",z\r\n,010,"",\r\n',
+        "c.csv": "brand,brand\nNA,other\n",
+        "d.csv": "units,upc,brand\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    schema = spark.createDataFrame([], "upc string, units double, brand string").schema
+    found = csv_io.read_csv_shards(spark, scratch, schema)
+    assert found.columns == ["upc", "units", "brand", "src_file"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("007", 1.5, 'O\'NEIL, "X"', "a.csv"), ("008", None, "two\nlines", "a.csv"), ("009", 0.1, " CAFÉ ", "b +2.csv"),
+        ("010", None, "", "b +2.csv"), (None, None, "NA", "c.csv"),
+    ], key=str)
