@@ -59,6 +59,33 @@ def exact_quantile_values(df: DataFrame, value, probs) -> dict:
     return {float(p): found.get(float(p)) for p in probs}
 
 
+def exact_median(df: DataFrame, value: Column, near: float | None = None, bins: int = 4096) -> float | None:
+    """Exact median of `value`, in passes that each send at most `bins` + 2 counts to the Spark driver.
+
+    A pass counts the values in equal ranges and notes the least and greatest of each;
+    the next one splits the range that holds the middle. `near`, a guess, saves passes but
+    never changes the result. Null and NaN are ignored; None if nothing is left.
+    """
+    values = df.select(value.cast("double").alias("v")).where("v is not null and not isnan(v)")
+    low, high = (near * 0.95, near * 1.05) if near else (0.0, 0.0)
+    while True:
+        place = F.floor((F.col("v") - low) / (high - low) * bins) if high > low else F.lit(0)
+        place = F.when(F.col("v") < low, -1).when(F.col("v") > high, bins + 1).otherwise(place) if high > low else place
+        ranges = values.groupBy(place.alias("place")).agg(F.count("*").alias("n"), F.min("v"), F.max("v")).orderBy("place").collect()
+        total = sum(r.n for r in ranges)
+        if not total:
+            return None
+        found, before = [], 0
+        for _, n, least, most in ranges:
+            for rank in ((total - 1) // 2 - before, total // 2 - before):
+                if 0 <= rank < n:
+                    found.append(least if rank == 0 else most if rank == n - 1 or least == most else None)
+                    low, high = (least, most) if found[-1] is None else (low, high)
+            before += n
+        if None not in found:
+            return sum(found) / 2
+
+
 def wide_quantiles(df: DataFrame, value, probs, by=(), names=None) -> DataFrame:
     """`exact_quantiles` pivoted to one row per group with one column per prob."""
     names = names or [f"p{int(round(p * 100))}" for p in probs]

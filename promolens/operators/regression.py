@@ -4,8 +4,8 @@ Every pass over rows is one Spark aggregate; the Spark driver only solves k-by-k
 systems. Entity (SKU) effects are absorbed rather than written as dummies: the
 within-entity cross products come from per-entity `covar_pop` aggregates, which
 Spark computes with a numerically stable merge, and the entity intercepts stay a
-DataFrame. Robust fits (Huber, median) are iteratively reweighted least squares
-with one weighted aggregate per round over a cached narrow frame.
+DataFrame. The Huber fit is iteratively reweighted least squares with one weighted
+aggregate per round over a cached narrow frame.
 
 Narrow designs use one SQL aggregate per cross-product cell, which stays in
 whole-stage codegen. Wide designs (many indicator terms) would need hundreds of
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from promolens.functions.distributions import normal_two_sided_p, t_two_sided_p
-from promolens.operators.quantiles import exact_quantile_values
+from promolens.operators.quantiles import exact_median
 from promolens.session import keep
 
 ALIAS_TOL = 1e-9
@@ -474,7 +474,7 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
     the weighted normal equations and re-estimates the scale; it stops when the sum
     of the Huber loss changes by less than `tol` of itself. The loss of a round is computed in
     the same pass as the next round's weighted sums, and the scale is an exact
-    two-job median. Standard errors use Huber's sandwich form with his small-sample
+    median found by narrowing a histogram. Standard errors use Huber's sandwich form with his small-sample
     correction; p-values are normal.
     """
     d, names = design_frame(df, y, xs)
@@ -482,8 +482,7 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
     k = len(names)
     beta, raw, inv, kept, _ = _weighted_solve_with(d, k, F.lit(1.0))
     ols_inv, ols_kept = inv, kept
-    hint: dict = {}
-    scale = _mad_scale(d, beta, k, hint)
+    scale = _mad_scale(d, beta, k)
     prev_dev = float("inf")
     iterations, converged = 0, False
     while iterations < max_iter and scale > 0.0:
@@ -499,7 +498,7 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
             break
         prev_dev = dev
         beta, raw = new_beta, new_raw
-        scale = _mad_scale(d, beta, k, hint)
+        scale = _mad_scale(d, beta, k, scale)
         iterations += 1
     z = _residual(beta, k) / F.lit(scale if scale else 1.0)
     psi = F.when(F.abs(z) <= t, z).otherwise(F.signum(z) * t)
@@ -522,208 +521,7 @@ def huber(df: DataFrame, y, xs, t: float = HUBER_T, tol: float = 1e-8, max_iter:
     return fit
 
 
-def _mad_scale(d: DataFrame, beta: np.ndarray, k: int, hint: dict | None = None) -> float:
-    """Median absolute residual / 0.6745, computed exactly on Spark.
-
-    With a `hint` (the previous round's median), one pass counts the rows below a
-    narrow value bracket around it and reads the distinct values inside; the
-    general two-pass method runs when the median falls outside the bracket.
-    """
-    a = F.abs(_residual(beta, k))
-    med = None
-    if hint and hint.get("median"):
-        m0, width = hint["median"], hint.get("width", 0.01)
-        med = median_in_bracket(d, a, m0 * (1 - width), m0 * (1 + width))
-    if med is None:
-        med = exact_quantile_values(d, a, [0.5])[0.5]
-    if hint is not None and med is not None:
-        prev = hint.get("median")
-        change = abs(med - prev) / prev if prev else 0.01
-        hint.update(median=med, width=min(max(4 * change, 1e-4), 0.05))
-    return float(med) / MAD_NORMAL if med is not None else 0.0
-
-
-def median_in_bracket(d: DataFrame, value: Column, lo: float, hi: float, max_values: int = 2_000_000):
-    """Exact median in one pass if it lies in [lo, hi], else None.
-
-    Rows below and above the bracket collapse to two counted rows (with the nearest
-    value on each side); rows inside are counted per distinct value.
-    """
-    v = F.col("_v")
-    key = F.when(v < lo, F.lit(float("-inf"))).when(v > hi, F.lit(float("inf"))).otherwise(v)
-    grouped = d.select(value.alias("_v")).where(v.isNotNull()).groupBy(key.alias("_k")).agg(
-        F.count(F.lit(1)).alias("c"), F.max("_v").alias("mx"), F.min("_v").alias("mn")
-    )
-    rows = grouped.limit(max_values + 3).collect()
-    if len(rows) > max_values + 2:
-        return None
-    below = next((r for r in rows if r["_k"] == float("-inf")), None)
-    above = next((r for r in rows if r["_k"] == float("inf")), None)
-    inside = sorted((r["_k"], r["c"]) for r in rows if r["_k"] not in (float("inf"), float("-inf")))
-    n_below = below["c"] if below else 0
-    n = n_below + sum(c for _, c in inside) + (above["c"] if above else 0)
-    if n == 0:
-        return None
-    h = (n - 1) * 0.5
-    k0 = int(h // 1)
-    k1 = min(k0 + 1, n - 1)
-
-    def at(kk):
-        if kk == n_below - 1 and below:
-            return below["mx"]
-        pos = n_below
-        for x, c in inside:
-            if pos <= kk < pos + c:
-                return x
-            pos += c
-        if kk == pos and above:
-            return above["mn"]
-        return None
-
-    v0, v1 = at(k0), at(k1)
-    if v0 is None or v1 is None:
-        return None
-    frac = h - k0
-    return v1 - (v1 - v0) * (1.0 - frac) if frac >= 0.5 else v0 + (v1 - v0) * frac
-
-
-def _local_quantile_irls(x: np.ndarray, y: np.ndarray, q: float, beta: np.ndarray, tol: float, max_iter: int):
-    """Reweighted least squares for the check loss on a small in-memory problem."""
-    for _ in range(max_iter):
-        r = y - x @ beta
-        r = np.where(np.abs(r) < 1e-6, np.where(r >= 0, 1e-6, -1e-6), r)
-        w = 1.0 / np.abs(np.where(r < 0, q * r, (1.0 - q) * r))
-        xw = x * w[:, None]
-        new = np.linalg.lstsq(xw.T @ x, xw.T @ y, rcond=None)[0]
-        if np.max(np.abs(new - beta)) < tol:
-            return new
-        beta = new
-    return beta
-
-
-def quantile_regression(
-    df: DataFrame, y, xs, q: float = 0.5, tol: float = 1e-6, max_iter: int = 1000, band_rows: int = 200_000,
-    warm_rounds: int = 8,
-) -> LinearFit:
-    """Conditional-quantile (median by default) regression, exact for the check loss.
-
-    Portnoy and Koenker's (1997) preprocessing: a few reweighted least-squares rounds
-    on Spark give a start; rows whose residual is far below or above the quantile
-    are folded into two pseudo-rows (their sums of x), which is exact as long as
-    their residual signs hold at the solution. The remaining band of rows (at most
-    `band_rows`, about k * n^(2/3)) is solved in memory, and one Spark pass checks
-    the signs; on a failure the band is widened. When the band would exceed
-    `band_rows`, reweighted least squares runs to convergence on Spark instead
-    (1 / (q or 1 - q times max(|residual|, 1e-6)) weights, stop when no coefficient
-    moves by more than `tol`). Standard errors use the sandwich with an Epanechnikov
-    kernel density at zero and the Hall-Sheather bandwidth; p-values use t.
-    """
-    d, names = design_frame(df, y, xs)
-    d = keep(d)
-    k = len(names)
-    n = int(d.count())
-    beta = None
-    weight = F.lit(1.0)
-    iterations, converged = 0, False
-
-    def irls_round(weight):
-        new, raw, inv, kept = _weighted_solve(d, k, weight)
-        e = _residual(new, k)
-        ae = F.when(F.abs(e) < 1e-6, F.lit(1e-6)).otherwise(F.abs(e))
-        tilt = F.when(e < 0, F.lit(q)).otherwise(F.lit(1.0 - q))
-        return new, F.lit(1.0) / (tilt * ae)
-
-    for _ in range(warm_rounds):
-        new, weight = irls_round(weight)
-        iterations += 1
-        done = beta is not None and np.max(np.abs(new - beta)) < tol
-        beta = new
-        if done:
-            converged = True
-            break
-    band = min(n, max(50 * (k + 1), int((k + 1) * n ** (2.0 / 3.0))))
-    method = "irls"
-    while not converged and band <= band_rows:
-        frac = band / n
-        e = _residual(beta, k)
-        cuts = d.agg(F.percentile_approx(e, [max(q - frac / 2, 0.0), min(q + frac / 2, 1.0)], 10_000).alias("c")).collect()[0]["c"]
-        lo, hi = (cuts[0], cuts[1]) if frac < 1 else (-float("inf"), float("inf"))
-        xcols = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(k)]
-        sums = d.agg(
-            *[F.sum(F.when(e < lo, c)).alias(f"l{j}") for j, c in enumerate(xcols)],
-            *[F.sum(F.when(e > hi, c)).alias(f"u{j}") for j, c in enumerate(xcols)],
-            F.count_if(e < lo).alias("nl"), F.count_if(e > hi).alias("nu"),
-        ).collect()[0]
-        rows = d.where((e >= lo) & (e <= hi)).select("_y", *[f"_x{i}" for i in range(k)]).limit(band_rows + 1).collect()
-        if len(rows) > band_rows:
-            break
-        arr = np.array([[1.0] + [r[f"_x{i}"] for i in range(k)] for r in rows]).reshape(-1, k + 1)
-        yy = np.array([r["_y"] for r in rows], dtype=float)
-        big = 1e9 * (1.0 + (np.max(np.abs(yy)) if len(yy) else 1.0))
-        xs_l = np.array([sums[f"l{j}"] or 0.0 for j in range(k + 1)])
-        xs_u = np.array([sums[f"u{j}"] or 0.0 for j in range(k + 1)])
-        if sums["nl"]:
-            arr = np.vstack([arr, xs_l])
-            yy = np.append(yy, xs_l @ beta - big)
-        if sums["nu"]:
-            arr = np.vstack([arr, xs_u])
-            yy = np.append(yy, xs_u @ beta + big)
-        solved = _local_quantile_irls(arr, yy, q, beta.copy(), tol * 1e-2, 5_000)
-        new_e = _residual(solved, k)
-        bad = d.agg(F.count_if(((e < lo) & (new_e > 0)) | ((e > hi) & (new_e < 0))).alias("bad")).collect()[0]["bad"]
-        beta = solved
-        iterations += 1
-        if bad == 0:
-            converged, method = True, "band"
-            break
-        band *= 4
-    while not converged and iterations < max_iter:
-        new, weight = irls_round(weight if beta is None else irls_weight(beta, k, q))
-        iterations += 1
-        if beta is not None and np.max(np.abs(new - beta)) < tol:
-            converged = True
-        beta = new
-    se_full = _quantreg_se(d, beta, k, q, n)
-    d.unpersist()
-    fit = LinearFit(
-        terms=list(names), coef=beta[1:], std_err=se_full[1:], intercept=float(beta[0]), intercept_se=_f(se_full[0]),
-        n_obs=n, n_params=k + 1, df_resid=n - (k + 1), p_dist="t",
-    )
-    fit.extra.update(iterations=iterations, converged=converged, method=method)
-    return fit
-
-
-def irls_weight(beta: np.ndarray, k: int, q: float) -> Column:
-    e = _residual(beta, k)
-    ae = F.when(F.abs(e) < 1e-6, F.lit(1e-6)).otherwise(F.abs(e))
-    tilt = F.when(e < 0, F.lit(q)).otherwise(F.lit(1.0 - q))
-    return F.lit(1.0) / (tilt * ae)
-
-
-def _quantreg_se(d: DataFrame, beta: np.ndarray, k: int, q: float, n: int) -> np.ndarray:
-    """Sandwich covariance of median regression with a kernel density estimate at zero."""
-    from statistics import NormalDist
-
-    nd = NormalDist()
-    alpha = 0.05
-    x0 = nd.inv_cdf(q)
-    f0 = nd.pdf(x0)
-    h = n ** (-1.0 / 3) * nd.inv_cdf(1 - alpha / 2) ** (2.0 / 3) * ((1.5 * f0**2) / (2 * x0**2 + 1)) ** (1.0 / 3)
-    e = _residual(beta, k)
-    sd_row = d.agg(F.stddev_samp(e).alias("sd")).collect()[0]
-    sd = sd_row["sd"] or 0.0
-    qs = exact_quantile_values(d, e, [0.25, 0.75])
-    iqr = (qs.get(0.75, 0.0) - qs.get(0.25, 0.0)) / 1.349
-    spread = min(sd, iqr) if iqr > 0 else sd
-    bw = spread * (nd.inv_cdf(q + h) - nd.inv_cdf(q - h)) if 0 < q - h and q + h < 1 else 0.0
-    if bw <= 0:
-        return np.full(k + 1, np.nan)
-    u = e / F.lit(bw)
-    kern = F.when(F.abs(u) <= 1, F.lit(0.75) * (F.lit(1.0) - u * u)).otherwise(F.lit(0.0))
-    fhat = d.agg(F.avg(kern).alias("f")).collect()[0]["f"] / bw
-    _, _, inv, kept = _weighted_solve(d, k, F.lit(1.0))
-    se = np.full(k + 1, np.nan)
-    if fhat and fhat > 0 and kept:
-        var = q * (1 - q) / (fhat**2) * np.diag(inv)
-        se[kept] = np.sqrt(np.clip(var, 0, None))
-    return se
+def _mad_scale(d: DataFrame, beta: np.ndarray, k: int, near: float | None = None) -> float:
+    """Median absolute residual / 0.6745, exact; `near` is the scale of the round before."""
+    median = exact_median(d, F.abs(_residual(beta, k)), near and near * MAD_NORMAL)
+    return median / MAD_NORMAL if median is not None else 0.0

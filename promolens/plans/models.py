@@ -10,7 +10,8 @@ from promolens.operators import diagnostics as dg
 from promolens.operators import inference as inf
 from promolens.operators import interactions as ix
 from promolens.operators.baseline import baseline_design, training_rows
-from promolens.operators.regression import LinearFit, absorbed_ols, clustered_ols, huber, ols, quantile_regression
+from promolens.operators.median_regression import quantile_regression
+from promolens.operators.regression import LinearFit, absorbed_ols, clustered_ols, huber, ols
 from promolens.plans.frames import model_frame, study_frames
 from promolens.session import keep
 from promolens.sources.tables import HOLIDAY_FLAGS

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from promolens.operators import regression as reg
+from promolens.operators.median_regression import quantile_regression
+from promolens.operators.quantiles import exact_median
 
 
 def _frame(spark, n=400, seed=3, groups=12):
@@ -114,20 +119,40 @@ def test_huber_reaches_the_reweighting_fixed_point(spark):
     assert np.max(np.abs(score)) < 1e-3
 
 
-def test_median_regression_is_no_worse_than_lstsq_in_absolute_loss(spark):
-    df, pdf = _frame(spark, n=300, seed=5)
-    fit = reg.quantile_regression(df, "y", ["x1", "x2"], q=0.5)
-    x = np.column_stack([np.ones(len(pdf)), pdf.x1, pdf.x2])
-    y = pdf.y.to_numpy()
-    lad = np.abs(y - x @ np.concatenate([[fit.intercept], fit.coef])).sum()
-    ls_beta, _, _ = _lstsq(x, y)
-    assert lad <= np.abs(y - x @ ls_beta).sum() + 1e-6
-    # Small perturbations of the solution do not lower the absolute loss noticeably.
-    rng = np.random.default_rng(0)
-    base = np.concatenate([[fit.intercept], fit.coef])
-    for _ in range(20):
-        trial = base + rng.normal(scale=0.02, size=3)
-        assert np.abs(y - x @ trial).sum() >= lad - 1e-3 * lad
+@pytest.mark.parametrize("q, rounded", [(0.5, False), (0.5, True), (0.25, False), (0.9, True)])
+def test_quantile_regression_equals_the_best_line_through_three_rows(spark, q, rounded):
+    rng = np.random.default_rng(7)
+    x = np.column_stack([np.ones(45), rng.normal(size=(45, 2))])
+    y = x @ [1.0, 2.0, -1.0] + rng.standard_t(2, size=45)
+    if rounded:  # ties and rows that several solutions meet
+        x, y = np.round(x), np.round(y)
+    fit = quantile_regression(spark.createDataFrame([(float(a), float(b), float(c)) for (_, a, b), c in zip(x, y)], "a double, b double, y double"), "y", ["a", "b"], q)
+
+    def loss(beta):
+        rest = y - x @ beta
+        return np.maximum(q * rest, (q - 1) * rest).sum()
+
+    through = (x[list(rows)] for rows in combinations(range(45), 3))
+    best = min(loss(np.linalg.solve(s, y[list(rows)])) for s, rows in zip(through, combinations(range(45), 3)) if abs(np.linalg.det(s)) > 1e-9)
+    assert fit.extra["exact"]
+    assert loss(np.array([fit.intercept, *fit.coef])) == pytest.approx(best, rel=1e-10)
+
+
+def test_median_regression_on_few_or_equal_rows(spark):
+    schema = "x double, y double"
+    assert quantile_regression(spark.createDataFrame([(1.0, 3.0)] * 5, schema), "y", ["x"]).extra["exact"]
+    line = quantile_regression(spark.createDataFrame([(float(i), 2.0 * i + 1) for i in range(9)] + [(4.0, 99.0), (None, 5.0)], schema), "y", ["x"])
+    assert (line.intercept, line.coef[0], line.n_obs) == (pytest.approx(1), pytest.approx(2), 10)
+    assert quantile_regression(spark.createDataFrame([], schema), "y", ["x"]).n_obs == 0
+
+
+@pytest.mark.parametrize("near", [None, 1e-9, 0.7, 50.0])
+def test_exact_median_by_narrowing(spark, near):
+    rng = np.random.default_rng(2)
+    for values in (rng.normal(size=501), np.round(rng.exponential(size=500), 1), np.array([3.0]), np.array([1.0, 2.0]), np.r_[np.zeros(9), 1e300]):
+        rows = spark.createDataFrame([(float(v),) for v in values] + [(None,), (float("nan"),)], "v double")
+        assert exact_median(rows, F.col("v"), near, bins=7) == pytest.approx(np.median(values), rel=1e-15)
+    assert exact_median(rows.where("v is null"), F.col("v"), near) is None
 
 
 def test_cross_products_weighted_and_extra(spark):
@@ -135,8 +160,6 @@ def test_cross_products_weighted_and_extra(spark):
     a = rng.normal(size=(50, 3))
     w = rng.uniform(0.5, 2.0, size=50)
     pdf = pd.DataFrame(a, columns=["a", "b", "c"]).assign(w=w)
-    from pyspark.sql import functions as F
-
     m, (total,) = reg.cross_products(spark.createDataFrame(pdf), ["a", "b", "c"], weight=F.col("w"), extra=[F.col("w")])
     np.testing.assert_allclose(m, (a * w[:, None]).T @ a, rtol=1e-10)
     assert total == pytest.approx(w.sum())
