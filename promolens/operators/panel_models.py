@@ -5,37 +5,45 @@ SKU effects are absorbed exactly: within each SKU the rows are demeaned, and the
 week indicators become d - v_g / n_g, where v_g marks the SKU's weeks. Rows are
 partitioned and sorted by SKU; each task goes through its SKUs a few at a time and adds
 up the cross-product matrix of [week indicators, regressors, y] with NumPy (the week
-block is diag(counts) - V' diag(1/n_g) V), and Spark sums the tasks' matrices. A
-regressor split by the levels of a column stays two columns until then. The
+block is diag(counts) - V' diag(1/n_g) V), and Spark sums the tasks' matrices. The
 driver solves a (weeks + regressors) system, dropping terms that are linear in
 earlier ones (weeks first, then regressors in order), so an exactly collinear
 regressor is reported as aliased with a null coefficient.
+
+A regressor may have a slope of its own for each level of an attribute with very many
+levels, such as the brand. An entity has one level, so the slopes of two levels share no
+rows, and each is eliminated with one vector of sums: its products with the weeks, the
+other regressors and y. These vectors and the slopes stay in Spark tables, and the system
+to solve does not grow with the levels.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from promolens.functions.distributions import t_two_sided_p
+from promolens.operators.joins import join_bounded
 from promolens.operators.regression import _term, solve_in_order
 from promolens.session import keep
 
 
 @dataclass(frozen=True)
 class SplitTerm:
-    """`value` with a coefficient of its own for each level of `by` but the first."""
+    """`value` with a coefficient of its own for each level of `by` but the first.
+
+    Without a list of `levels`, `by` is an attribute of the entity with any number of levels.
+    """
 
     name: str
     value: Column
     by: str
-    levels: list[str]
+    levels: list[str] | None = None
 
     @property
     def terms(self) -> list[str]:
@@ -90,6 +98,7 @@ class TwoWayFit:
     widths: list[int | None]
     kept_cols: list[int] = field(default_factory=list)
     inverse: np.ndarray | None = None
+    slopes: DataFrame | None = None
 
     @property
     def df_resid(self) -> int:
@@ -115,6 +124,11 @@ class TwoWayFit:
             for t, c, s, p in zip(self.terms, self.coef, self.std_err, self.p_values())
         ]
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """term, coef, std_err and p_value of every regressor, those of each level included."""
+        rows = spark.createDataFrame(self.rows(), "term string, coef double, std_err double, p_value double")
+        return rows if self.slopes is None else rows.union(self.slopes.select("term", "coef", "std_err", "p_value"))
+
     def fitted(self) -> DataFrame:
         """Design rows with `fitted` = SKU effect + week effect + x'beta and `residual`.
 
@@ -126,7 +140,11 @@ class TwoWayFit:
         for i, width in enumerate(self.widths):
             own = F.lit(next(slopes)) if width is None else F.get(F.array(F.lit(0.0), *(F.lit(next(slopes)) for _ in range(width))), F.col(f"_l{i}"))
             shared = shared + own * F.col(f"_x{i}")
-        scored = self.design.withColumn("_shared", shared)
+        scored = self.design
+        if self.slopes is not None:
+            scored = join_bounded(scored, self.slopes.select(F.col("level").alias("_level"), F.col("coef").alias("_slope")), "_level", "left")
+            shared = shared + F.coalesce("_slope", F.lit(0.0)) * F.col("_split")
+        scored = scored.withColumn("_shared", shared)
         effect = F.avg(F.col("_y") - F.col("_shared")).over(Window.partitionBy(self.entity))
         scored = scored.withColumn("fitted", F.col("_shared") + effect).drop("_shared")
         return scored.withColumn("residual", F.col("_y") - F.col("fitted"))
@@ -136,43 +154,97 @@ def _time_index(times) -> Column:
     return F.create_map(*[x for i, t in enumerate(times) for x in (F.lit(t), F.lit(i))])
 
 
+def level_slopes(vectors: DataFrame, name: str, beta: np.ndarray, inverse: np.ndarray, kept: list[int], s2: float, df_resid: int) -> DataFrame:
+    """level, term, coef, std_err and p_value of the eliminated slopes, from the solution for the others.
+
+    Coefficient and error are null where the value does not vary within the entities.
+    """
+
+    def solve(batches):
+        for batch in batches:
+            v = np.array(batch["sums"].tolist()).reshape(len(batch), -1)
+            across, y, square = v[:, :-3], v[:, -3], v[:, -2]
+            coef = (y - across @ beta) / square
+            std_err = np.sqrt(s2 * (1 / square + ((across[:, kept] @ inverse) * across[:, kept]).sum(1) / square**2))
+            p = [t_two_sided_p(c / e, float(df_resid)) if e > 0 else None for c, e in zip(coef, std_err)]
+            yield pd.DataFrame({"level": batch["level"], "term": name + batch["level"], "coef": coef, "std_err": std_err, "p_value": p})
+
+    schema = "level string, term string, coef double, std_err double, p_value double"
+    aliased = vectors.where(f"not {VARIES}").select("level", F.concat(F.lit(name), "level").alias("term"), *(F.lit(None).cast("double").alias(c) for c in ("coef", "std_err", "p_value")))
+    return vectors.where(VARIES).mapInPandas(solve, schema).union(aliased)
+
+
+#: Whether a level's value varies within its entities: the last two sums are of squares after and before centring.
+VARIES = "(element_at(sums, -2) > 1e-12 * element_at(sums, -1))"
+
+
+def eliminated(vectors: DataFrame, width: int) -> tuple[np.ndarray, int]:
+    """What the slopes of all levels explain of the cross products of the other columns, and how many slopes there are."""
+
+    def add_up(batches):
+        total, n = np.zeros((width, width)), 0
+        for batch in batches:
+            v = np.array(batch["sums"].tolist()).reshape(len(batch), -1)
+            total += v[:, :width].T @ (v[:, :width] / v[:, width:-1])
+            n += len(batch)
+        yield pd.DataFrame({"sums": [[*total.ravel().tolist(), float(n)]]})
+
+    cells = vectors.where(VARIES).select("sums").mapInPandas(add_up, "sums array<double>").select(F.posexplode("sums").alias("i", "v"))
+    sums = np.zeros(width * width + 1)
+    for i, value in cells.groupBy("i").agg(F.sum("v")).collect():
+        sums[i] = value
+    return sums[:-1].reshape(width, width), int(sums[-1])
+
+
 def two_way_ols(df: DataFrame, y, xs, entity: str = "upc", time: str = "week_ending") -> TwoWayFit:
     """Least squares of y on entity effects, time effects and `xs` (see module notes).
 
-    `xs` are column names, (name, column) pairs or SplitTerms. Rows without a value in any
-    of them are left out.
+    `xs` are column names, (name, column) pairs or SplitTerms, of which one may have no list
+    of levels. An entity whose level changes counts to the first of its levels in text
+    order. Rows without a value in any regressor or y are left out.
     """
-    names, cols, widths = [], [], []
+    names, cols, widths, split = [], [], [], None
     for i, x in enumerate(xs):
-        if isinstance(x, SplitTerm):
+        if isinstance(x, SplitTerm) and x.levels is None:
+            split = x
+        elif isinstance(x, SplitTerm):
             level = F.array_position(F.array(*map(F.lit, x.levels)), F.col(x.by)) - 1
-            cols += [x.value.cast("double").alias(f"_x{i}"), level.cast("int").alias(f"_l{i}")]
+            cols += [x.value.cast("double").alias(f"_x{len(widths)}"), level.cast("int").alias(f"_l{len(widths)}")]
             names += x.terms
             widths.append(len(x.terms))
         else:
             name, expr = _term(x)
-            cols.append(expr.cast("double").alias(f"_x{i}"))
+            cols.append(expr.cast("double").alias(f"_x{len(widths)}"))
             names.append(name)
             widths.append(None)
+    if split:
+        cols += [split.value.cast("double").alias("_split"), F.col(split.by).cast("string").alias("_level")]
     y_name, y_expr = _term(y)
     raw = df.select(F.col(entity).cast("string").alias("_g"), F.col(time).alias("_time"), y_expr.cast("double").alias("_y"), *cols).dropna()
     # The distinct times form a small table (one row per week).
     times = [r[0] for r in raw.select("_time").distinct().orderBy("_time").collect()]
-    design = keep(raw.withColumn("_t", F.element_at(_time_index(times), F.col("_time"))).repartition("_g").sortWithinPartitions("_g"))
+    design = raw.withColumn("_t", F.element_at(_time_index(times), F.col("_time"))).repartition("_g")
+    if split:
+        design = design.withColumn("_level", F.min("_level").over(Window.partitionBy("_g")))
+    design = keep(design.sortWithinPartitions("_g"))
+    first = design.agg(F.min("_level")).first()[0] if split else None
     p, T = len(names), len(times)
-    width = T + p + 1
+    width, by_level = T + p + 1, split is not None
 
     def gram(batches):
         m = np.zeros((width, width))
         n, g, sy, syy = 0, 0, 0.0, 0.0
+        vectors = {}
         for pdf in whole_entities(batches):
             g_codes, g_index = pd.factorize(pdf["_g"])
             n_g = np.bincount(g_codes).astype(float)
             yv = pdf["_y"].to_numpy(dtype=float)
-            num = np.column_stack([expanded(pdf, widths), yv])
-            sums = np.zeros((len(g_index), p + 1))
+            value = pdf["_split"].to_numpy(dtype=float) if by_level else np.zeros(len(pdf))
+            num = np.column_stack([expanded(pdf, widths), yv, value])
+            sums = np.zeros((len(g_index), p + 2))
             np.add.at(sums, g_codes, num)
             centered = num - (sums / n_g[:, None])[g_codes]
+            centered, own = centered[:, :-1], centered[:, -1]
             t_idx = pdf["_t"].to_numpy(dtype=int)
             v = np.zeros((len(g_index), T))
             v[g_codes, t_idx] = 1.0
@@ -183,43 +255,49 @@ def two_way_ols(df: DataFrame, y, xs, entity: str = "upc", time: str = "week_end
             m[T:, :T] += dx.T
             m[T:, T:] += centered.T @ centered
             n, g, sy, syy = n + len(pdf), g + len(g_index), sy + float(yv.sum()), syy + float(yv @ yv)
-        if n:
-            yield pd.DataFrame({"gram": [m.ravel().tolist()], "n": [n], "g": [g], "sy": [sy], "syy": [syy]})
-
-    schema = StructType([
-        StructField("gram", ArrayType(DoubleType())), StructField("n", LongType()), StructField("g", LongType()),
-        StructField("sy", DoubleType()), StructField("syy", DoubleType()),
-    ])
-    parts = design.drop("_time").mapInPandas(gram, schema)
-    parts = keep(parts)
-    totals = parts.agg(F.sum("n").alias("n"), F.sum("g").alias("g"), F.sum("sy").alias("sy"), F.sum("syy").alias("syy")).collect()[0]
-    summed = parts.select(F.posexplode("gram").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
-    m = np.zeros(width * width)
-    for r in summed:
-        m[r["i"]] = r["v"]
-    m = m.reshape(width, width)
-    parts.unpersist()
-    n, g = int(totals["n"] or 0), int(totals["g"] or 0)
+            if by_level:
+                codes, levels = pd.factorize(pdf["_level"])
+                block = np.zeros((len(levels), width + 2))
+                np.add.at(block, (codes, t_idx), own)
+                np.add.at(block[:, T:], codes, np.column_stack([centered * own[:, None], own**2, value**2]))
+                for level, row in zip(levels, block):
+                    vectors[level] = vectors.get(level, 0) + row
+        vectors.pop(first, None)
+        yield pd.DataFrame({"level": [None, *vectors], "sums": [[*m.ravel().tolist(), n, g, sy, syy], *(v.tolist() for v in vectors.values())]})
+
+    cells = design.drop("_time").mapInPandas(gram, "level string, sums array<double>").select("level", F.posexplode("sums").alias("i", "v"))
+    cells = cells.groupBy("level", "i").agg(F.sum("v").alias("v"))
+    summed = keep(cells.groupBy("level").agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "v"))), lambda c: c["v"]).alias("sums")))
+    m = np.array(summed.where("level is null").first()["sums"])
+    m, (n, g, sy, syy) = m[:-4].reshape(width, width), m[-4:]
+    n, g = int(n), int(g)
+    size, n_slopes = m.diagonal(), 0
+    vectors = summed.where("level is not null")
+    if split:
+        explained, n_slopes = eliminated(vectors, width)
+        m = m - explained
     # Unknowns: week effects 2..T (first week is the reference), then the regressors.
     idx = list(range(1, T)) + list(range(T, T + p))
-    a = m[np.ix_(idx, idx)]
     b = m[idx, T + p]
-    beta, inv, kept = solve_in_order(a, b)
+    beta, inv, kept = solve_in_order(m[np.ix_(idx, idx)], b, size=size[idx])
     bz = np.nan_to_num(beta)
     rss = max(m[T + p, T + p] - bz @ b, 0.0)
-    tss = (totals["syy"] or 0.0) - (totals["sy"] or 0.0) ** 2 / n if n else float("nan")
-    rank = g + len(kept)
+    tss = syy - sy**2 / n if n else float("nan")
+    rank = g + len(kept) + n_slopes
     df_resid = n - rank
     s2 = rss / df_resid if df_resid > 0 else float("nan")
     se_all = np.full(len(idx), np.nan)
-    if kept:
-        se_all[kept] = np.sqrt(np.clip(np.diag(inv) * s2, 0, None))
-    gamma = np.concatenate([[0.0], np.nan_to_num(beta[: T - 1])])
-    fit = TwoWayFit(
+    se_all[kept] = np.sqrt(np.clip(np.diag(inv) * s2, 0, None))
+    gamma = np.concatenate([[0.0], bz[: T - 1]])
+    slopes = None
+    if split:
+        solution = np.insert(bz, 0, 0.0) if T else bz
+        slopes = keep(level_slopes(vectors, f"{split.name}:{split.by}=", solution, inv, [k + 1 for k in kept], s2, df_resid))
+    return TwoWayFit(
         terms=names, coef=beta[T - 1:], std_err=se_all[T - 1:], times=times, time_effects=gamma, n_obs=n, n_entities=g,
         rank=rank, rss=float(rss), tss=float(tss), entity="_g", time="_t", design=design, widths=widths, kept_cols=kept, inverse=inv,
+        slopes=slopes,
     )
-    return fit
 
 
 def leverage_and_cooks(fit: TwoWayFit) -> DataFrame:
@@ -227,8 +305,11 @@ def leverage_and_cooks(fit: TwoWayFit) -> DataFrame:
 
     h = 1/n_g + z'(Z'Z)^-1 z over the kept week and regressor columns of the
     demeaned design; D = e^2 h / (rank * s^2 * (1 - h)^2). Computed per SKU-partition
-    with NumPy against the small broadcast inverse.
+    with NumPy against the small broadcast inverse. A fit with slopes for the levels of an
+    attribute is not supported.
     """
+    if fit.slopes is not None:
+        raise ValueError("leverage needs a fit without slopes per level")
     T, p, widths = len(fit.times), len(fit.terms), fit.widths
     kept = fit.kept_cols
     inv = fit.inverse
@@ -260,6 +341,3 @@ def leverage_and_cooks(fit: TwoWayFit) -> DataFrame:
         StructField("residual", DoubleType()), StructField("leverage", DoubleType()), StructField("cooks_d", DoubleType()),
     ])
     return scored.mapInPandas(lev, schema)
-
-
-__all__ = ["TwoWayFit", "two_way_ols", "leverage_and_cooks", "math"]

@@ -49,24 +49,29 @@ def design_frame(df: DataFrame, y, xs, extra=()) -> tuple[DataFrame, list[str]]:
     return out.dropna(subset=["_y"] + [f"_x{i}" for i in range(len(xs))]), names
 
 
-def solve_in_order(a: np.ndarray, b: np.ndarray, tol: float = ALIAS_TOL):
+def solve_in_order(a: np.ndarray, b: np.ndarray, tol: float = ALIAS_TOL, size: np.ndarray | None = None):
     """Solve a x = b, dropping columns that are linear in earlier ones (term order).
 
+    `size` holds the diagonal of `a` before anything was taken off it, if that was done.
     Returns (x with NaN for aliased columns, inverse of the kept block, kept indices).
     """
     k = a.shape[0]
+    size = a.diagonal() if size is None else size
     kept: list[int] = []
-    rest = np.array(a, dtype=float)  # what the kept columns leave unexplained of the others
+    # Sweeping a column leaves what the kept ones don't explain of the others, and the inverse of the kept block.
+    swept = np.array(a, dtype=float)
     for j in range(k):
-        pivot = rest[j, j]
-        if np.isfinite(a[j, j]) and a[j, j] > 0 and pivot > tol * a[j, j]:
+        pivot = swept[j, j]
+        if np.isfinite(size[j]) and size[j] > 0 and pivot > tol * size[j]:
             kept.append(j)
-            rest -= np.outer(rest[:, j], rest[j] / pivot)
+            row = swept[j] / pivot
+            column = swept[:, j].copy()
+            swept -= np.outer(column, row)
+            swept[j], swept[:, j] = row, -column / pivot
+            swept[j, j] = 1 / pivot
     x = np.full(k, np.nan)
-    inv = np.zeros((0, 0))
-    if kept:
-        inv = np.linalg.inv(a[np.ix_(kept, kept)])
-        x[kept] = inv @ b[kept]
+    inv = swept[np.ix_(kept, kept)]
+    x[kept] = inv @ b[kept]
     return x, inv, kept
 
 

@@ -9,6 +9,8 @@ term is reported as aliased.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,8 @@ def promo_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def _interaction_terms(rows: DataFrame):
     terms = list(RESPONSE_TERMS)
     comp = F.col("competitor_promo_count").cast("double")
-    for col in ["outer_pack_size", "brand"]:
-        terms.append(SplitTerm("competitor_promo_count", comp, col, levels(rows, col)))
+    terms.append(SplitTerm("competitor_promo_count", comp, "outer_pack_size", levels(rows, "outer_pack_size")))
+    terms.append(SplitTerm("competitor_promo_count", comp, "brand"))
     terms += [
         ("competitor_promo_count:seasonality_peak_flag", comp * F.col("seasonality_peak_flag").cast("double")),
         ("competitor_promo_count:Holiday_clubbed", comp * F.col("Holiday_clubbed").cast("double")),
@@ -96,7 +98,7 @@ def competitor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     aliased term has null values.
     """
     fit = _interaction_fit(keep(_category_rows(spark, data_dir)))
-    return spark.createDataFrame(fit.rows(), "term string, coef double, std_err double, p_value double")
+    return fit.table(spark)
 
 
 def direct_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,12 +200,9 @@ def two_way_effects_study(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = keep(_category_rows(spark, data_dir))
     fits = [("promo_response", _response_fit(rows)), ("competitor_interactions", _interaction_fit(rows))]
     fits.append(("direct_cannibalization", two_way_ols(rows, ("y", F.log1p(F.col("other_sku_units"))), ["price_promo"], "upc", "week_ending")))
-    out = []
-    for name, fit in fits:
-        out += [(name, t, c, s, p, float(fit.r2), int(fit.n_obs)) for t, c, s, p in fit.rows()]
+    tables = [fit.table(spark).select(F.lit(name).alias("model"), "*", F.lit(float(fit.r2)).alias("r2"), F.lit(fit.n_obs).cast("long").alias("n_obs")) for name, fit in fits]
     weekly = _category_week(focus_rows(spark, data_dir))
     inc = ols(weekly, ("y", F.log1p(F.col("category_units"))), ["promo_sku_count", "avg_discount", "avg_acv"])
-    out += [("category_incrementality", t, c, s, p, float(inc.r2), int(inc.n_obs)) for t, c, s, p in inc.rows()]
-    return spark.createDataFrame(
-        out, "model string, term string, coef double, std_err double, p_value double, r2 double, n_obs long"
-    )
+    out = [("category_incrementality", t, c, s, p, float(inc.r2), int(inc.n_obs)) for t, c, s, p in inc.rows()]
+    out = spark.createDataFrame(out, "model string, term string, coef double, std_err double, p_value double, r2 double, n_obs long")
+    return reduce(DataFrame.union, tables, out)

@@ -39,6 +39,29 @@ def test_split_term_equals_indicator_columns(spark):
     assert by_row[0] == pytest.approx(by_row[1])
 
 
+def test_slopes_per_level_equal_indicator_columns(spark):
+    rng = np.random.default_rng(9)
+    rows = [(f"s{s}", w, f"b{s % 5}", float(rng.normal()), float(rng.normal() * (s % 5 != 3)), float(rng.normal())) for s in range(25) for w in range(8) if (s * w) % 7]
+    frame = spark.createDataFrame(rows + [("s0", 9, None, 1.0, 1.0, 1.0)], "upc string, week int, brand string, x double, z double, y double")
+    wide = two_way_ols(frame, "y", ["x", "z", SplitTerm("z", frame.z, "brand")], "upc", "week")
+    plain = two_way_ols(frame.dropna(), "y", ["x", "z", *((f"z:brand=b{k}", frame.z * (frame.brand == f"b{k}").cast("int")) for k in range(1, 5))], "upc", "week")
+    found, want = ({r[0]: tuple(r[1:]) for r in fit.table(spark).collect()} for fit in (wide, plain))
+    assert found.keys() == want.keys() and found["z:brand=b3"] == (None, None, None)
+    for term, values in want.items():
+        assert found[term] == pytest.approx(values, abs=1e-9), term
+    assert (wide.n_obs, wide.rank, wide.rss) == (plain.n_obs, plain.rank, pytest.approx(plain.rss))
+    by_row = [{(r["_g"], r["_time"]): r.fitted for r in fit.fitted().collect()} for fit in (wide, plain)]
+    assert by_row[0] == pytest.approx(by_row[1])
+
+
+def test_inverse_of_a_wide_system():
+    x = np.random.default_rng(4).normal(size=(600, 240)) * np.geomspace(1, 1e3, 240)
+    beta, inverse, kept = solve_in_order(x.T @ x, x.T @ x[:, 0])
+    want = np.linalg.inv(x.T @ x)
+    assert kept == list(range(240)) and np.abs(inverse - want).max() <= 1e-9 * np.abs(want).max()
+    assert beta == pytest.approx(np.eye(240)[0], abs=1e-9)
+
+
 def test_collinear_columns_are_dropped_in_order():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(50, 4))
