@@ -6,7 +6,7 @@ actual discount, so `lift_units` measures volume above the fitted baseline.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import safe_div
@@ -31,11 +31,44 @@ def fit_baseline(frame: DataFrame, terms=None, entity: str = "upc") -> LinearFit
     return absorbed_ols(training_rows(frame), "log_units", baseline_design(terms), entity)
 
 
-def fitted_log_units(fit: LinearFit, terms=None) -> F.Column:
+def fitted_log_units(fit: LinearFit, terms=None) -> Column:
     """Linear predictor without the SKU effect (joined separately)."""
     return fit.predict(None, baseline_design(terms))
 
 
+def determined(fit: LinearFit, terms=None) -> Column:
+    """Whether the training rows settle the fitted value of a row joined with its `entity_means`.
+
+    A term that is linear in others over the training rows has no coefficient of its own. A
+    new row's value is settled only if it keeps to the same relation.
+    """
+    kept, within = fit.extra["kept"], fit.extra["wxx"]
+    apart = [e - F.get("entity_means", F.lit(i)) for i, (_, e) in enumerate(baseline_design(terms))]
+    settled = F.col("entity_effect").isNotNull()
+    for j in set(range(len(apart))) - set(kept):
+        explained = F.lit(0.0)
+        for i, share in zip(kept, fit.extra["inv"] @ within[kept, j]):
+            explained = explained + F.lit(float(share)) * apart[i]
+        settled = settled & (F.abs(apart[j] - explained) <= 1e-6)
+    return settled
+
+
+def holdout_errors(frame: DataFrame, last_training_week: str) -> DataFrame:
+    """Per later week: how far the baseline, fitted up to `last_training_week`, misses unpromoted log units.
+
+    Rows that miss an input, and rows whose fitted value the training rows don't settle
+    (as for SKUs listed later), have no error and are not counted.
+    """
+    early = F.col("week_ending") <= F.lit(last_training_week).cast("date")
+    fit = fit_baseline(frame.where(early))
+    later = training_rows(frame.where(~early)).join(fit.entity_effects, fit.entity)
+    fitted = F.when(determined(fit), F.col("entity_effect") + fitted_log_units(fit))
+    errors = later.select("week_ending", (F.col("log_units") - fitted).alias("error")).where("error is not null")
+    return errors.groupBy("week_ending").agg(
+        F.count("*").alias("n_rows"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_abs_error")
+    )
+
+
 def score_baseline(frame: DataFrame, fit: LinearFit, terms=None, zero_discount: bool = False) -> DataFrame:
     """`baseline_units` = exp(SKU effect + x'beta), no bias correction; lift in units and percent.
 

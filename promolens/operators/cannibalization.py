@@ -66,6 +66,38 @@ def cannibalization_events(
     )
 
 
+def peer_lift_comparison(rows: DataFrame, group: str = "sub_group", entity: str = "upc", time: str = "week_ending") -> DataFrame:
+    """Per SKU: its mean lift while a substitute is on price promotion against its other weeks.
+
+    Only weeks in which the SKU itself is not promoted count, so a promoted row of its group
+    is always another SKU's. SKUs without weeks of both kinds are left out.
+    """
+    weeks = rows.groupBy(group, time).agg((F.max("pure_price_promo") == 1).alias("_promo"))
+    own = rows.where((F.col("pure_price_promo") == 0) & F.col("lift_pct").isNotNull()).select(entity, group, time, "lift_pct")
+    promo = F.col("_promo")
+    means = own.join(weeks, [group, time]).groupBy(entity).agg(
+        F.count_if(promo).alias("n_promo_weeks"),
+        F.count_if(~promo).alias("n_other_weeks"),
+        F.avg(F.when(promo, F.col("lift_pct"))).alias("mean_lift_promo"),
+        F.avg(F.when(~promo, F.col("lift_pct"))).alias("mean_lift_other"),
+    )
+    both = means.where("n_promo_weeks > 0 and n_other_weeks > 0")
+    return both.withColumn("difference", F.col("mean_lift_promo") - F.col("mean_lift_other"))
+
+
+def compare_events(corrected: DataFrame, original: DataFrame) -> DataFrame:
+    """Events of two runs of the study side by side, one row per SKU-week that is an event in either."""
+    key = ["upc", "week_ending"]
+    before = original.select(
+        *key, F.col("sub_group").alias("_group"), F.col("own_lift").alias("original_own_lift"),
+        F.col("peer_net_change").alias("original_peer_net_change"), F.col("cannibalization_rate").alias("original_rate"),
+    )
+    return corrected.join(before, key, "full").select(
+        *key, F.coalesce("sub_group", "_group").alias("sub_group"), "own_lift", "peer_net_change", "cannibalization_rate",
+        "peer_stockout_share", "original_own_lift", "original_peer_net_change", "original_rate",
+    )
+
+
 EVENT_COLUMNS = [
     "upc", "item", "brand", "segment", "week_ending", "sub_group", "own_lift", "peer_net_change",
     "cannibalization_rate", "peer_stockout_share",

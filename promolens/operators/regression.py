@@ -303,7 +303,7 @@ def absorbed_ols(df: DataFrame, y, xs, entity: str) -> LinearFit:
     Per entity: row count, means and population covariances (map-side partial
     aggregation, then a shuffle of one small state per entity and partition). The
     within cross products are their count-weighted sums. Entity intercepts are
-    mean(y) - mean(x)'beta and stay a DataFrame in `entity_effects`.
+    mean(y) - mean(x)'beta and stay a DataFrame in `entity_effects`, next to the entity's mean(x).
     """
     d, names = design_frame(df, y, xs, extra=[entity])
     k = len(names)
@@ -340,7 +340,8 @@ def absorbed_ols(df: DataFrame, y, xs, entity: str) -> LinearFit:
     for i in range(k):
         if np.isfinite(beta[i]):
             alpha = alpha - F.lit(float(beta[i])) * F.col(f"_m{i}")
-    effects = per.select(F.col(entity), alpha.alias("entity_effect"), F.col("_n").alias("entity_rows"))
+    means = F.array(*(F.col(f"_m{i}") for i in range(k)))
+    effects = per.select(F.col(entity), alpha.alias("entity_effect"), F.col("_n").alias("entity_rows"), means.alias("entity_means"))
     fit = LinearFit(
         terms=list(names), coef=beta, std_err=se, n_obs=n, n_params=n_params, rss=float(rss),
         tss=float(tss), df_resid=df_resid, entity_effects=effects, entity=entity,

@@ -51,3 +51,22 @@ def leave_one_out(df: DataFrame, value: str, by: str, out: str, cast: str = "dou
     totals = df.groupBy(by).agg(F.sum(value).alias("_total"))
     joined = join_bounded(df, totals, by, "left")
     return joined.withColumn(out, (F.col("_total") - F.col(value)).cast(cast)).drop("_total")
+
+
+def promo_episodes(scored: DataFrame, entity: str = "upc", time: str = "week_ending") -> DataFrame:
+    """Episodes: the longest runs of promoted weeks of one SKU, each week 7 days after the one before.
+
+    Within a run, the date minus 7 days for each promoted row before it stays the same, so
+    it names the run. With the rows partitioned by SKU there is no shuffle. Lift counts the
+    weeks that have a baseline, and is null if none has.
+    """
+    promoted = scored.where(F.col("pure_price_promo") == 1)
+    place = F.row_number().over(Window.partitionBy(entity).orderBy(time))
+    runs = promoted.withColumn("_run", F.date_sub(F.col(time), place * 7))
+    return runs.groupBy(entity, "_run").agg(
+        F.min(time).alias("start_week"),
+        F.count("*").alias("n_weeks"),
+        F.avg("tpr_discount").alias("avg_discount"),
+        F.sum("lift_units").alias("lift_units"),
+        safe_div(F.sum("lift_units"), F.sum(F.when(F.col("lift_units").isNotNull(), F.col("baseline_units")))).alias("lift_pct"),
+    ).drop("_run")

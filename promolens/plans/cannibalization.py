@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from promolens.operators import cannibalization as can
-from promolens.operators.baseline import BASELINE_TERMS
-from promolens.plans.frames import study_frames
+from promolens.operators.baseline import holdout_errors
+from promolens.operators.timeseries import promo_episodes
+from promolens.plans.frames import model_frame, study_frames
+from promolens.session import keep
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return can.cannibalization_events(study_frames(spark, data_dir).multi_rows())
+def _events(spark: SparkSession, data_dir: str, restated: bool = False) -> DataFrame:
+    return can.cannibalization_events(study_frames(spark, data_dir, restated).multi_rows())
 
 
 def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,24 @@ def lift_by_promo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ways of forming substitute groups compared by multi-SKU groups and row coverage."""
-    from promolens.plans.frames import model_frame
-
     return can.hierarchy_coverage(model_frame(spark, data_dir))
+
+
+def restated_cannibalization_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion events on the panel after corrections beside those on the panel as delivered."""
+    return can.compare_events(_events(spark, data_dir, restated=True), _events(spark, data_dir))
+
+
+def peer_lift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SKU: its lift while a substitute is on price promotion against its lift in other weeks."""
+    return can.peer_lift_comparison(study_frames(spark, data_dir).multi_rows())
+
+
+def promo_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of consecutive promoted weeks per SKU: start, length, discount depth and lift."""
+    return promo_episodes(study_frames(spark, data_dir).scored)
+
+
+def baseline_holdout_error(spark: SparkSession, data_dir: str, last_training_week: str = "2025-12-31") -> DataFrame:
+    """How far the baseline fitted on weeks up to a date misses each later week, to plan retraining."""
+    return holdout_errors(keep(model_frame(spark, data_dir)), last_training_week)

@@ -19,7 +19,8 @@ from promolens.operators.frame import in_multi_sku_groups, with_eligibility
 from promolens.operators.regression import LinearFit
 from promolens.operators.timeseries import stockout_screen
 from promolens.session import cut_lineage, keep
-from promolens.sources.tables import HOLIDAY_FLAGS, sales_panel, segment_map
+from promolens.sources.restatements import apply_restatements
+from promolens.sources.tables import HOLIDAY_FLAGS, read_table, sales_panel, segment_map
 
 MODEL_COLUMNS = [
     "upc", "week_ending", "category", "segment_tag", "item", "brand", "flavor", "pack_type", "base_size",
@@ -28,16 +29,21 @@ MODEL_COLUMNS = [
 ] + HOLIDAY_FLAGS
 
 
-def scoped_rows(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
-    """Panel rows of the in-scope segments, labelled with `segment`, with promotion classes."""
+def scoped_rows(spark: SparkSession, data_dir: str, columns=None, restated: bool = False) -> DataFrame:
+    """Panel rows of the in-scope segments, labelled with `segment`, with promotion classes.
+
+    With `restated`, later corrections replace the values that they carry.
+    """
     mapping = segment_map(spark, data_dir)
     panel = sales_panel(spark, data_dir, lambda rows: scope_segments(rows.select(*columns) if columns else rows, mapping))
+    if restated:
+        panel = apply_restatements(panel, read_table(spark, data_dir, "pos_restate"))[0].drop("restate_id")
     return classify_promos(panel)
 
 
-def model_frame(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+def model_frame(spark: SparkSession, data_dir: str, columns=None, restated: bool = False) -> DataFrame:
     """Scoped rows of SKUs seen in at least 20 weeks, with logs and substitute group."""
-    frame = with_eligibility(scoped_rows(spark, data_dir, columns or MODEL_COLUMNS))
+    frame = with_eligibility(scoped_rows(spark, data_dir, columns or MODEL_COLUMNS, restated))
     return substitute_groups(log_features(frame))
 
 
@@ -52,8 +58,8 @@ class StudyFrames:
         return in_multi_sku_groups(self.scored)
 
 
-def study_frames(spark: SparkSession, data_dir: str) -> StudyFrames:
-    frame = keep(model_frame(spark, data_dir))
+def study_frames(spark: SparkSession, data_dir: str, restated: bool = False) -> StudyFrames:
+    frame = keep(model_frame(spark, data_dir, restated=restated))
     fit = fit_baseline(frame)
     # Materialised once in the shared checkpoint folder: events, roll-ups and tests
     # read it several times, and re-deriving it re-runs the scoring and windows.

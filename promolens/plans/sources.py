@@ -81,8 +81,8 @@ def stream_weekly_category_sales(spark: SparkSession, data_dir: str) -> DataFram
     """Weekly sales, units and SKUs per category maintained by a streaming query over the delivered rows."""
     tag = source_tag(data_dir)
     table = run_weekly_category_sales(
-        spark, f"{data_path(data_dir, 'pos_week')}*", POS_WEEK_SCHEMA, output_path(spark, tag, "weekly_category_sales"),
-        output_path(spark, tag, "_checkpoints", "weekly_category_sales"),
+        spark, f"{data_path(data_dir, 'pos_week')}*", POS_WEEK_SCHEMA, output_path(spark, tag, "weekly_category_totals"),
+        output_path(spark, tag, "_checkpoints", "weekly_category_totals"),
     )
     return table.select("week_ending", "category", "sales", "units", F.col("n_skus").cast("long"))
 

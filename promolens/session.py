@@ -10,7 +10,7 @@ from pyspark.storagelevel import StorageLevel
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "promolens") -> SparkSession:
-    """A session with adaptive execution on, the web UI off and UTC as session time zone."""
+    """A session with adaptive execution on, streaming state on disk, the web UI off and UTC as session time zone."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )

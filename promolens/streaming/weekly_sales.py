@@ -1,16 +1,17 @@
 """Weekly sales and units per category, kept up to date while panel rows stream in.
 
 A Structured Streaming query over a landing folder of delivered rows (Parquet files
-with the panel schema). Exact repeats of a row may lie in any file: the keys that each
-micro-batch counted are kept, and later batches skip them. No event-time watermark is
+with the panel schema). Exact repeats of a row may lie in any file: Spark keeps the keys it
+has seen as keyed state, so a batch looks up only its own keys. No event-time watermark is
 involved, so a row for an old week, however late and in whatever file order it lands,
-still counts.
+still counts; the state grows with the panel's keys and suits the RocksDB state store,
+which holds it on disk.
 
 Each micro-batch is reduced to one small delta per (week, category) and written
 under its batch id; a batch that is retried after a failure overwrites its own
 delta, so every delivered row counts exactly once. The offsets of processed files
-live in the checkpoint folder, so a restarted query continues where it stopped.
-The current totals are the sums of all deltas, a table of weeks times categories.
+and the state live in the checkpoint folder, so a restarted query continues where it
+stopped. The current totals are the sums of all deltas, a table of weeks times categories.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promolens.session import keep
-
 KEY = ["upc", "week_ending"]
 GROUP = ["week_ending", "category"]
 
@@ -48,17 +47,11 @@ def run_weekly_category_sales(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates(KEY)
-        if batch_id:
-            counted = spark.read.parquet(f"{table_dir}/_counted").where(F.col("batch") < batch_id)
-            rows = rows.join(counted, KEY, "left_anti")
-        fresh = keep(rows)
-        fresh.select(*KEY).write.mode("overwrite").parquet(f"{table_dir}/_counted/batch={batch_id:012d}")
-        weekly_category_delta(fresh).write.mode("overwrite").parquet(f"{table_dir}/_deltas/batch={batch_id:012d}")
-        fresh.unpersist()
+        weekly_category_delta(batch).write.mode("overwrite").parquet(f"{table_dir}/_deltas/batch={batch_id:012d}")
 
     query = (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.select(*KEY, "category", "sales", "units").dropDuplicates(KEY)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

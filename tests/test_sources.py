@@ -105,6 +105,21 @@ def test_streaming_totals_equal_batch_totals(spark, small_dir, scratch):
         assert got[k][0] == pytest.approx(units)
 
 
+def test_repeats_in_later_files_and_after_a_restart_count_once(spark, scratch):
+    def land(name, rows):
+        spark.createDataFrame(rows, "upc string, week_ending date, category string, sales double, units double").coalesce(1).write.parquet(f"{scratch}/in/{name}")
+
+    def totals():
+        table = run_weekly_category_sales(spark, f"{scratch}/in/*", spark.read.parquet(f"{scratch}/in/*").schema, f"{scratch}/out", f"{scratch}/ckpt", 1)
+        return {(r.week_ending, r.category): (r.sales, r.units, r.n_skus) for r in table.collect()}
+
+    land("a", [("1", W2, "TEA", 2.0, 1.0), ("1", W2, "TEA", 2.0, 1.0), ("2", W2, None, 5.0, 3.0)])
+    land("b", [("1", W2, "TEA", 2.0, 1.0), ("3", W1, "TEA", 1.0, 1.0)])
+    assert totals() == {(W2, "TEA"): (2.0, 1.0, 1), (W2, None): (5.0, 3.0, 1), (W1, "TEA"): (1.0, 1.0, 1)}
+    land("c", [("2", W2, None, 5.0, 3.0), ("2", W1, "TEA", 4.0, 2.0)])
+    assert totals() == {(W2, "TEA"): (2.0, 1.0, 1), (W2, None): (5.0, 3.0, 1), (W1, "TEA"): (5.0, 3.0, 2)}
+
+
 def test_shards_are_united_by_column_name(spark, scratch):
     # Made-up files: columns swapped, missing, unknown and repeated, quotes and line breaks in values.
     files = {
