@@ -4,13 +4,14 @@ concentration, distributions, top-k lists and samples.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import is_true, safe_div
 from promolens.operators.joins import join_bounded
 from promolens.operators.profile import long_form, one_row
 from promolens.operators.quantiles import exact_quantiles, global_rank, global_running_sum, wide_quantiles
+from promolens.session import keep
 
 
 def category_summary(panel: DataFrame) -> DataFrame:
@@ -92,35 +93,30 @@ def flag_rate(df: DataFrame, flag_name: str, flag_col, by: str) -> DataFrame:
     )
 
 
-def crosstab_long(df: DataFrame, row: str, col: str, values, by_name: str) -> DataFrame:
-    """Zero-filled counts of `row` x `col` in long form, with the percent of each row's total.
+def every_cell(cells: DataFrame, rows: DataFrame, row: str, col: str, values) -> DataFrame:
+    """`cells` (row, col and a value) with a row for each of `rows` and each of `values`; absent cells are null."""
+    listed = F.array(*(F.lit(v).cast("string") for v in values)).cast("array<string>")
+    return rows.select(row).distinct().select(row, F.explode(listed).alias(col)).join(cells, [row, col], "left")
 
-    The pivot over the known column values fills absent cells; no cross join is needed.
-    """
-    values = list(values)
-    wide = df.groupBy(row).pivot(col, values).count().fillna(0, subset=[str(v) for v in values])
-    long = long_form(wide, [str(v) for v in values], "col_value", "n_rows", keep=[row], cast="long")
+
+def crosstab_long(df: DataFrame, row: str, col: str, values, by_name: str) -> DataFrame:
+    """Zero-filled counts of `row` x `col` in long form, with the percent of each row's total."""
+    counts = df.groupBy(row, F.col(col).cast("string").alias("col_value")).agg(F.count("*").alias("n_rows"))
+    full = every_cell(counts, df, row, "col_value", values).withColumn("n_rows", F.coalesce("n_rows", F.lit(0).cast("long")))
     total = F.sum("n_rows").over(Window.partitionBy(row))
-    return long.select(
+    return full.select(
         F.lit(by_name).alias("by"), F.col(row).alias("category"), "col_value", "n_rows",
-        (F.col("n_rows") * 100.0 / total).alias("pct_of_category"),
+        safe_div(F.col("n_rows") * 100.0, total).alias("pct_of_category"),
     )
 
 
 def weekly_by_category(panel: DataFrame, value: str, how: str, out: str, fill=None) -> DataFrame:
-    """One row per (week, category) for every week and category present.
-
-    A pivot on the (few) categories gives every cell; `fill` replaces absent cells.
-    """
-    rows = panel.where(F.col("category").isNotNull())
-    cats = [r[0] for r in rows.select("category").distinct().orderBy("category").collect()]
-    agg = F.sum(value) if how == "sum" else F.avg(value)
-    wide = rows.groupBy("week_ending").pivot("category", cats).agg(agg)
-    if fill is not None and cats:
-        wide = wide.fillna(fill, subset=cats)
-    if not cats:
-        return rows.select("week_ending", "category", F.lit(None).cast("double").alias(out)).limit(0)
-    return long_form(wide, cats, "category", out, keep=["week_ending"])
+    """One row per (week, category) for every week and category present; `fill` replaces absent cells."""
+    measure = (F.sum(value) if how == "sum" else F.avg(value)).cast("double")
+    cells = keep(panel.groupBy("week_ending", "category").agg(measure.alias(out)))
+    categories = [r[0] for r in cells.where("category is not null").select("category").distinct().orderBy("category").collect()]
+    full = every_cell(cells, cells, "week_ending", "category", categories)
+    return full if fill is None else full.withColumn(out, F.coalesce(out, F.lit(float(fill))))
 
 
 def category_week(cat_rows: DataFrame) -> DataFrame:
@@ -133,41 +129,33 @@ def category_week(cat_rows: DataFrame) -> DataFrame:
     )
 
 
-def histogram(values: DataFrame, value: str, bins: int) -> DataFrame:
-    """Equal-width bins from min to max, the last closed; every bin present, empty ones with 0.
+def histogram(values: DataFrame, value: str, bins: int | Column, by: str | None = None) -> DataFrame:
+    """Bins of equal width from the least to the greatest value, the last closed; empty ones have 0.
 
-    Bin edges are min + i * width as in a linear space; a value is moved to the
-    neighbouring bin when rounding put it on the wrong side of an edge.
+    With `by`, each group has bins of its own, and `bins` may depend on the group. Bin edges
+    are least + i * width; a value is moved to the neighbouring bin when rounding put it on
+    the wrong side of an edge. A range without width is widened by 0.5 each way.
     """
-    v = F.col(value)
-    rows = values.where(v.isNotNull())
-    stats = rows.agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0"), F.count(F.lit(1)).alias("_total"))
-    stats = stats.select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
-        "_total",
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    stats = stats.withColumn("_k", F.lit(0))
-    joined = rows.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k")
-
-    def edge(i):
-        return F.when(i >= bins, F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_w"))
-
-    idx = F.floor((v - F.col("_lo")) * bins / (F.col("_hi") - F.col("_lo"))).cast("int")
-    idx = F.least(F.greatest(idx, F.lit(0)), F.lit(bins - 1))
-    x = joined.select(v, idx.alias("_i"), "_lo", "_hi", "_w")
-    x = x.withColumn("_i", F.when(v < edge(F.col("_i")), F.col("_i") - 1).otherwise(F.col("_i")))
-    x = x.withColumn(
-        "_i", F.when((v >= edge(F.col("_i") + 1)) & (F.col("_i") != bins - 1), F.col("_i") + 1).otherwise(F.col("_i"))
-    )
-    counts = x.groupBy("_i").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    grid = stats.select(F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("_i"), "_lo", "_hi", "_w", "_total")
-    out = grid.join(counts, "_i", "left").fillna(0, subset=["n"])
-    return out.select(
-        (F.col("_i") + 1).cast("int").alias("bin"),
-        edge(F.col("_i")).alias("lower"),
-        edge(F.col("_i") + 1).alias("upper"),
-        "n",
+    v, group, last = F.col(value), F.col(by) if by else F.lit(0), F.col("_bins") - 1
+    rows = values.where(v.isNotNull()).select(group.alias("_k"), v.alias("_v"))
+    stats = rows.groupBy("_k").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.count("*").alias("_total"))
+    wider = F.when(F.col("_lo") == F.col("_hi"), 0.5).otherwise(0.0)
+    n_bins = (bins if isinstance(bins, Column) else F.lit(bins)).cast("int")
+    stats = stats.withColumn(by or "_k", F.col("_k")).select("_k", n_bins.alias("_bins"), (F.col("_lo") - wider).alias("_lo"), (F.col("_hi") + wider).alias("_hi"), "_total")
+    stats = stats.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.col("_bins"))
+
+    def edge(i: Column) -> Column:
+        return F.when(i > last, F.col("_hi")).otherwise(F.col("_lo") + i * F.col("_w"))
+
+    i = F.col("_i")
+    placed = join_bounded(rows, stats, "_k").withColumn("_i", F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int"))
+    placed = placed.withColumn("_i", F.least(F.greatest(i, F.lit(0)), last))
+    placed = placed.withColumn("_i", F.when(F.col("_v") < edge(i), i - 1).when((F.col("_v") >= edge(i + 1)) & (i < last), i + 1).otherwise(i))
+    counts = placed.groupBy("_k", "_i").agg(F.count("*").alias("n"))
+    grid = stats.select("*", F.explode(F.sequence(F.lit(0), last)).alias("_i"))
+    full = grid.join(counts, ["_k", "_i"], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
+    return full.select(
+        *([F.col("_k").alias(by)] if by else []), (i + 1).alias("bin"), edge(i).alias("lower"), edge(i + 1).alias("upper"), "n",
         (F.col("n") / (F.col("_total") * F.col("_w"))).alias("density"),
     )
 

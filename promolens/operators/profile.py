@@ -29,7 +29,7 @@ NULL_BUCKETS = [("0", 0, 0), ("1-5", 1, 5), ("6-20", 6, 20), ("21+", 21, None)]
 
 def long_form(df: DataFrame, cols, name: str = "measure", value: str = "value", keep=(), cast: str = "double") -> DataFrame:
     """Unpivot `cols` into (name, value) rows, keeping `keep` columns."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("n"), F.col(c).cast(cast).alias("v")) for c in cols])
+    pairs = F.array(*[F.struct(F.lit(c).alias("n"), df[f"`{c}`"].cast(cast).alias("v")) for c in cols])
     return df.select(*keep, F.explode(pairs).alias("_p")).select(*keep, F.col("_p.n").alias(name), F.col("_p.v").alias(value))
 
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from promolens.functions.columns import join_key
 from promolens.operators import cannibalization as can
 from promolens.operators.baseline import holdout_errors
+from promolens.operators.features import HIERARCHIES
+from promolens.operators.frame import in_multi_sku_groups
 from promolens.operators.timeseries import promo_episodes
 from promolens.plans.frames import model_frame, study_frames
 from promolens.session import keep
@@ -69,6 +75,19 @@ def restated_cannibalization_events(spark: SparkSession, data_dir: str) -> DataF
     return can.compare_events(_events(spark, data_dir, restated=True), _events(spark, data_dir))
 
 
+def hierarchy_event_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event study under three definitions of a substitute, one row each."""
+    scored = study_frames(spark, data_dir).scored
+
+    def summary(name: str, attributes: list[str]) -> DataFrame:
+        rows = in_multi_sku_groups(scored.withColumn("sub_group", join_key(attributes)))
+        return can.cannibalization_summary(can.cannibalization_events(rows)).select(
+            F.lit(name).alias("hierarchy"), "n_events", "median_rate", "pct_halo", "pct_full_or_over_cannibalization", "aggregate_cannibalization_rate"
+        )
+
+    return reduce(DataFrame.union, (summary(name, attributes) for name, attributes in HIERARCHIES.items()))
+
+
 def peer_lift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU: its lift while a substitute is on price promotion against its lift in other weeks."""
     return can.peer_lift_comparison(study_frames(spark, data_dir).multi_rows())

@@ -132,6 +132,11 @@ def combined_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, rows, "term string, coef_ols double, p_value_ols double, coef_robust double, p_value_robust double")
 
 
+def significant_interactions(spark: SparkSession, data_dir: str, level: float = 0.05) -> DataFrame:
+    """The interactions of the combined model whose clustered p-value is below `level`."""
+    return combined_interactions(spark, data_dir).where((F.col("p_value_ols") < level) & F.col("coef_ols").isNotNull())
+
+
 def _events(spark, data_dir):
     return keep(can.cannibalization_events(study_frames(spark, data_dir).multi_rows()))
 

@@ -178,6 +178,26 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.histogram(_priced(spark, data_dir, 60), "price", 80)
 
 
+def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of discount, price with and without promotion, distribution, log sales and log units."""
+    listed, sold = F.col("category").isNotNull(), (F.col("sales") > 0) & (F.col("units") > 0)
+    series = {
+        "discount": (listed & (F.col("tpr_discount") > 0), F.least("tpr_discount", F.lit(60.0)), 60),
+        "price_promo": (listed & (F.col("promo_flag") == 1), F.least("aup", F.lit(30.0)), 60),
+        "price_no_promo": (listed & (F.col("promo_flag") == 0), F.least("aup", F.lit(30.0)), 60),
+        "distribution": (listed, F.least("prc_acv", F.lit(95.0)), 80),
+        "log_sales": (sold, F.log1p("sales"), 80),
+        "log_units": (sold, F.log1p("units"), 80),
+    }
+    capped = {"aup": "price_promo price_no_promo", "tpr_discount": "discount", "prc_acv": "distribution"}
+    missing = {name: F.col(column).isNull() for column, names in capped.items() for name in names.split()}
+    pairs = [F.when(where & ~missing.get(name, F.lit(False)), F.struct(F.lit(name).alias("series"), v.alias("value"))) for name, (where, v, _) in series.items()]
+    panel = sales_panel(spark, data_dir, lambda rows: rows.select("upc", "week_ending", "category", "tpr_discount", "aup", "promo_flag", "prc_acv", "sales", "units"))
+    values = panel.select(F.explode(F.array_compact(F.array(*pairs))).alias("pair")).select("pair.*")
+    bins = F.element_at(F.create_map(*(F.lit(x) for name, (_, _, n) in series.items() for x in (name, n))), F.col("series"))
+    return mk.histogram(values, "value", bins, by="series")
+
+
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of unit price capped at 50 per category."""
     return mk.box_stats(_priced(spark, data_dir, 50), "price", "category")
