@@ -16,7 +16,7 @@ from promolens.llm.lexical_search import search
 from promolens.llm.mixture_packing import pack_mixture
 from promolens.llm.page_text import extract_page_text
 from promolens.llm.personal_data import find_personal_data
-from promolens.llm.piece_transducer import decode_pieces, encode_pieces
+from promolens.llm.piece_transducer import encode_pieces
 from promolens.llm.quality_rules import judge_documents
 from promolens.llm.simhash import near_duplicate_groups
 from promolens.llm.source_mixing import mix_documents
@@ -91,7 +91,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens that mirror the mixture of sources."""
-    return with_token_crc(pack_mixture(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")))
+    pieces = pack_mixture(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), packed=True)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +108,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents to SentencePiece ids and decode them again."""
-    docs, model = table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")
-    encoded = stored(encode_pieces(docs, model))
-    decoded = decode_pieces(encoded, model).select("doc_id", F.crc32("text").alias("decoded_crc32"))
-    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces").join(decoded, "doc_id")
+    pieces = encode_pieces(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"), decoded="decoded")
+    return pieces.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.crc32("decoded").alias("decoded_crc32"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,22 +17,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.store import stored
+from promolens.llm.store import small_side, stored
 from promolens.llm.token_ids import encoder, id_lists
 
 
-def with_tokens(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+def with_tokens(docs: DataFrame, tokenizer: str, end_id: int, packed: bool) -> DataFrame:
     """row (a number per row), doc_id, source, doc_tokens and tokens; null texts have the end id alone."""
+    kind = "binary" if packed else "array<int>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(tokenizer, end_id, keeps_spaces=True)
         for batch in batches:
-            packed = [ids(t.as_py()) for t in batch["text"]]
-            sizes = pa.array([len(p) // 4 for p in packed], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], sizes, id_lists(packed)], ["doc_id", "source", "doc_tokens", "tokens"])
+            texts = [ids(t.as_py()) for t in batch["text"]]
+            sizes = pa.array([len(p) // 4 for p in texts], pa.int64())
+            tokens = pa.array(texts, pa.binary()) if packed else id_lists(texts)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["source"], sizes, tokens], ["doc_id", "source", "doc_tokens", "tokens"])
 
     source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source")
-    encoded = docs.select("doc_id", source, "text").mapInArrow(encode, "doc_id long, source string, doc_tokens long, tokens array<int>")
+    encoded = docs.select("doc_id", source, "text").mapInArrow(encode, f"doc_id long, source string, doc_tokens long, tokens {kind}")
     return stored(encoded.withColumn("row", F.monotonically_increasing_id()))
 
 
@@ -73,7 +75,7 @@ def plan_pieces(lengths: DataFrame, window: int, shares: dict[str, float] | None
     """
     queued = with_place(lengths, ["source", "doc_id", "row"], "doc_tokens", "queued")
     queues = queued.groupBy("source").agg(F.min("queued").alias("first"), F.sum("doc_tokens").alias("total"))
-    queues = queues.select("source", "first", share_of(F.col("source"), shares, F.col("total")).alias("share"))
+    queues = small_side(stored(queues.select("source", "first", share_of(F.col("source"), shares, F.col("total")).alias("share"))))
     end = F.col("queued") + F.col("doc_tokens")
     starts = F.explode(F.sequence("queued", end - 1, F.lit(quantum).cast("long"))).alias("at")
     pieces = queued.join(queues, "source").select("row", "first", "share", end.alias("end"), starts)
@@ -90,24 +92,26 @@ def plan_pieces(lengths: DataFrame, window: int, shares: dict[str, float] | None
     return merged.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
 
 
-def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, shares: dict[str, float] | None = None, quantum: int = 128) -> DataFrame:
+def pack_mixture(docs: DataFrame, tokenizer: str, end_id: int = 1, window: int = 2048, shares: dict[str, float] | None = None, quantum: int = 128, packed: bool = False) -> DataFrame:
     """Pieces of documents with their place in sequences of `window` tokens.
 
     Columns: doc_id, source, start (ids of the document before the piece), length,
-    doc_tokens, sequence_id, offset (place in the sequence) and tokens. Every id of every
+    doc_tokens, sequence_id, offset (place in the sequence) and tokens, a list of ids or, if
+    `packed`, the ids as little-endian 32-bit integers. Every id of every
     document lies in one piece; only the last sequence is not full. In each window a
     source misses its share by less than `quantum` tokens for each source present. With
     `shares`, a source that runs out leaves its part to the others; a source not listed
     gets the smallest share. A null source is a source of its own (''); an empty table
     gives no pieces.
     """
-    encoded = with_tokens(docs, tokenizer, end_id)
+    encoded = with_tokens(docs, tokenizer, end_id, packed)
     pieces = plan_pieces(encoded.select("row", "doc_id", "source", "doc_tokens"), window, shares, quantum)
     by_row = pieces.groupBy("row").agg(F.min("at").alias("first"), F.collect_list(F.struct("at", "length", "sequence_id", "offset")).alias("pieces"))
 
     def content(piece: Column) -> Column:
         start = piece["at"] - F.col("first")
-        tokens = F.slice("tokens", (start + 1).cast("int"), piece["length"].cast("int"))
+        cut, unit = (F.substring, 4) if packed else (F.slice, 1)
+        tokens = cut("tokens", (unit * start + 1).cast("int"), (unit * piece["length"]).cast("int"))
         return F.struct(start.alias("start"), *(piece[c].alias(c) for c in ("length", "sequence_id", "offset")), tokens.alias("tokens"))
 
     cut = encoded.join(by_row, "row").select("doc_id", "source", "doc_tokens", F.explode(F.transform("pieces", content)).alias("piece"))

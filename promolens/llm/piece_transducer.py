@@ -1,13 +1,14 @@
-"""SentencePiece encoding and decoding as shortest paths through a weighted transducer.
+"""SentencePiece encoding and decoding with a weighted finite-state transducer.
 
-The transducer maps normalised text to piece ids: its arcs read one piece, or one unknown
-character that falls back to its UTF-8 bytes. The weight of an arc depends on the piece
-before it. It is 0 if merging the characters of both pieces by score gives back the two, and
-infinite otherwise; these weights are worked out when an input first needs them. A text has
-exactly one path of finite weight, and that is its merged encoding.
+The model is compiled into states and arcs. Arcs that spell pieces form a tree from the
+start state, over normalised characters (a blank is read as the mark for one); the end of a
+piece writes its id and leads back to the start. A character without a piece of its own is
+read by an arc that writes its bytes. Going on from one piece to the next has a weight: 0 if
+the model's merges keep the two apart, infinite if they would join across the border.
 
-Text is composed from left to right. It is cut where no piece can reach over,
-and a bounded memo keeps the ids of parts seen before.
+A text is composed with the transducer, which gives the lattice of all its divisions into
+pieces, and the path with the least sum of weights is its encoding. Texts are cut where no
+piece can reach over, and a bounded memo keeps the ids of parts seen before.
 """
 
 from __future__ import annotations
@@ -30,61 +31,95 @@ PART = re.compile(f"{BLANK}*(?:[^\\W\\d_²]+|(?:(?!{BLANK})[\\W\\d_²])+)|{BLANK
 class PieceTransducer:
     """Compiled from a BPE model file with byte fallback and identity normalisation."""
 
-    def __init__(self, path: str, memo_size: int = 400_000):
+    def __init__(self, path: str, memo_size: int = 600_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         plain = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.pieces = {model.id_to_piece(i): i for i in plain}
-        self.scores = {p: model.get_score(i) for p, i in self.pieces.items()}
-        self.texts = {i: p.replace(BLANK, " ").encode() for p, i in self.pieces.items()}
+        pieces = {model.id_to_piece(i): i for i in plain}
+        self.texts = {i: p.replace(BLANK, " ").encode() for p, i in pieces.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts.update({i: bytes([b]) for b, i in enumerate(self.bytes)})
-        self.longest = max(map(len, self.pieces))
-        if crossing := [p for p in self.pieces if len(PART.findall(p)) > 1]:
+        if crossing := [p for p in pieces if len(PART.findall(p)) > 1]:
             raise ValueError(f"pieces reach over the places where texts are cut: {crossing[:5]}")
-        self.weights: dict[tuple[str, str], bool] = {}
+        #: For each state, the arcs that go on from it by character, and the piece that ends there.
+        self.arcs: list[dict[str, int]] = [{}]
+        self.ends: list[str | None] = [None]
+        for piece in pieces:
+            state = 0
+            for char in piece:
+                if char not in self.arcs[state]:
+                    self.arcs[state][char] = len(self.arcs)
+                    self.arcs.append({})
+                    self.ends.append(None)
+                state = self.arcs[state][char]
+            self.ends[state] = piece
+        self.pieces = pieces
+        #: When each piece is merged: pieces with a higher score come first, and after their parts.
+        self.ranks = {p: -model.get_score(i) for p, i in pieces.items()}
+        self.edges = {p: (self.edge(p, last=False), self.edge(p, last=True)) for p in pieces}
+        self.weights: dict[tuple[str, str], float] = {}
         self.memo: dict[str, bytes] = {}
         self.memo_size = memo_size
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours into the piece with the best score, leftmost first, until none fits."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            top = max(joined)
-            if top == -np.inf:
+    def merged(self, text: str) -> list[list[str]]:
+        """The parts of `text` before and after each merge, by the best score and leftmost first."""
+        steps = [list(text)]
+        while len(steps[-1]) > 1:
+            parts = steps[-1]
+            ranks = [self.ranks.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+            i = ranks.index(min(ranks))
+            if ranks[i] == np.inf:
                 break
-            i = joined.index(top)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+            steps.append([*parts[:i], parts[i] + parts[i + 1], *parts[i + 2 :]])
+        return steps
 
-    def allowed(self, left: str, right: str) -> bool:
-        """Whether the arc for `right` has weight 0 after `left` (empty: at the start)."""
+    def edge(self, piece: str, last: bool) -> list[tuple[str, float, float]]:
+        """What stands at the first or last place of `piece` while it is merged, from when and until when."""
+        held = list(dict.fromkeys(parts[-1 if last else 0] for parts in self.merged(piece)))
+        since = [-np.inf, *(self.ranks[p] for p in held[1:])]
+        return list(zip(held, since, [*since[1:], np.inf]))
+
+    def weight(self, left: str, right: str) -> float:
+        """0 if `right` may follow `left` (empty: at the start), infinite if a merge joins what stands at their border."""
         key = (left, right)
-        if key not in self.weights:
-            if len(self.weights) > self.memo_size:
-                self.weights.clear()
-            self.weights[key] = self.merged(left + right) == [p for p in key if p]
-        return self.weights[key]
+        if (known := self.weights.get(key)) is not None:
+            return known
+        if len(self.weights) > 2 * self.memo_size:
+            self.weights.clear()
+        value = 0.0
+        if left in self.edges and right in self.edges:
+            for a, a_since, a_until in self.edges[left][1]:
+                for b, b_since, b_until in self.edges[right][0]:
+                    rank = self.ranks.get(a + b)
+                    # Of equal ranks the leftmost is merged first.
+                    if rank is not None and max(a_since, b_since) <= rank < a_until and rank <= b_until:
+                        value = np.inf
+        self.weights[key] = value
+        return value
 
     def shortest_path(self, text: str) -> list[str]:
-        """Pieces and unknown characters on the path of weight 0.
+        """Pieces and characters without a piece on the path of least weight.
 
-        Tries long pieces first. At most one path of weight 0 leads to any place, so a place
-        from which none goes on is never entered again.
+        Of all paths to a place only one has a finite weight, so each place keeps one.
         """
-        path, start, dead = [], 0, set()
-        while start < len(text):
-            left = path[-1] if path else ""
-            for stop in range(min(len(text), start + self.longest), start, -1):
-                piece = text[start:stop]
-                if (piece in self.pieces or stop == start + 1) and stop not in dead and self.allowed(left, piece):
-                    path.append(piece)
-                    start = stop
+        arcs, ends, weight = self.arcs, self.ends, self.weight
+        before: list[str | None] = [""] + [None] * len(text)
+        for start in range(len(text)):
+            left = before[start]
+            if text[start] not in arcs[0] or ends[arcs[0][text[start]]] is None:
+                before[start + 1] = before[start + 1] or text[start]
+            state = 0
+            for stop in range(start, len(text)):
+                state = arcs[state].get(text[stop])
+                if state is None:
                     break
-            else:
-                dead.add(start)
-                start -= len(path.pop())
-        return path
+                piece = ends[state]
+                if piece is not None and before[stop + 1] is None and weight(left, piece) == 0:
+                    before[stop + 1] = piece
+        path, stop = [], len(text)
+        while stop:
+            path.append(before[stop])
+            stop -= len(path[-1])
+        return path[::-1]
 
     def part_ids(self, part: str) -> bytes:
         ids = []
@@ -119,15 +154,22 @@ def transducer(path: str) -> PieceTransducer:
     return TRANSDUCERS[path]
 
 
-def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
-    """doc_id and pieces, the ids of its whole text; a null or empty text has none."""
+def encode_pieces(docs: DataFrame, model: str, decoded: str | None = None) -> DataFrame:
+    """doc_id and pieces, the ids of its whole text; a null or empty text has none.
+
+    `decoded` names a further column for the text that the ids give back. Rows with a null
+    or repeated doc_id are encoded like any other; an empty table stays empty.
+    """
+    names = ["doc_id", "pieces"] + ([decoded] if decoded else [])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = id_lists([transducer(model).encode(t.as_py()) for t in batch["text"]])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "pieces"])
+            packed = [transducer(model).encode(t.as_py()) for t in batch["text"]]
+            texts = [pa.array([transducer(model).decode(p) for p in packed], pa.string())] if decoded else []
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], id_lists(packed), *texts], names)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, pieces array<int>")
+    schema = "doc_id long, pieces array<int>" + (f", {decoded} string" if decoded else "")
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:

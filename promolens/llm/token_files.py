@@ -44,10 +44,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start (ids of all documents before it), n_tokens and tokens of each document.
 
-    The files' totals come from two columns alone; the ids are not read for them.
+    The files' totals, one row each, come from two columns alone; the ids are not read for them.
     """
     files = spark.read.schema(f"{FILE_SCHEMA}, file_no int").orc(path)
     earlier = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     totals = files.groupBy("file_no").agg(F.sum("n_tokens").alias("total"))
     starts = totals.select("file_no", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("file_start"))
-    return files.join(starts, "file_no").select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "tokens")
+    return files.join(F.broadcast(starts), "file_no").select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "tokens")

@@ -27,6 +27,8 @@ ASCII_PARTS = re.compile(r" ?[A-Za-z]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\t-\r
 ASCII_WORDS = re.compile(r"[a-z]+|'(?:[stmd]|re|ve|ll)|[0-9]|[^\t-\r a-z0-9]+")
 BORDER = regex.compile(rf"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1_000_000
+#: The one letter whose lower case is a letter and a mark, which parts a word from what follows.
+DOTTED_I = "\u0130"
 #: How vocabularies write a blank and the end of a word.
 BLANK, WORD_END = "Ġ", "</w>"
 
@@ -37,7 +39,8 @@ class TokenIds:
     def __init__(self, path: str, end_id: int, keeps_spaces: bool, memo_size: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        #: Texts that hold the start of a special token, such as an end mark, are left to the tokenizer as a whole.
+        self.special = os.path.commonprefix([t.content for t in self.tokenizer.get_added_tokens_decoder().values()])
         self.end = np.array([end_id], "<u4").tobytes()
         self.keeps_spaces = keeps_spaces
         vocabulary = self.tokenizer.get_vocab()
@@ -49,7 +52,9 @@ class TokenIds:
 
     def __call__(self, text: str | None) -> bytes:
         text = text or ""
-        if self.tokenizer.normalizer and not is_normalized("NFC", text):
+        if self.special and self.special in text:
+            return self.encode([text])[0].tobytes() + self.end
+        if self.tokenizer.normalizer and (DOTTED_I in text or not is_normalized("NFC", text)):
             text = self.tokenizer.normalizer.normalize_str(text)
         return b"".join(self.block(b) for b in blocks(text)) + self.end
 
