@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is written as
-Parquet and read again as the `docs` of the next stage.
+Parquet and read again as the `docs` of the next stage. Null texts and sources, repeated
+rows and empty tables pass through; the operators' own notes tell how each treats them.
 """
 
 from __future__ import annotations
@@ -23,9 +24,15 @@ def keep_fit_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the lowest doc_id of each group of near-duplicates."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first row of each group of near-duplicates.
+
+    Rows go by a number of their own, so repeated and null doc_ids are kept apart.
+    """
+    number = "row".ljust(1 + max(map(len, docs.columns)), "_")  # longer than any other name
+    rows = stored(docs.withColumn(number, F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows.select(F.col(number).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(number))
+    return rows.join(first, number, "left_semi").select(*docs.columns)
 
 
 def mask_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
