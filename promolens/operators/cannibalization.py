@@ -8,7 +8,7 @@ their summed lift says whether the promotion took volume from substitutes
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.columns import is_true, join_key, safe_div
@@ -85,6 +85,28 @@ def peer_lift_comparison(rows: DataFrame, group: str = "sub_group", entity: str
     return both.withColumn("difference", F.col("mean_lift_promo") - F.col("mean_lift_other"))
 
 
+def promo_revenue_effect(rows: DataFrame, events: DataFrame, group: str = "sub_group", time: str = "week_ending") -> DataFrame:
+    """Per substitute group: dollars in its promotion weeks beyond what it would take at regular price and volume.
+
+    `rows` have `usual_units`, the baseline without a discount. A promotion week is one with
+    an event of the group. A row counts once, however many SKUs of its group are promoted;
+    rows without a price or baseline add nothing.
+    """
+    expected = F.col("no_promo_unit_price") * F.col("usual_units")
+    during = rows.join(events.select(group, time).distinct(), [group, time], "left_semi")
+    changes = during.select(group, time, expected.alias("expected"), (F.col("sales") - expected).alias("change"), (F.col("pure_price_promo") == 1).alias("own"))
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0.0))
+
+    weekly = changes.groupBy(group, time).agg(
+        total(F.when(F.col("own"), F.col("change"))).alias("own_change"), total(F.when(~F.col("own"), F.col("change"))).alias("peer_change"), total(F.col("expected")).alias("expected_revenue")
+    )
+    sums = weekly.groupBy(group).agg(F.count("*").alias("n_weeks"), *(F.sum(c).alias(c) for c in ("own_change", "peer_change", "expected_revenue")))
+    net = F.col("own_change") + F.col("peer_change")
+    return sums.select(group, "n_weeks", "own_change", "peer_change", net.alias("net_change"), "expected_revenue", safe_div(net, "expected_revenue").alias("net_pct"))
+
+
 def compare_events(corrected: DataFrame, original: DataFrame) -> DataFrame:
     """Events of two runs of the study side by side, one row per SKU-week that is an event in either."""
     key = ["upc", "week_ending"]

@@ -1,4 +1,7 @@
-"""Jobs of the cannibalization study: baseline, lift, groups, events, summaries and tests."""
+"""Jobs of the cannibalization study: baseline, lift, groups, events, summaries and tests.
+
+Several jobs in a row may share one `study`, the frames that they start from.
+"""
 
 from __future__ import annotations
 
@@ -9,21 +12,21 @@ from pyspark.sql import functions as F
 
 from promolens.functions.columns import join_key
 from promolens.operators import cannibalization as can
-from promolens.operators.baseline import holdout_errors
+from promolens.operators.baseline import holdout_errors, score_baseline
 from promolens.operators.features import HIERARCHIES
 from promolens.operators.frame import in_multi_sku_groups
 from promolens.operators.timeseries import promo_episodes
-from promolens.plans.frames import model_frame, study_frames
+from promolens.plans.frames import StudyFrames, model_frame, study_frames
 from promolens.session import keep
 
 
-def _events(spark: SparkSession, data_dir: str, restated: bool = False) -> DataFrame:
-    return can.cannibalization_events(study_frames(spark, data_dir, restated).multi_rows())
+def _events(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
+    return can.cannibalization_events((study or study_frames(spark, data_dir)).multi_rows())
 
 
-def baseline_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_model(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Baseline demand fit: one row per regressor with coefficient, error, p-value, n and R²."""
-    fit = study_frames(spark, data_dir).fit
+    fit = (study or study_frames(spark, data_dir)).fit
     rows = [(t, c, s, p, int(fit.n_obs), float(fit.r2)) for t, c, s, p in fit.rows(with_intercept=False)]
     schema = "term string, coef double, std_err double, p_value double, n_obs long, r2 double"
     return spark.createDataFrame(rows, schema)
@@ -40,39 +43,39 @@ def group_week_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return can.group_week_panel(study_frames(spark, data_dir).multi_rows())
 
 
-def cannibalization_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def cannibalization_events(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Per strong pure price promotion: own lift, peer change, rate and peer stockout share."""
-    return _events(spark, data_dir).select(*can.EVENT_COLUMNS)
+    return _events(spark, data_dir, study).select(*can.EVENT_COLUMNS)
 
 
-def cannibalization_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cannibalization_summary(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """One-row summary of all promotion events."""
-    return can.cannibalization_summary(_events(spark, data_dir))
+    return can.cannibalization_summary(_events(spark, data_dir, study))
 
 
-def segment_cannibalization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_cannibalization_rollup(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Events per segment: count, median rate, lift totals and aggregate rate."""
-    return can.cannibalization_rollup(_events(spark, data_dir), ["segment"])
+    return can.cannibalization_rollup(_events(spark, data_dir, study), ["segment"])
 
 
-def brand_cannibalization_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_cannibalization_rollup(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Events per segment and brand: count, median rate, lift totals and aggregate rate."""
-    return can.cannibalization_rollup(_events(spark, data_dir), ["segment", "brand"])
+    return can.cannibalization_rollup(_events(spark, data_dir, study), ["segment", "brand"])
 
 
-def lift_by_promo(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_by_promo(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Mean lift in pure-promotion weeks and in other weeks."""
-    return can.lift_by_promo(study_frames(spark, data_dir).scored)
+    return can.lift_by_promo((study or study_frames(spark, data_dir)).scored)
 
 
-def hierarchy_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_coverage(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Three ways of forming substitute groups compared by multi-SKU groups and row coverage."""
-    return can.hierarchy_coverage(model_frame(spark, data_dir))
+    return can.hierarchy_coverage(study.frame if study else model_frame(spark, data_dir))
 
 
 def restated_cannibalization_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion events on the panel after corrections beside those on the panel as delivered."""
-    return can.compare_events(_events(spark, data_dir, restated=True), _events(spark, data_dir))
+    return can.compare_events(_events(spark, data_dir, study_frames(spark, data_dir, restated=True)), _events(spark, data_dir))
 
 
 def hierarchy_event_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +96,14 @@ def peer_lift_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return can.peer_lift_comparison(study_frames(spark, data_dir).multi_rows())
 
 
+def promo_revenue_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do price promotions bring a substitute group more revenue, or only shift volume at a lower price."""
+    study = study_frames(spark, data_dir)
+    usual = score_baseline(study.frame, study.fit, zero_discount=True)
+    usual = usual.withColumn("usual_units", F.when(F.col("tpr_discount").isNotNull(), F.col("baseline_units")))
+    return can.promo_revenue_effect(usual, _events(spark, data_dir, study))
+
+
 def promo_episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of consecutive promoted weeks per SKU: start, length, discount depth and lift."""
     return promo_episodes(study_frames(spark, data_dir).scored)

@@ -9,9 +9,9 @@ the fit and the scoring read it twice.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from promolens.operators.baseline import fit_baseline, score_baseline
 from promolens.operators.features import classify_promos, log_features, scope_segments, substitute_groups
@@ -24,7 +24,7 @@ from promolens.sources.tables import HOLIDAY_FLAGS, read_table, sales_panel, seg
 
 MODEL_COLUMNS = [
     "upc", "week_ending", "category", "segment_tag", "item", "brand", "flavor", "pack_type", "base_size",
-    "sales", "units", "aup", "tpr_discount", "promo_flag", "prc_acv", "any_promo_prc_acv",
+    "sales", "units", "aup", "no_promo_unit_price", "tpr_discount", "promo_flag", "prc_acv", "any_promo_prc_acv",
     "price_decr_only_prc_acv", "seasonality_index", "Holiday_clubbed",
 ] + HOLIDAY_FLAGS
 
@@ -49,9 +49,18 @@ def model_frame(spark: SparkSession, data_dir: str, columns=None, restated: bool
 
 @dataclass
 class StudyFrames:
+    """The model frame with its baseline fit; the scored rows are worked out once, when first asked for."""
+
     frame: DataFrame
     fit: LinearFit
-    scored: DataFrame
+
+    @cached_property
+    def scored(self) -> DataFrame:
+        """Every row with baseline, lift and stockout flag.
+
+        Stored in the shared checkpoint folder: events, roll-ups and tests read it several times.
+        """
+        return cut_lineage(stockout_screen(score_baseline(self.frame, self.fit)))
 
     def multi_rows(self) -> DataFrame:
         """Scored rows of multi-SKU substitute groups."""
@@ -60,17 +69,4 @@ class StudyFrames:
 
 def study_frames(spark: SparkSession, data_dir: str, restated: bool = False) -> StudyFrames:
     frame = keep(model_frame(spark, data_dir, restated=restated))
-    fit = fit_baseline(frame)
-    # Materialised once in the shared checkpoint folder: events, roll-ups and tests
-    # read it several times, and re-deriving it re-runs the scoring and windows.
-    scored = cut_lineage(stockout_screen(score_baseline(frame, fit)))
-    return StudyFrames(frame=frame, fit=fit, scored=scored)
-
-
-def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from promolens.operators.cannibalization import cannibalization_events
-
-    return cannibalization_events(study_frames(spark, data_dir).multi_rows())
-
-
-__all__ = ["scoped_rows", "model_frame", "study_frames", "event_rows", "F"]
+    return StudyFrames(frame=frame, fit=fit_baseline(frame))

@@ -12,7 +12,7 @@ from promolens.operators import interactions as ix
 from promolens.operators.baseline import baseline_design, training_rows
 from promolens.operators.median_regression import quantile_regression
 from promolens.operators.regression import LinearFit, absorbed_ols, clustered_ols, huber, ols
-from promolens.plans.frames import model_frame, study_frames
+from promolens.plans.frames import StudyFrames, model_frame, study_frames
 from promolens.session import keep
 from promolens.sources.tables import HOLIDAY_FLAGS
 
@@ -52,8 +52,8 @@ def elasticity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, rows, "method string, own_price_elasticity double, p_value double, seasonality_coef double")
 
 
-def _signal_rows(spark, data_dir):
-    panel = can.group_week_panel(study_frames(spark, data_dir).multi_rows())
+def _signal_rows(spark, data_dir, study=None):
+    panel = can.group_week_panel((study or study_frames(spark, data_dir)).multi_rows())
     return keep(panel.where(F.col("group_lift_pct").isNotNull() & F.col("promo_intensity").isNotNull()))
 
 
@@ -64,9 +64,9 @@ def cross_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, [row], "promo_intensity_coef double, p_value double, intercept double, r2 double, n_obs long")
 
 
-def signal_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_comparison(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """The group-lift signal by least squares, Huber and median regression."""
-    d = _signal_rows(spark, data_dir)
+    d = _signal_rows(spark, data_dir, study)
     fits = [("ols", ols(d, "group_lift_pct", ["promo_intensity"])), ("huber", huber(d, "group_lift_pct", ["promo_intensity"])),
             ("median", quantile_regression(d, "group_lift_pct", ["promo_intensity"]))]
     rows = [(m, f.coef_of("promo_intensity"), float(f.p_values()[0]), f.intercept) for m, f in fits]
@@ -137,23 +137,23 @@ def significant_interactions(spark: SparkSession, data_dir: str, level: float =
     return combined_interactions(spark, data_dir).where((F.col("p_value_ols") < level) & F.col("coef_ols").isNotNull())
 
 
-def _events(spark, data_dir):
-    return keep(can.cannibalization_events(study_frames(spark, data_dir).multi_rows()))
+def _events(spark, data_dir, study=None):
+    return keep(can.cannibalization_events((study or study_frames(spark, data_dir)).multi_rows()))
 
 
-def sign_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def sign_test(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Exact sign test: do substitutes lose volume in more than half of the events?"""
-    return inf.sign_test(spark, _events(spark, data_dir))
+    return inf.sign_test(spark, _events(spark, data_dir, study))
 
 
-def wilcoxon_test(spark: SparkSession, data_dir: str) -> DataFrame:
+def wilcoxon_test(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Signed-rank test of the cannibalization rates against zero."""
-    return inf.wilcoxon_test(spark, _events(spark, data_dir))
+    return inf.wilcoxon_test(spark, _events(spark, data_dir, study))
 
 
-def stockout_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_sensitivity(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Event tests repeated without events whose peers may have been out of stock."""
-    return inf.stockout_sensitivity(spark, _events(spark, data_dir))
+    return inf.stockout_sensitivity(spark, _events(spark, data_dir, study))
 
 
 def baseline_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,23 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.plans import cannibalization as can
 from promolens.plans import models as md
 from promolens.plans import profiling as pr
+from promolens.plans.frames import study_frames
 from promolens.sources.csv_io import write_csv
 from promolens.sources.output import output_path, source_tag
 
-# Result tables of the study that are exported, with whether each is small enough for one file.
+# Result tables that are exported, with whether each is small enough for one file: those that
+# start from the study's scored rows, and those that start from the panel.
 STUDY_TABLES = [
     ("cannibalization_events", can.cannibalization_events, False),
     ("cannibalization_summary", can.cannibalization_summary, True),
     ("cannibalization_segment_rollup", can.segment_cannibalization_rollup, True),
     ("cannibalization_brand_rollup", can.brand_cannibalization_rollup, True),
+    ("grouping_hierarchy_coverage", can.hierarchy_coverage, True),
+    ("cannibalization_signal_method_comparison", md.signal_comparison, True),
+]
+PANEL_TABLES = [
     ("sku_summary", pr.sku_summary, False),
     ("brand_summary", pr.brand_summary, True),
     ("segment_summary", pr.segment_summary, True),
-    ("grouping_hierarchy_coverage", can.hierarchy_coverage, True),
     ("elasticity_method_comparison", md.elasticity_comparison, True),
-    ("cannibalization_signal_method_comparison", md.signal_comparison, True),
 ]
-
 STUDY_EXTRAS = [
     ("sign_test", md.sign_test, True),
     ("wilcoxon_test", md.wilcoxon_test, True),
@@ -63,10 +66,17 @@ def export_tables(spark: SparkSession, tables, out_dir: str) -> DataFrame:
     return spark.createDataFrame(manifest, "table_name string, path string, n_rows long")
 
 
+def export_study(spark: SparkSession, data_dir: str, tables, folder: str) -> DataFrame:
+    """Build the study once and export `tables` from it, next to those of the panel."""
+    study = study_frames(spark, data_dir)
+    built = [(name, job(spark, data_dir, study), single) for name, job, single in tables]
+    built += [(name, job(spark, data_dir), single) for name, job, single in PANEL_TABLES]
+    return export_tables(spark, built, output_path(spark, source_tag(data_dir), folder))
+
+
 def export_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study's result tables written as CSV folders with a header row; one manifest row per table."""
-    out_dir = output_path(spark, source_tag(data_dir), "results")
-    return export_tables(spark, [(n, f(spark, data_dir), s) for n, f, s in STUDY_TABLES], out_dir)
+    return export_study(spark, data_dir, STUDY_TABLES, "results")
 
 
 def cannibalization_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +84,7 @@ def cannibalization_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the manifest of every exported table.
     """
-    out_dir = output_path(spark, source_tag(data_dir), "study")
-    tables = [(n, f(spark, data_dir), s) for n, f, s in STUDY_TABLES + STUDY_EXTRAS]
-    return export_tables(spark, tables, out_dir)
+    return export_study(spark, data_dir, STUDY_TABLES + STUDY_EXTRAS, "study")
 
 
 def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:

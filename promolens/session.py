@@ -29,13 +29,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names, or one we set for local runs.
 
-    A folder is only created here when the session names none, which is the case
-    in local tests; on a cluster `spark.checkpoint.dir` points at shared storage.
+    A folder is only created here when the session names none and runs on one machine, as
+    in tests; on a cluster `spark.checkpoint.dir` must point at shared storage.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="promolens-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)

@@ -49,8 +49,9 @@ def restatement_audit(panel: DataFrame, corrections: DataFrame) -> DataFrame:
     """Per reason: corrections, orphans, superseded, applied, and the net change in units."""
     w = Window.partitionBy(*KEY).orderBy(F.desc("restated_at"), F.desc("restate_id"))
     ranked = corrections.withColumn("_win", F.row_number().over(w) == 1)
-    keys = panel.select(*KEY, F.col("units").alias("_panel_units"))
-    joined = join_bounded(ranked, keys, KEY, "left")
+    # Only the panel rows that a correction refers to go into the join.
+    keys = join_bounded(panel.select(*KEY, F.col("units").alias("_panel_units")), corrections.select(*KEY).distinct(), KEY, "left_semi")
+    joined = ranked.join(keys, KEY, "left")
     orphan = F.col("_panel_units").isNull()
     has_row = ~orphan
     return joined.groupBy("reason").agg(

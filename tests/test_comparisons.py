@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens.operators.baseline import BASELINE_TERMS, holdout_errors
-from promolens.operators.cannibalization import peer_lift_comparison
+from promolens.operators.cannibalization import peer_lift_comparison, promo_revenue_effect
 from promolens.operators.timeseries import promo_episodes
 from promolens.plans import cannibalization as plans
 
@@ -42,6 +42,15 @@ def test_a_sku_is_never_its_own_peer(spark):
     assert found == [("a", 1, 1, 1.0, 3.0, -2.0), ("b", 1, 1, 5.0, 7.0, -2.0)]
 
 
+def test_revenue_of_promotion_weeks_counts_each_row_once(spark):
+    # (sku, group, week, promoted, sales, regular price, usual units)
+    rows = [("a", "g", 1, 1, 30.0, 2.0, 10.0), ("b", "g", 1, 1, 9.0, 3.0, 2.0), ("c", "g", 1, 0, 4.0, 1.0, 6.0), ("d", "g", 1, 0, 4.0, None, 6.0),
+            ("a", "g", 2, 0, 99.0, 2.0, 10.0), ("a", "g", 3, 1, 5.0, 2.0, None), ("e", "h", 1, 1, 7.0, 1.0, 1.0)]
+    frame = spark.createDataFrame([(s, g, week(w), *rest) for s, g, w, *rest in rows], "upc string, sub_group string, week_ending date, pure_price_promo int, sales double, no_promo_unit_price double, usual_units double")
+    events = spark.createDataFrame([("g", week(1)), ("g", week(1)), ("g", week(3))], "sub_group string, week_ending date")
+    assert [tuple(r) for r in promo_revenue_effect(frame, events).collect()] == [("g", 2, 13.0, -2.0, 11.0, 32.0, 11 / 32)]
+
+
 def panel(rng: np.random.Generator, later_shift: float = 0.0) -> list[tuple]:
     rows = []
     for sku in range(6):
