@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from promolens.operators.joins import bounded_broadcast
 from promolens.session import keep
@@ -50,19 +50,24 @@ def read_csv_shards(spark: SparkSession, path: str, schema: StructType) -> DataF
     """
     headers = keep(csv_headers(spark, path))
     width = headers.agg(F.max(F.size("header"))).first()[0] or 1
-    places = F.array(*(F.array_position("header", F.lit(f.name)).cast("int") for f in schema.fields))
-    order = bounded_broadcast(headers.select("src_file", places.alias("places")), MOST_SHARDS_SENT)
+    # Columns of one type are picked and cast together as an array, which costs far less per row than one by one.
+    kinds = {}
+    for field in schema.fields:
+        kinds.setdefault(field.dataType, []).append(field.name)
+    places = [F.array(*(F.array_position("header", F.lit(name)).cast("int") for name in names)).alias(f"places{k}") for k, names in enumerate(kinds.values())]
+    order = bounded_broadcast(headers.select("src_file", *places), MOST_SHARDS_SENT)
     cells = [f"cell{i}" for i in range(width)]
     rows = spark.read.options(**READ_OPTIONS).schema(", ".join(f"{c} string" for c in cells)).csv(path)
     rows = rows.select(F.array(*cells).alias("cells"), F.col("_metadata.file_name").alias("src_file")).join(order, "src_file")
 
-    def value(i: int, field: StructField) -> Column:
-        place = F.get("places", F.lit(i))
-        return F.when(place > 0, F.get("cells", place - 1)).cast(field.dataType).alias(field.name)
+    def cell(place: Column) -> Column:
+        return F.when(place > 0, F.get("cells", place - 1))
 
+    values = [F.transform(f"places{k}", cell).cast(ArrayType(kind)).alias(f"values{k}") for k, kind in enumerate(kinds)]
+    spots = {name: F.get(f"values{k}", F.lit(i)) for k, names in enumerate(kinds.values()) for i, name in enumerate(names)}
     # Spark gives file names in the form they have in a URL, where only a plus sign stands for itself.
     name = F.url_decode(F.replace("src_file", F.lit("+"), F.lit("%2B")))
-    return rows.select(*(value(i, f) for i, f in enumerate(schema.fields)), name.alias("src_file"))
+    return rows.select(*values, name.alias("src_file")).select(*(spots[f.name].alias(f.name) for f in schema.fields), "src_file")
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
