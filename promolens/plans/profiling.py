@@ -1,4 +1,7 @@
-"""Jobs of the data-quality and market-structure profile."""
+"""Jobs of the data-quality and market-structure profile.
+
+Several jobs in a row may share one `panel`, the clean panel that they start from.
+"""
 
 from __future__ import annotations
 
@@ -17,9 +20,9 @@ from promolens.sources.tables import DELIVERY_COLUMNS, read_sales_rows, read_tab
 FOCUS_CATEGORY = "WATER"
 
 
-def zero_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_sales_profile(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Count and share of zero-sales rows overall, by category and by promotion flag."""
-    return pf.zero_sales_profile(sales_panel(spark, data_dir))
+    return pf.zero_sales_profile(panel or sales_panel(spark, data_dir))
 
 
 def scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,9 +49,9 @@ def scope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_summary(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Sales, units, prices, brands and SKUs per category with its share of categorised sales."""
-    return mk.category_summary(sales_panel(spark, data_dir))
+    return mk.category_summary(panel or sales_panel(spark, data_dir))
 
 
 def _scoped_all(spark, data_dir):
@@ -82,28 +85,28 @@ def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return promo.unionByName(pure).unionByName(stock_rate)
 
 
-def category_promo_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_promo_crosstab(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Zero-filled counts by category and promotion flag, and by category and pack type."""
-    panel = sales_panel(spark, data_dir, lambda rows: rows.where("category is not null"))
+    panel = panel.where("category is not null") if panel else sales_panel(spark, data_dir, lambda rows: rows.where("category is not null"))
     packs = [r[0] for r in panel.where(F.col("pack_type").isNotNull()).select("pack_type").distinct().orderBy("pack_type").collect()]
     promo = mk.crosstab_long(panel.where(F.col("promo_flag").isin(0, 1)), "category", "promo_flag", [0, 1], "promo_flag")
     pack = mk.crosstab_long(panel.where(F.col("pack_type").isNotNull()), "category", "pack_type", packs, "pack_type")
     return promo.unionByName(pack)
 
 
-def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_sales(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Sales per week and category, zero where a category sold nothing that week."""
-    return mk.weekly_by_category(sales_panel(spark, data_dir), "sales", "sum", "sales", fill=0.0)
+    return mk.weekly_by_category(panel or sales_panel(spark, data_dir), "sales", "sum", "sales", fill=0.0)
 
 
-def weekly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_seasonality(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Mean seasonality index per week and category, null where there is no value."""
-    return mk.weekly_by_category(sales_panel(spark, data_dir), "seasonality_index", "avg", "mean_index")
+    return mk.weekly_by_category(panel or sales_panel(spark, data_dir), "seasonality_index", "avg", "mean_index")
 
 
-def focus_rows(spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY) -> DataFrame:
-    """Panel rows of one category chosen by name, with the looser price-promotion flag."""
-    return flag_price_promo(sales_panel(spark, data_dir, lambda rows: rows.where(F.col("category") == category)))
+def focus_rows(spark: SparkSession, data_dir: str, category: str = FOCUS_CATEGORY, columns: list[str] | None = None) -> DataFrame:
+    """Panel rows of one category chosen by name, with the looser price-promotion flag; all columns, or those named."""
+    return flag_price_promo(sales_panel(spark, data_dir, lambda rows: rows.select(*columns or rows.columns).where(F.col("category") == category)))
 
 
 def category_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,50 +135,49 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.duplicate_rows(read_sales_rows(spark, data_dir))
 
 
-def time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_coverage(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Distinct weeks and rows per supplied year."""
-    return pf.time_coverage(sales_panel(spark, data_dir))
+    return pf.time_coverage(panel or sales_panel(spark, data_dir))
 
 
-def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_counts(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Distinct count and ten most frequent values of each categorical column."""
-    return pf.value_counts(sales_panel(spark, data_dir))
+    return pf.value_counts(panel or sales_panel(spark, data_dir))
 
 
-def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of the numeric measures."""
-    return pf.numeric_summary(sales_panel(spark, data_dir))
+    return pf.numeric_summary(panel or sales_panel(spark, data_dir))
 
 
-def price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_by_category(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Summary statistics of price, positive discount and seasonality per category."""
-    return pf.price_by_category(sales_panel(spark, data_dir))
+    return pf.price_by_category(panel or sales_panel(spark, data_dir))
 
 
-def redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def redundant_columns(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Whether acv repeats prc_acv and no-promotion price repeats the base price."""
-    return pf.redundant_columns(sales_panel(spark, data_dir))
+    return pf.redundant_columns(panel or sales_panel(spark, data_dir))
 
 
-def reconcile_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_components(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Largest gap between promoted distribution and the sum of its four mechanisms."""
-    return pf.reconcile_components(sales_panel(spark, data_dir))
+    return pf.reconcile_components(panel or sales_panel(spark, data_dir))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Pairwise Pearson correlation of the main measures."""
-    return pf.correlation_matrix(sales_panel(spark, data_dir))
+    return pf.correlation_matrix(panel or sales_panel(spark, data_dir))
 
 
-def _priced(spark, data_dir, cap):
-    panel = sales_panel(spark, data_dir)
+def _priced(panel, cap):
     rows = panel.where(F.col("category").isNotNull() & (F.col("aup") > 0))
     return rows.select("category", F.least(F.col("aup"), F.lit(float(cap))).alias("price"))
 
 
-def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_histogram(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """80-bin histogram of unit price capped at 60 over priced categorised rows."""
-    return mk.histogram(_priced(spark, data_dir, 60), "price", 80)
+    return mk.histogram(_priced(panel or sales_panel(spark, data_dir), 60), "price", 80)
 
 
 def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +200,9 @@ def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.histogram(values, "value", bins, by="series")
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Box-plot numbers of unit price capped at 50 per category."""
-    return mk.box_stats(_priced(spark, data_dir, 50), "price", "category")
+    return mk.box_stats(_priced(panel or sales_panel(spark, data_dir), 50), "price", "category")
 
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,19 +228,19 @@ def brand_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.join(shared, "brand_key").select("brand_key", "brand", "n_skus", "n_rows")
 
 
-def key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_findings(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Headline numbers of the profile."""
-    return mk.key_findings(sales_panel(spark, data_dir), FOCUS_CATEGORY)
+    return mk.key_findings(panel or sales_panel(spark, data_dir), FOCUS_CATEGORY)
 
 
-def concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_curve(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Brands ranked by sales with share and cumulative share."""
-    return mk.concentration_curve(sales_panel(spark, data_dir))
+    return mk.concentration_curve(panel or sales_panel(spark, data_dir))
 
 
-def concentration_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def concentration_thresholds(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Top-5/10/20 brand shares and brands needed for 50/80/95 percent of sales."""
-    return mk.concentration_thresholds(mk.concentration_curve(sales_panel(spark, data_dir)))
+    return mk.concentration_thresholds(mk.concentration_curve(panel or sales_panel(spark, data_dir)))
 
 
 def ranked_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,14 +253,14 @@ def every_nth_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.every_nth_week(weekly_sales(spark, data_dir), 8)
 
 
-def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_brands(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """The twenty brands with most sales."""
-    return mk.top_k(sales_panel(spark, data_dir), "brand", "sales", 20)
+    return mk.top_k(panel or sales_panel(spark, data_dir), "brand", "sales", 20)
 
 
-def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_values(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Most frequent package materials and most frequent named holidays."""
-    panel = sales_panel(spark, data_dir)
+    panel = panel or sales_panel(spark, data_dir)
     return mk.top_values(panel, "package_material_substance", 8).unionByName(
         mk.top_values(panel, "Holiday", 12, exclude=["No Holiday"])
     )
@@ -269,9 +271,9 @@ def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.sales_outliers(sales_panel(spark, data_dir))
 
 
-def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_rows(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """A reproducible hash-chosen sample of 8,000 selling rows with capped price and log sales."""
-    panel = sales_panel(spark, data_dir)
+    panel = panel or sales_panel(spark, data_dir)
     rows = panel.where(
         (F.col("sales") > 0) & (F.col("units") > 0) & (F.col("aup") > 0) & F.col("category").isNotNull()
     ).select(
@@ -286,9 +288,9 @@ def distinct_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return mk.distinct_values(read_sales_rows(spark, data_dir), "category")
 
 
-def analysis_subset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def analysis_subset_counts(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Rows of each named analysis population of the profile."""
-    return pf.analysis_subset_counts(sales_panel(spark, data_dir), analysis_subsets())
+    return pf.analysis_subset_counts(panel or sales_panel(spark, data_dir), analysis_subsets())
 
 
 def approx_distinct_skus_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:

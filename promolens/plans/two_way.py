@@ -26,13 +26,17 @@ from promolens.plans.profiling import FOCUS_CATEGORY, focus_rows
 from promolens.session import keep
 
 RESPONSE_TERMS = ["prc_acv", "price_promo", "competitor_promo_count"]
+CATEGORY_COLUMNS = [
+    "upc", "week_ending", "category", "units", "prc_acv", "price_decr_only_prc_acv", "tpr_discount", "outer_pack_size",
+    "brand", "seasonality_peak_flag", "Holiday_clubbed",
+]
 
 
 def _category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = focus_rows(spark, data_dir, FOCUS_CATEGORY).withColumn("price_promo", F.col("price_promo").cast("int"))
-    rows = leave_one_out(rows, "price_promo", "week_ending", "competitor_promo_count", cast="long")
-    rows = leave_one_out(rows, "units", "week_ending", "other_sku_units", cast="double")
-    return rows
+    """Rows of the focus category with what the models need; kept, since the weekly totals and every fit read them."""
+    rows = focus_rows(spark, data_dir, FOCUS_CATEGORY, CATEGORY_COLUMNS).withColumn("price_promo", F.col("price_promo").cast("int"))
+    rows = leave_one_out(keep(rows), "price_promo", "week_ending", "competitor_promo_count", cast="long")
+    return leave_one_out(rows, "units", "week_ending", "other_sku_units", cast="double")
 
 
 def competitor_promo_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def _response_fit(rows: DataFrame):
 
 def promo_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way model of log(1 + units) on distribution, own price promotion and competing promotions."""
-    fit = _response_fit(keep(_category_rows(spark, data_dir)))
+    fit = _response_fit(_category_rows(spark, data_dir))
     promo = fit.coef_of("price_promo")
     comp = fit.coef_of("competitor_promo_count")
     diff = None if promo is None else promo - (comp or 0.0)
@@ -97,13 +101,13 @@ def competitor_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per term: coefficient, classical standard error and t-test p-value; an
     aliased term has null values.
     """
-    fit = _interaction_fit(keep(_category_rows(spark, data_dir)))
+    fit = _interaction_fit(_category_rows(spark, data_dir))
     return fit.table(spark)
 
 
 def direct_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way model of log(1 + other SKUs' units) on own price promotion."""
-    rows = keep(_category_rows(spark, data_dir))
+    rows = _category_rows(spark, data_dir)
     fit = two_way_ols(rows, ("y", F.log1p(F.col("other_sku_units"))), ["price_promo"], "upc", "week_ending")
     return spark.createDataFrame(
         [(fit.coef_of("price_promo"), float(fit.std_err[0]) if fit.std_err[0] == fit.std_err[0] else None,
@@ -122,7 +126,7 @@ def category_incrementality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """VIF of the promotion model's predictors, flagged above max(10, 1 / (1 - model R²))."""
-    rows = keep(_category_rows(spark, data_dir).select(*RESPONSE_TERMS, "units", "upc", "week_ending"))
+    rows = _category_rows(spark, data_dir).select(*RESPONSE_TERMS, "units", "upc", "week_ending")
     r2 = _response_fit(rows).r2
     out = dg.variance_inflation(rows.select(*[F.col(c).cast("double").alias(c) for c in RESPONSE_TERMS]), RESPONSE_TERMS, r2)
     return spark.createDataFrame(out, "predictor string, vif double, flagged boolean")
@@ -130,7 +134,7 @@ def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cooks_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cook's distance of every row of the promotion-response model, flagged above 4 / n."""
-    fit = _response_fit(keep(_category_rows(spark, data_dir)))
+    fit = _response_fit(_category_rows(spark, data_dir))
     scored = leverage_and_cooks(fit)
     n = fit.n_obs
     return scored.select(
@@ -144,7 +148,7 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row that its own effects fit fully (leverage 1) has no distance and does not count.
     """
-    fit = _response_fit(keep(_category_rows(spark, data_dir)))
+    fit = _response_fit(_category_rows(spark, data_dir))
     cutoff = 4.0 / fit.n_obs
     swaying = (F.col("leverage") < 1 - 1e-9) & (F.col("cooks_d") > cutoff)
     return leverage_and_cooks(fit).agg(
@@ -153,7 +157,7 @@ def influential_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekly_reconstruction(spark, data_dir):
-    rows = keep(_category_rows(spark, data_dir))
+    rows = _category_rows(spark, data_dir)
     own = _interaction_fit(rows).fitted().select(
         F.col("_time").alias("week_ending"), F.expm1("fitted").alias("own_units")
     ).groupBy("week_ending").agg(F.sum("own_units").alias("own_model_units"))
@@ -197,7 +201,7 @@ def two_way_effects_study(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per (model, term) with coefficient, standard error and p-value, plus each
     model's R² and row count.
     """
-    rows = keep(_category_rows(spark, data_dir))
+    rows = _category_rows(spark, data_dir)
     fits = [("promo_response", _response_fit(rows)), ("competitor_interactions", _interaction_fit(rows))]
     fits.append(("direct_cannibalization", two_way_ols(rows, ("y", F.log1p(F.col("other_sku_units"))), ["price_promo"], "upc", "week_ending")))
     tables = [fit.table(spark).select(F.lit(name).alias("model"), "*", F.lit(float(fit.r2)).alias("r2"), F.lit(fit.n_obs).cast("long").alias("n_obs")) for name, fit in fits]

@@ -7,6 +7,7 @@ import pytest
 
 from promolens.operators.panel_models import SplitTerm, leverage_and_cooks, two_way_ols
 from promolens.operators.regression import solve_in_order
+from promolens.plans import two_way
 
 
 def test_two_way_fit_matches_dense_least_squares(spark):
@@ -71,3 +72,9 @@ def test_collinear_columns_are_dropped_in_order():
     assert kept == [0, 1, 3, 4] and np.isnan(beta[[2, 5]]).all()
     assert beta[kept] == pytest.approx(np.linalg.lstsq(x[:, kept], y, rcond=None)[0])
     assert inverse == pytest.approx(np.linalg.inv(x[:, kept].T @ x[:, kept]))
+
+
+def test_category_rows_carry_only_what_the_models_read(spark, small_dir):
+    columns = two_way._category_rows(spark, small_dir).columns
+    assert {"units", "other_sku_units", "competitor_promo_count"} <= set(columns)
+    assert not {"item", "markets", "sales", "src_file"} & set(columns)

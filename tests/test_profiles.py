@@ -9,6 +9,7 @@ import pytest
 from promolens.plans.profiling import brand_alias_audit, measure_box_stats
 from promolens.plans.two_way import influential_rows
 from promolens.sources.tables import read_sales_rows
+from promolens.plans import profiling
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,9 @@ def test_influential_rows_match_dense_least_squares(spark, small_dir):
     variance = (residual**2).sum() / (len(y) - rank)
     distance = residual[free] ** 2 * leverage[free] / (rank * variance * (1 - leverage[free]) ** 2)
     assert tuple(influential_rows(spark, small_dir).first()) == (len(y), pytest.approx(4 / len(y)), (distance > 4 / len(y)).sum())
+
+
+def test_profile_jobs_start_from_a_shared_panel(spark):
+    panel = spark.createDataFrame([(2025, 1), (2025, 1), (2025, 2), (2026, 3)], "year int, week_ending int")
+    found = profiling.time_coverage(spark, "unused", panel).collect()
+    assert sorted(map(tuple, found)) == [(2025, 2, 3), (2026, 1, 1)]
