@@ -8,8 +8,10 @@ from promolens.plans import cannibalization as can
 from promolens.plans import models as md
 from promolens.plans import profiling as pr
 from promolens.plans.frames import study_frames
+from promolens.session import stored
 from promolens.sources.csv_io import write_csv
 from promolens.sources.output import output_path, source_tag
+from promolens.sources.tables import sales_panel
 
 # Result tables that are exported, with whether each is small enough for one file: those that
 # start from the study's scored rows, and those that start from the panel.
@@ -35,9 +37,12 @@ STUDY_EXTRAS = [
     ("lift_by_promo", can.lift_by_promo, True),
 ]
 
-PROFILE_TABLES = [
+# Tables of the profile: those of the rows as delivered, and those that start from the clean panel.
+DELIVERY_PROFILE = [
     ("dataset_overview", pr.dataset_overview), ("null_profile", pr.null_profile),
     ("row_null_distribution", pr.row_null_distribution), ("duplicate_rows", pr.duplicate_rows),
+]
+PANEL_PROFILE = [
     ("time_coverage", pr.time_coverage), ("value_counts", pr.value_counts), ("numeric_summary", pr.numeric_summary),
     ("price_by_category", pr.price_by_category), ("redundant_columns", pr.redundant_columns),
     ("reconcile_components", pr.reconcile_components), ("zero_sales_profile", pr.zero_sales_profile),
@@ -90,4 +95,7 @@ def cannibalization_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table behind the data-quality and market-structure report, exported; returns the manifest."""
     out_dir = output_path(spark, source_tag(data_dir), "profile")
-    return export_tables(spark, [(n, f(spark, data_dir), False) for n, f in PROFILE_TABLES], out_dir)
+    panel = stored(sales_panel(spark, data_dir))
+    tables = [(name, job(spark, data_dir), False) for name, job in DELIVERY_PROFILE]
+    tables += [(name, job(spark, data_dir, panel), False) for name, job in PANEL_PROFILE]
+    return export_tables(spark, tables, out_dir)
