@@ -9,7 +9,7 @@ from promolens.operators import cannibalization as can
 from promolens.operators import diagnostics as dg
 from promolens.operators import inference as inf
 from promolens.operators import interactions as ix
-from promolens.operators.baseline import baseline_design, training_rows
+from promolens.operators.baseline import baseline_design, fit_baseline, training_rows
 from promolens.operators.median_regression import quantile_regression
 from promolens.operators.regression import LinearFit, absorbed_ols, clustered_ols, huber, ols
 from promolens.plans.frames import StudyFrames, model_frame, study_frames
@@ -158,7 +158,7 @@ def stockout_sensitivity(spark: SparkSession, data_dir: str, study: StudyFrames
 
 def baseline_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit statistics of the baseline demand model."""
-    return dg.fit_statistics(spark, study_frames(spark, data_dir).fit)
+    return dg.fit_statistics(spark, fit_baseline(model_frame(spark, data_dir)))
 
 
 def baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:

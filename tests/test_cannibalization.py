@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from promolens.operators import cannibalization as can
+from promolens.plans import cannibalization as plans
 
 
 def _rows(seed=1):
@@ -94,3 +95,8 @@ def test_empty_events_summary(spark):
     s = can.cannibalization_summary(events).first()
     assert s["n_events"] == 0
     assert s["median_rate"] is None
+
+
+def test_baseline_model_builds_no_study(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(plans, "study_frames", None)
+    assert plans.baseline_model(spark, small_dir).count() == 6
