@@ -138,7 +138,7 @@ def significant_interactions(spark: SparkSession, data_dir: str, level: float =
 
 
 def _events(spark, data_dir, study=None):
-    return keep(can.cannibalization_events((study or study_frames(spark, data_dir)).multi_rows()))
+    return (study or study_frames(spark, data_dir)).events
 
 
 def sign_test(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from promolens.operators import cannibalization as can
 from promolens.plans import cannibalization as plans
+from promolens.plans.frames import study_frames
 
 
 def _rows(seed=1):
@@ -100,3 +101,9 @@ def test_empty_events_summary(spark):
 def test_baseline_model_builds_no_study(spark, small_dir, monkeypatch):
     monkeypatch.setattr(plans, "study_frames", None)
     assert plans.baseline_model(spark, small_dir).count() == 6
+
+
+def test_study_works_events_out_once(spark, small_dir):
+    study = study_frames(spark, small_dir)
+    assert study.events is study.events
+    assert study.events.storageLevel.useMemory
