@@ -11,6 +11,11 @@ Each phrase has one weight: what it adds to the score of its last word, and what
 on as a context. A text's score is the sum of the weights of all phrases in it. Texts look
 weights up in groups, each phrase once a group, so that common ones are not sent for every
 occurrence.
+
+Most phrases occur once, so they take more room than the texts. Both the phrases to count and
+the groups of texts to score are worked through in shares, and what a share shuffled is
+removed before the next one starts. Keys travel packed, in one row for each range of keys (a
+bucket) rather than one row each.
 """
 
 from __future__ import annotations
@@ -26,11 +31,15 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.llm.store import stored
+from promolens.llm.store import emptied, stored_in_shares
 from promolens.llm.words import folded_words
 
 FLUSH_WORDS = 300_000
 GROUP_WORDS = 1 << 19
+SHARES = 4
+SHARE_WORDS = 1 << 20
+BUCKETS = 48
+BUCKET_WORDS = 1 << 22
 PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,7 +74,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         yield rows(counts)
 
     counted = docs.select("text", "held_out").mapInArrow(count, "word string, n long")
-    return stored(counted.groupBy("word").agg(F.sum("n").alias("n")))
+    return stored_in_shares([counted.groupBy("word").agg(F.sum("n").alias("n"))])
 
 
 def letter_steps(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,23 +120,38 @@ def word_values(vocabulary: DataFrame, tokens: int, kinds: int) -> DataFrame:
             keys = word_keys([w.encode("utf-8", "surrogatepass") for w in words]).view(np.int64)
             yield pa.RecordBatch.from_arrays([*map(pa.array, (keys, n, p))], ["key", "n", "p"])
 
-    return stored(vocabulary.mapInArrow(value, "key long, n long, p double"))
+    return stored_in_shares([vocabulary.mapInArrow(value, "key long, n long, p double")])
 
 
 def with_word_keys(docs: DataFrame) -> DataFrame:
-    """part (a number that texts with about GROUP_WORDS words share), doc_id, held_out and keys (of the words, then END)."""
+    """part (a number that texts with about GROUP_WORDS words share), doc_id, held_out and keys (packed, of the words, then END)."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, done = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             keys = [word_keys([*folded_words(text.as_py()), b""]) for text in batch["text"]]
             ends = np.cumsum([0, *map(len, keys)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)))
             part = pa.array(first + (done + ends[:-1]) // GROUP_WORDS)
             done += int(ends[-1])
-            yield pa.RecordBatch.from_arrays([part, batch["doc_id"], batch["held_out"], lists], ["part", "doc_id", "held_out", "keys"])
+            packed = pa.array([k.tobytes() for k in keys], pa.binary())
+            yield pa.RecordBatch.from_arrays([part, batch["doc_id"], batch["held_out"], packed], ["part", "doc_id", "held_out", "keys"])
+
+    return stored_in_shares([docs.mapInArrow(encode, "part long, doc_id long, held_out boolean, keys binary")])
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
+    """The numbers in all values of a packed column."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
-    return stored(docs.mapInArrow(encode, "part long, doc_id long, held_out boolean, keys array<long>"))
+
+def packed_buckets(buckets: int, columns: dict[str, np.ndarray], **same: int) -> pa.RecordBatch:
+    """One row per bucket that is not empty: `bucket`, `columns` packed, and the values of `same`. The first column holds ascending keys."""
+    keys = next(iter(columns.values()))
+    edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
+    filled = np.flatnonzero(np.diff(edges))
+    packed = [pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in filled], pa.binary()) for x in columns.values()]
+    others = [pa.array(np.full(len(filled), x, np.int64)) for x in same.values()]
+    return pa.RecordBatch.from_arrays([pa.array(filled), *packed, *others], ["bucket", *columns, *same])
 
 
 def phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -152,72 +176,110 @@ def words_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.n
         edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
         for a, b in zip(edges, edges[1:]):
             if b > a:
-                yield parts[a], batch["keys"].slice(a, b - a).flatten().to_numpy().view(np.uint64)
+                yield parts[a], unpacked(batch["keys"].slice(a, b - a))
 
 
-def count_phrases(encoded: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """length, key, context, shorter and n of the phrases seen at least `min_count` times in training rows."""
+def count_phrases(encoded: DataFrame, length: int, min_count: int, buckets: int, shares: int) -> DataFrame:
+    """key, context, shorter and n of the phrases of `length` words seen at least `min_count` times in training rows."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in words_by_part(batches):
-            for length, (_, keys, context, shorter) in enumerate(phrases(words, longest), 2):
-                found, first, n = np.unique(keys, return_index=True, return_counts=True)
-                columns = [np.full(len(found), length), *(x.view(np.int64) for x in (found, context[first], shorter[first])), n]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["length", "key", "context", "shorter", "n"])
+    def counted(share: int) -> DataFrame:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, words in words_by_part(batches):
+                *_, (_, keys, context, shorter) = phrases(words, length)
+                mine = np.flatnonzero(keys % np.uint64(shares) == share)
+                found, first, n = np.unique(keys[mine], return_index=True, return_counts=True)
+                first = mine[first]
+                yield packed_buckets(buckets, {"key": found, "context": context[first], "shorter": shorter[first], "n": n.astype(np.uint32)})
+
+        rows = encoded.where("not held_out").select("part", "keys")
+        return rows.mapInArrow(count, "bucket long, key binary, context binary, shorter binary, n binary").groupBy("bucket").applyInArrow(add, "key long, context long, shorter long, n long")
 
-    counted = encoded.where("not held_out").select("part", "keys").mapInArrow(count, "length long, key long, context long, shorter long, n long")
-    totals = counted.groupBy("key").agg(*(F.min(c).alias(c) for c in ("length", "context", "shorter")), F.sum("n").alias("n"))
-    return stored(totals.where(F.col("n") >= min_count))
+    def add(group: pa.Table) -> pa.Table:
+        keys, first, place = np.unique(unpacked(group["key"]), return_index=True, return_inverse=True)
+        n = np.bincount(place, unpacked(group["n"], np.uint32), len(keys)).astype(np.int64)
+        often = n >= min_count
+        columns = [keys[often], *(unpacked(group[c])[first[often]] for c in ("context", "shorter"))]
+        return pa.Table.from_arrays([*(pa.array(x.view(np.int64)) for x in columns), pa.array(n[often])], ["key", "context", "shorter", "n"])
+
+    return stored_in_shares([counted(share) for share in range(shares)])
 
 
 def fit_contexts(followers: DataFrame, shorter: DataFrame, min_gain: float) -> tuple[DataFrame, DataFrame]:
-    """Probabilities (key, n, p) of the phrases in `followers`, and the weights (key, weight) they bring.
+    """Probability p and weight of the phrases in `followers`, and the kept contexts with the weight of each. Uses `followers` up.
 
     `shorter` has key, n and p of the phrases with one word less. A context is kept if its
     followers gain `min_gain` nats over its shorter form; otherwise it passes everything on.
     """
-    usual = stored(followers.join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("usual")), "shorter").select("key", "context", "n", "usual"))
+    usual = followers.join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("usual")), "shorter").select("key", "context", "n", "usual")
+    usual = stored_in_shares([usual])
+    emptied(followers)
     sums = usual.groupBy("context").agg((F.count("*") + 1).alias("kinds"), F.sum("n").alias("listed"), F.sum("usual").alias("usually"))
     sized = sums.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
     usually_left = F.greatest(1 - F.col("usually"), F.lit(1e-12))
     left = F.greatest((F.col("seen") - F.col("listed") + F.col("kinds") * usually_left) / (F.col("seen") + F.col("kinds")), F.lit(1e-12))
-    sized = stored(sized.select("context", "kinds", "seen", (F.col("seen") - F.col("listed")).alias("others"), (left / usually_left).alias("leave")))
+    sized = stored_in_shares([sized.select("context", "kinds", "seen", (F.col("seen") - F.col("listed")).alias("others"), (left / usually_left).alias("leave"))])
     own = (F.col("n") + F.col("kinds") * F.col("usual")) / (F.col("seen") + F.col("kinds"))
     fitted = usual.join(sized, "context").withColumn("own", own)
     gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("usual"))) + F.first(F.col("others") * F.log("leave"))
-    kept = stored(fitted.groupBy("context").agg(gain.alias("gain"), F.first("leave").alias("leave")).where(F.col("gain") >= min_gain).select("context", "leave", "gain"))
-    known = usual.join(sized.drop("leave"), "context").join(kept, "context", "left").withColumn("own", own)
-    known = stored(known.select("key", "n", F.when(F.col("leave").isNull(), F.col("usual")).otherwise(F.col("own")).alias("p"), F.log10(F.col("own") / F.col("usual") / F.col("leave")).alias("weight")))
-    weights = known.where("weight is not null").select("key", "weight").union(kept.select("context", F.log10("leave")))
-    return known.select("key", "n", "p"), weights
+    kept = stored_in_shares([fitted.groupBy("context").agg(gain.alias("gain"), F.first("leave").alias("leave")).where(F.col("gain") >= min_gain).select("context", "leave", F.log10("leave").alias("weight"))])
+    known = usual.join(sized.drop("leave"), "context").join(kept.drop("weight"), "context", "left").withColumn("own", own)
+    known = stored_in_shares([known.select("key", "n", F.when(F.col("leave").isNull(), F.col("usual")).otherwise(F.col("own")).alias("p"), F.log10(F.col("own") / F.col("usual") / F.col("leave")).alias("weight"))])
+    emptied(usual)
+    emptied(sized)
+    return known, kept
+
+
+def packed_weights(weights: DataFrame, buckets: int) -> DataFrame:
+    """One row per bucket: its keys in ascending order with their summed `n` and `weight`, all packed."""
 
+    def pack(group: pa.Table) -> pa.Table:
+        keys, place = np.unique(group["key"].to_numpy().view(np.uint64), return_inverse=True)
+        sums = {c: np.bincount(place, group[c].to_numpy(), len(keys)) for c in ("n", "weight")}
+        return pa.Table.from_batches([packed_buckets(buckets, {"key": keys} | sums)])
 
-def add_up(texts: DataFrame, weights: DataFrame, longest: int) -> DataFrame:
+    bucket = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32)
+    packed = weights.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(pack, "bucket long, key binary, n binary, weight binary")
+    return stored_in_shares([packed])
+
+
+def add_up(texts: DataFrame, weights: DataFrame, longest: int, buckets: int) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, base (sum of log10 of the word counts plus 0.1) and score of each text."""
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in words_by_part(batches):
-            for keys in (words, *(found for _, found, _, _ in phrases(words, longest))):
-                keys = np.unique(keys).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), part)), pa.array(keys)], ["part", "key"])
+            keys = np.unique(np.concatenate([np.unique(words), *(found for _, found, _, _ in phrases(words, longest))]))
+            yield packed_buckets(buckets, {"key": keys}, part=part)
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        keys, n, weight = unpacked(known["key"]), unpacked(known["n"], float), unpacked(known["weight"], float)
+        rows = []
+        for part, packed in zip(asked["part"].to_pylist(), asked["key"].to_pylist()):
+            wanted = np.frombuffer(packed, np.uint64)
+            at = np.searchsorted(keys, wanted)
+            at = at[at < len(keys)] if len(keys) else at[:0]
+            at = at[keys[at] == wanted[: len(at)]]
+            rows.append((part, keys[at].tobytes(), n[at].tobytes(), weight[at].tobytes()))
+        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        return pa.Table.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], kind) for kind in kinds], ["part", "key", "n", "weight"])
 
     def total(group: pa.Table, found: pa.Table) -> pa.Table:
-        group, known = group.combine_chunks(), found["key"].to_numpy().view(np.uint64)
+        known = unpacked(found["key"])
         order = np.argsort(known)
-        known, n, weight = known[order], found["n"].to_numpy()[order], found["weight"].to_numpy()[order]
-        sizes = group["keys"].combine_chunks().value_lengths().to_numpy()
-        words, text = group["keys"].combine_chunks().flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+        known, n, weight = known[order], unpacked(found["n"], float)[order], unpacked(found["weight"], float)[order]
+        words, sizes = unpacked(group["keys"]), np.array([len(x) // 8 for x in group["keys"].to_pylist()], np.int64)
+        text = np.repeat(np.arange(len(sizes)), sizes)
         at = np.searchsorted(known, words)
         sums = [np.bincount(text, x, len(sizes)) for x in (n[at] > 0, np.log10(n[at] + 0.1), weight[at])]
         for places, keys, _, _ in phrases(words, longest):
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
             sums[2] += np.bincount(text[places], np.where(known[at] == keys, weight[at], 0.0), len(sizes))
-        columns = [group["doc_id"], group["held_out"], pa.array(sizes.astype(np.int64)), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+        columns = [group["doc_id"], group["held_out"], pa.array(sizes), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
         return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
 
-    asked = texts.select("part", "keys").mapInArrow(wanted, "part long, key long").join(weights, "key").select("part", "key", "n", "weight")
+    asked = texts.select("part", "keys").mapInArrow(wanted, "bucket long, key binary, part long")
+    found = asked.groupBy("bucket").cogroup(weights.groupBy("bucket")).applyInArrow(look_up, "part long, key binary, n binary, weight binary")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
-    return texts.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(total, schema)
+    return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(total, schema)
 
 
 def score_documents(docs: DataFrame, held_out: Column, max_context: int = 2, min_count: int = 2, min_gain: float = 10.0) -> DataFrame:
@@ -235,15 +297,22 @@ def score_documents(docs: DataFrame, held_out: Column, max_context: int = 2, min
     words = word_values(vocabulary, tokens, kinds)
     encoded = with_word_keys(marked)
 
-    weights, shorter = words.select("key", "n", F.log10("p").alias("weight")), words
-    if max_context:
-        counted = count_phrases(encoded, max_context + 1, min_count)
+    shares, buckets = min(SHARES, 1 + tokens // SHARE_WORDS), BUCKETS + tokens // BUCKET_WORDS
+
+    weights, fitted = words.select("key", "n", F.log10("p").alias("weight")), [vocabulary, words]
     for length in range(2, max_context + 2):
-        shorter, more = fit_contexts(counted.where(F.col("length") == length), shorter, min_gain)
-        weights = weights.union(more.select("key", F.lit(0).cast("long"), "weight"))
-    weights = weights.groupBy("key").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+        shorter = words if length == 2 else known
+        known, kept = fit_contexts(count_phrases(encoded, length, min_count, buckets, shares), shorter, min_gain)
+        for keys, more in (("key", known), ("context", kept)):
+            weights = weights.union(more.where("weight is not null").select(keys, F.lit(0).cast("long"), "weight"))
+        fitted += [known, kept]
+    weights = packed_weights(weights, buckets)
+    for table in fitted:
+        emptied(table)
+    share = F.pmod(F.xxhash64("part"), F.lit(shares))
+    sums = stored_in_shares([add_up(encoded.where(share == i), weights, max_context + 1, buckets) for i in range(shares)])
     scale = log10(tokens + 0.1 * (kinds + 1))
-    return add_up(encoded, weights, max_context + 1).select(
+    return sums.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score",
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from promolens.llm import vector_duplicates
+from promolens.llm import suffix_tree_lm
 from promolens.llm.byte_shards import balanced_shards
 from promolens.llm.components import connected_components
 from promolens.llm.mixture_packing import pack_mixture
@@ -191,6 +192,16 @@ def test_phrases_count_however_large_the_corpus(spark):
     assert found[112] > found[113] + 2
 
 
+def test_scores_do_not_depend_on_the_shares_that_bound_the_disk(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, story(i, 300)) for i in range(60)], "doc_id long, text string").repartition(6, "doc_id")
+    whole = {r.doc_id: r for r in score_documents(texts, F.col("doc_id") >= 50).collect()}
+    monkeypatch.setattr(suffix_tree_lm, "SHARE_WORDS", 1000)
+    shared = {r.doc_id: r for r in score_documents(texts, F.col("doc_id") >= 50).collect()}
+    assert len(shared) == 60
+    for i, r in shared.items():
+        assert r.score == pytest.approx(whole[i].score) and (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
+
+
 def test_new_words_share_their_mass(spark):
     gibberish = "qxzv kkjq wvvx zzqp xjxj vqkz"  # made up for this test
     rows = [(i, story(i, 200)) for i in range(40)] + [(100, story(99, 6)), (101, gibberish)]
