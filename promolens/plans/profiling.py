@@ -15,6 +15,7 @@ from promolens.operators import profile as pf
 from promolens.operators.features import analysis_subsets, flag_price_promo
 from promolens.operators.timeseries import stockout_screen
 from promolens.plans.frames import model_frame, scoped_rows
+from promolens.session import stored
 from promolens.sources.tables import DELIVERY_COLUMNS, read_sales_rows, read_table, sales_panel
 
 FOCUS_CATEGORY = "WATER"
@@ -207,7 +208,9 @@ def box_stats(spark: SparkSession, data_dir: str, panel: DataFrame | None = None
 
 def measure_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of distribution per category, and of the focus category's units under four conditions."""
-    panel = sales_panel(spark, data_dir).where("category is not null")
+    columns = ["upc", "week_ending", "category", "prc_acv", "units", "price_decr_only_prc_acv", "outer_pack_size", "seasonality_peak_flag", "Holiday_clubbed"]
+    # Each comparison reads the panel several times, so its repeats are removed once.
+    panel = stored(sales_panel(spark, data_dir, lambda rows: rows.select(*columns).where("category is not null")))
     focus = flag_price_promo(panel.where(F.col("category") == FOCUS_CATEGORY)).withColumn("price_promo", F.col("price_promo").cast("boolean"))
     comparisons = [(panel, "prc_acv", "category")] + [(focus, "units", by) for by in ("price_promo", "outer_pack_size", "seasonality_peak_flag", "Holiday_clubbed")]
     parts = [

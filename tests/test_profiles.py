@@ -59,3 +59,8 @@ def test_profile_jobs_start_from_a_shared_panel(spark):
     panel = spark.createDataFrame([(2025, 1), (2025, 1), (2025, 2), (2026, 3)], "year int, week_ending int")
     found = profiling.time_coverage(spark, "unused", panel).collect()
     assert sorted(map(tuple, found)) == [(2025, 2, 3), (2026, 1, 1)]
+
+
+def test_box_stats_remove_repeats_once(spark, odd_dir):
+    plan = measure_box_stats(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "src_file" not in plan and "pos_week" not in plan and "load_ts" not in plan
