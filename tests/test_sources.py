@@ -138,3 +138,9 @@ def test_shards_are_united_by_column_name(spark, scratch):
         ("007", 1.5, 'O\'NEIL, "X"', "a.csv"), ("008", None, "two\nlines", "a.csv"), ("009", 0.1, " CAFÉ ", "b +2.csv"),
         ("010", None, "", "b +2.csv"), (None, None, "NA", "c.csv"),
     ], key=str)
+
+
+def test_large_panels_get_more_partitions(spark, small_dir):
+    rows = read_sales_rows(spark, small_dir).select("upc", "week_ending")
+    assert dedupe_panel(rows, 20).rdd.getNumPartitions() == 20
+    assert dedupe_panel(rows, 20).count() == dedupe_panel(rows).count()
