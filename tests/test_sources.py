@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from promolens.sources import csv_io, restatements, shards
+from promolens.plans.profiling import sku_summary
+from promolens.sources import csv_io, restatements, shards, tables
 from promolens.sources.incremental import incremental_load
 from promolens.sources.tables import POS_WEEK_SCHEMA, dedupe_panel, read_sales_rows, read_table
 from promolens.streaming.weekly_sales import run_weekly_category_sales
@@ -144,3 +145,9 @@ def test_large_panels_get_more_partitions(spark, small_dir):
     rows = read_sales_rows(spark, small_dir).select("upc", "week_ending")
     assert dedupe_panel(rows, 20).rdd.getNumPartitions() == 20
     assert dedupe_panel(rows, 20).count() == dedupe_panel(rows).count()
+
+
+@pytest.mark.parametrize("job", [sku_summary])
+def test_partitions_of_the_panel_are_not_merged(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr(tables, "PARTITION_ROWS", read_table(spark, small_dir, "pos_week").count() // 7)
+    assert job(spark, small_dir).rdd.getNumPartitions() >= 7
