@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from promolens.plans.features import stockout_screen
 from promolens.plans.profiling import sku_summary
 from promolens.sources import csv_io, restatements, shards, tables
 from promolens.sources.incremental import incremental_load
@@ -147,7 +148,14 @@ def test_large_panels_get_more_partitions(spark, small_dir):
     assert dedupe_panel(rows, 20).count() == dedupe_panel(rows).count()
 
 
-@pytest.mark.parametrize("job", [sku_summary])
+@pytest.mark.parametrize("job", [sku_summary, stockout_screen])
 def test_partitions_of_the_panel_are_not_merged(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(tables, "PARTITION_ROWS", read_table(spark, small_dir, "pos_week").count() // 7)
     assert job(spark, small_dir).rdd.getNumPartitions() >= 7
+
+
+def test_first_of_repeated_weeks_is_kept(spark):
+    day = dt.date(2025, 1, 4)
+    rows = [("a", day, 1.0), ("a", day, 1.0), ("a", None, 2.0), ("a", None, 2.0), (None, day, 3.0), (None, day, 3.0), ("b", day, 4.0)]
+    panel = dedupe_panel(spark.createDataFrame(rows, "upc string, week_ending date, units double"), 3)
+    assert sorted(map(tuple, panel.collect()), key=str) == sorted(set(rows), key=str)
