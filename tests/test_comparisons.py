@@ -14,6 +14,7 @@ from promolens.operators.baseline import BASELINE_TERMS, holdout_errors
 from promolens.operators.cannibalization import peer_lift_comparison, promo_revenue_effect
 from promolens.operators.timeseries import promo_episodes
 from promolens.plans import cannibalization as plans
+from promolens.plans.frames import study_frames
 
 FIRST = dt.date(2025, 1, 4)
 
@@ -98,3 +99,8 @@ def test_restated_events_stand_beside_the_original_ones(spark, small_dir, scratc
     orphans.write.parquet(f"{scratch}/pos_restate.parquet")
     same = plans.restated_cannibalization_events(spark, scratch)
     assert same.where("abs(own_lift - original_own_lift) <= 1e-9 * abs(own_lift)").count() == original.count() == same.count()
+
+
+def test_scored_rows_are_stored_by_columns(spark, small_dir):
+    scored = study_frames(spark, small_dir).scored
+    assert all(f.endswith(".parquet") for f in scored.inputFiles()) and scored.inputFiles()
