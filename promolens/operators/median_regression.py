@@ -4,7 +4,8 @@ The check loss is made smooth within a width around zero and minimised by Newton
 width then shrinks. As soon as the rows within it can all be met exactly without moving any
 other row to the other side, that fit is an exact solution (Madsen and Nielsen's finite
 smoothing). Each step is one pass in which tasks add up small matrices of their rows, so no
-rows reach the Spark driver.
+rows reach the Spark driver. Rows far from the fit only count by their side of it, so they
+are summed once and later passes read the near ones; a last pass over all rows proves the fit.
 """
 
 from __future__ import annotations
@@ -14,16 +15,18 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promolens.operators.quantiles import exact_quantile_values
+from promolens.operators.quantiles import exact_quantile
 from promolens.operators.regression import LinearFit, design_frame
 from promolens.session import keep
 
 #: Shares of a Newton step that one pass tries, and by how much the width shrinks each time.
 SHARES = 10.0 ** -np.arange(0, 9, 0.5)
 SHRINK = 10
+#: Rows within this many widths of the fit are read again as the width shrinks.
+BAND = 20
 MOST_PASSES = 400
 
 
@@ -46,6 +49,14 @@ def summed(rows: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarr
     return total
 
 
+def residual(beta: np.ndarray) -> Column:
+    """What the coefficients (intercept first) leave of y."""
+    rest = F.col("_y") - F.lit(float(beta[0]))
+    for i, slope in enumerate(beta[1:]):
+        rest = rest - F.lit(float(slope)) * F.col(f"_x{i}")
+    return rest
+
+
 def solved(square: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The least solution of square x = right, for a square of cross products that may lack rank."""
     size = np.sqrt(square.diagonal().clip(1e-300))
@@ -58,8 +69,28 @@ class CheckLoss:
     """Sums over the rows that a quantile fit needs, each from one pass."""
 
     def __init__(self, rows: DataFrame, q: float):
-        self.rows, self.lean, self.passes = rows, 2 * q - 1, 0
-        self.width = len(rows.columns)
+        self.all_rows, self.lean, self.passes = rows, 2 * q - 1, 0
+        self.width, self.band = len(rows.columns), BAND
+        self.rows, self.aside = rows, np.zeros(self.width)
+
+    def read_all(self) -> None:
+        """Read all rows again."""
+        if self.rows is not self.all_rows:
+            self.rows.unpersist()
+        self.rows, self.aside = self.all_rows, np.zeros(self.width)
+
+    def set_aside(self, beta: np.ndarray, width: float) -> None:
+        """Sum up the pull of the rows outside the band around `beta`, which later passes leave out."""
+        rest = residual(beta)
+        near = F.abs(rest) <= self.band * width
+        side = F.signum(rest) + self.lean
+        terms = [F.lit(1.0), *(F.col(f"_x{i}") for i in range(self.width - 1))]
+        pull = self.rows.where(~near).agg(*(F.coalesce(F.sum(t * side), F.lit(0.0)).alias(f"s{i}") for i, t in enumerate(terms))).first()
+        before, self.passes = self.rows, self.passes + 1
+        self.rows, self.aside = keep(before.where(near)), self.aside + np.array(pull)
+        self.rows.count()
+        if before is not self.all_rows:
+            before.unpersist()
 
     def sums(self, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
         self.passes += 1
@@ -77,7 +108,7 @@ class CheckLoss:
 
         k = self.width
         square, pull, far = np.split(self.sums(measure), [k * k, k * k + k])
-        return square.reshape(k, k), pull, far
+        return square.reshape(k, k), pull, far + self.aside
 
     def slopes(self, beta: np.ndarray, step: np.ndarray, width: float) -> np.ndarray:
         """How steeply the smooth loss still falls along `step` after each of SHARES of it."""
@@ -88,7 +119,7 @@ class CheckLoss:
             rest = (y - x @ beta)[:, None] - along[:, None] * SHARES
             return along @ (np.clip(rest / width, -1, 1) + lean)
 
-        return self.sums(measure)
+        return self.sums(measure) + step @ self.aside
 
     def crossings(self, beta: np.ndarray, width: float, exact: np.ndarray, least: float) -> int:
         """Rows that contradict `exact` as a solution: near ones that it misses and far ones that it passes."""
@@ -125,9 +156,16 @@ def check_loss_fit(loss: CheckLoss) -> tuple[np.ndarray, np.ndarray, int, bool]:
         move = exact - beta
         if move @ whole @ move <= n * (10 * width) ** 2:
             if loss.crossings(beta, width, exact, least) == 0:
-                return exact, whole, int(n), True
+                narrowed = loss.rows is not loss.all_rows
+                loss.read_all()
+                if not narrowed or loss.crossings(beta, width, exact, least) == 0:
+                    return exact, whole, int(n), True
+                loss.band *= SHRINK
+                continue
             beta = exact - move / SHRINK
+        loss.set_aside(beta, width)
         width /= SHRINK
+    loss.read_all()
     return beta, whole, int(n), False
 
 
@@ -156,13 +194,11 @@ def standard_errors(rows: DataFrame, beta: np.ndarray, whole: np.ndarray, n: int
     normal = NormalDist()
     at = normal.inv_cdf(q)
     none = np.full(len(beta), np.nan)
-    rest = F.col("_y") - F.lit(float(beta[0]))
-    for i, slope in enumerate(beta[1:]):
-        rest = rest - F.lit(float(slope)) * F.col(f"_x{i}")
+    rest = residual(beta)
     if n <= len(beta):
         return none
     share = n ** (-1 / 3) * normal.inv_cdf(0.975) ** (2 / 3) * (1.5 * normal.pdf(at) ** 2 / (2 * at**2 + 1)) ** (1 / 3)
-    quartiles = exact_quantile_values(rows, rest, [0.25, 0.75])
+    quartiles = {p: exact_quantile(rows, rest, p) for p in (0.25, 0.75)}
     deviation = rows.agg(F.stddev_samp(rest)).first()[0] or 0.0
     middle = (quartiles[0.75] - quartiles[0.25]) / 1.349
     spread = min(deviation, middle) if middle > 0 else deviation

@@ -60,11 +60,17 @@ def exact_quantile_values(df: DataFrame, value, probs) -> dict:
 
 
 def exact_median(df: DataFrame, value: Column, near: float | None = None, bins: int = 4096) -> float | None:
-    """Exact median of `value`, in passes that each send at most `bins` + 2 counts to the Spark driver.
+    """Exact median of `value`; see `exact_quantile`."""
+    return exact_quantile(df, value, 0.5, near, bins)
+
+
+def exact_quantile(df: DataFrame, value: Column, prob: float, near: float | None = None, bins: int = 4096) -> float | None:
+    """Exact quantile of `value`, in passes that each send at most `bins` + 2 counts to the Spark driver.
 
     A pass counts the values in equal ranges and notes the least and greatest of each;
-    the next one splits the range that holds the middle. `near`, a guess, saves passes but
-    never changes the result. Null and NaN are ignored; None if nothing is left.
+    the next one splits the range that holds the wanted rank. Between two ranks it is
+    interpolated. `near`, a positive guess, saves passes but never changes the result. Null
+    and NaN are ignored; None if nothing is left.
     """
     values = df.select(value.cast("double").alias("v")).where("v is not null and not isnan(v)")
     low, high = (near * 0.95, near * 1.05) if near else (0.0, 0.0)
@@ -75,15 +81,17 @@ def exact_median(df: DataFrame, value: Column, near: float | None = None, bins:
         total = sum(r.n for r in ranges)
         if not total:
             return None
+        wanted = (total - 1) * prob
+        lower = int(wanted)
         found, before = [], 0
         for _, n, least, most in ranges:
-            for rank in ((total - 1) // 2 - before, total // 2 - before):
+            for rank in (lower - before, min(lower + 1, total - 1) - before):
                 if 0 <= rank < n:
                     found.append(least if rank == 0 else most if rank == n - 1 or least == most else None)
                     low, high = (least, most) if found[-1] is None else (low, high)
             before += n
         if None not in found:
-            return sum(found) / 2
+            return found[0] * (1 - (wanted - lower)) + found[1] * (wanted - lower)
 
 
 def wide_quantiles(df: DataFrame, value, probs, by=(), names=None) -> DataFrame:

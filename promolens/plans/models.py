@@ -31,20 +31,20 @@ def own_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, [row], "own_price_elasticity double, p_value double, seasonality_coef double, r2 double, n_obs long")
 
 
-def demeaned_elasticity_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def demeaned_elasticity_frame(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Complete model-frame rows with log units, log price and seasonality minus each SKU's mean.
 
     The frame is partitioned by SKU, so the per-SKU window means need no shuffle.
     """
     cols = ["log_units", "log_price", "seasonality_index"]
-    frame = model_frame(spark, data_dir).dropna(subset=cols)
+    frame = (study.frame if study else model_frame(spark, data_dir)).dropna(subset=cols)
     w = Window.partitionBy("upc")
     return frame.select("upc", *[(F.col(c) - F.avg(c).over(w)).alias(c) for c in cols])
 
 
-def elasticity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def elasticity_comparison(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Elasticity by least squares, Huber and median regression on SKU-demeaned data."""
-    d = keep(demeaned_elasticity_frame(spark, data_dir))
+    d = keep(demeaned_elasticity_frame(spark, data_dir, study))
     fits = [("ols", ols(d, "log_units", ELASTICITY_TERMS)), ("huber", huber(d, "log_units", ELASTICITY_TERMS)),
             ("median", quantile_regression(d, "log_units", ELASTICITY_TERMS))]
     rows = [(m, f.coef_of("log_price"), float(f.p_values()[0]), f.coef_of("seasonality_index")) for m, f in fits]

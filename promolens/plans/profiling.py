@@ -1,6 +1,7 @@
 """Jobs of the data-quality and market-structure profile.
 
-Several jobs in a row may share one `panel`, the clean panel that they start from.
+Several jobs in a row may share one `panel`, the clean panel that they start from, or one
+`study`, whose scoped rows they then use.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from promolens.operators import market as mk
 from promolens.operators import profile as pf
 from promolens.operators.features import analysis_subsets, flag_price_promo
 from promolens.operators.timeseries import stockout_screen
-from promolens.plans.frames import model_frame, scoped_rows
+from promolens.plans.frames import StudyFrames, model_frame, scoped_rows
 from promolens.session import stored
 from promolens.sources.tables import DELIVERY_COLUMNS, read_sales_rows, read_table, sales_panel
 
@@ -55,25 +56,27 @@ def category_summary(spark: SparkSession, data_dir: str, panel: DataFrame | None
     return mk.category_summary(panel or sales_panel(spark, data_dir))
 
 
-def _scoped_all(spark, data_dir):
+def _scoped_all(spark, data_dir, study=None):
+    if study:
+        return study.scoped
     return scoped_rows(spark, data_dir, ["upc", "week_ending", "segment_tag", "item", "brand", "flavor", "pack_type",
                                          "sales", "units", "aup", "promo_flag", "tpr_discount", "any_promo_prc_acv",
                                          "price_decr_only_prc_acv"])
 
 
-def sku_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_summary(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Per-SKU sales, units, weeks, promotion weeks and mean price in the scoped panel."""
-    return mk.sku_summary(_scoped_all(spark, data_dir))
+    return mk.sku_summary(_scoped_all(spark, data_dir, study))
 
 
-def brand_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def brand_summary(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Sales, SKU count and mean price per brand in the scoped panel."""
-    return mk.brand_summary(_scoped_all(spark, data_dir))
+    return mk.brand_summary(_scoped_all(spark, data_dir, study))
 
 
-def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_summary(spark: SparkSession, data_dir: str, study: StudyFrames | None = None) -> DataFrame:
     """Sales, units, SKUs, brands, price, pure-promotion share and sales share per segment."""
-    return mk.segment_summary(_scoped_all(spark, data_dir))
+    return mk.segment_summary(_scoped_all(spark, data_dir, study))
 
 
 def flag_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,7 @@ from promolens.sources.csv_io import write_csv
 from promolens.sources.output import output_path, source_tag
 from promolens.sources.tables import sales_panel
 
-# Result tables that are exported, with whether each is small enough for one file: those that
-# start from the study's scored rows, and those that start from the panel.
+# Result tables that are exported, with whether each is small enough for one file.
 STUDY_TABLES = [
     ("cannibalization_events", can.cannibalization_events, False),
     ("cannibalization_summary", can.cannibalization_summary, True),
@@ -22,8 +21,6 @@ STUDY_TABLES = [
     ("cannibalization_brand_rollup", can.brand_cannibalization_rollup, True),
     ("grouping_hierarchy_coverage", can.hierarchy_coverage, True),
     ("cannibalization_signal_method_comparison", md.signal_comparison, True),
-]
-PANEL_TABLES = [
     ("sku_summary", pr.sku_summary, False),
     ("brand_summary", pr.brand_summary, True),
     ("segment_summary", pr.segment_summary, True),
@@ -75,7 +72,6 @@ def export_study(spark: SparkSession, data_dir: str, tables, folder: str) -> Dat
     """Build the study once and export `tables` from it, next to those of the panel."""
     study = study_frames(spark, data_dir)
     built = [(name, job(spark, data_dir, study), single) for name, job, single in tables]
-    built += [(name, job(spark, data_dir), single) for name, job, single in PANEL_TABLES]
     return export_tables(spark, built, output_path(spark, source_tag(data_dir), folder))
 
 

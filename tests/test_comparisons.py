@@ -14,7 +14,9 @@ from promolens.operators.baseline import BASELINE_TERMS, holdout_errors
 from promolens.operators.cannibalization import peer_lift_comparison, promo_revenue_effect
 from promolens.operators.timeseries import promo_episodes
 from promolens.plans import cannibalization as plans
+from promolens.plans import profiling
 from promolens.plans.frames import study_frames
+from promolens.plans.models import demeaned_elasticity_frame
 
 FIRST = dt.date(2025, 1, 4)
 
@@ -104,3 +106,10 @@ def test_restated_events_stand_beside_the_original_ones(spark, small_dir, scratc
 def test_scored_rows_are_stored_by_columns(spark, small_dir):
     scored = study_frames(spark, small_dir).scored
     assert all(f.endswith(".parquet") for f in scored.inputFiles()) and scored.inputFiles()
+
+
+def test_market_summaries_start_from_the_rows_of_a_study(spark, small_dir, scratch):
+    study = study_frames(spark, small_dir)
+    for job in (profiling.sku_summary, profiling.brand_summary, profiling.segment_summary, demeaned_elasticity_frame):
+        shared, own = job(spark, scratch, study), job(spark, small_dir)
+        assert shared.columns == own.columns and shared.count() == own.count() > 0

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from promolens.operators import regression as reg
-from promolens.operators.median_regression import quantile_regression
-from promolens.operators.quantiles import exact_median
+from promolens.operators.median_regression import CheckLoss, quantile_regression
+from promolens.operators.quantiles import exact_median, exact_quantile
 
 
 def _frame(spark, n=400, seed=3, groups=12):
@@ -170,3 +170,24 @@ def test_solve_in_order_drops_later_collinear_column():
     beta, inv, kept = reg.solve_in_order(x.T @ x, x.T @ np.array([1.0, 2.0, 3.0, 4.0]))
     assert kept == [0, 1]
     assert np.isnan(beta[2])
+
+
+def test_far_rows_are_set_aside_without_changing_the_sums(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=3000)
+    rows = spark.createDataFrame(pd.DataFrame({"_y": 1 + 2 * x + rng.standard_t(2, 3000), "_x0": x}))
+    loss, beta, step = CheckLoss(rows, 0.3), np.array([1.0, 2.0]), np.array([1e-3, -2e-3])
+    before = [*loss.near(beta, 0.01), loss.slopes(beta, step, 0.01)]
+    loss.set_aside(beta, 0.01)
+    assert 0 < loss.rows.count() < 1000
+    for old, new in zip(before, [*loss.near(beta, 0.01), loss.slopes(beta, step, 0.01)]):
+        np.testing.assert_allclose(new, old, rtol=1e-9, atol=1e-9)
+    loss.read_all()
+    assert loss.rows.count() == 3000
+
+
+def test_exact_quantile_lies_between_two_ranks(spark):
+    values = np.random.default_rng(6).normal(size=1001) ** 3
+    rows = spark.createDataFrame(pd.DataFrame({"v": values}))
+    for prob in (0, 0.25, 0.333, 0.9, 1):
+        assert exact_quantile(rows, F.col("v"), prob, bins=16) == pytest.approx(np.quantile(values, prob))
