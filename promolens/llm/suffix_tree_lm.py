@@ -14,33 +14,34 @@ occurrence.
 
 Most phrases occur once, so they take more room than the texts. Both the phrases to count and
 the groups of texts to score are worked through in shares, and what a share shuffled is
-removed before the next one starts. Keys travel packed, in one row for each range of keys (a
-bucket) rather than one row each.
+removed before the next one starts. Texts are kept as numbers into a list of their group's
+words. Keys and their values travel packed, in one row for each range of keys (a bucket)
+rather than one row each.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.store import emptied, stored_in_shares
-from promolens.llm.words import folded_words
 
-FLUSH_WORDS = 300_000
 GROUP_WORDS = 1 << 19
-SHARES = 4
+SHARES = 8
 SHARE_WORDS = 1 << 20
 BUCKETS = 48
 BUCKET_WORDS = 1 << 22
 PHRASE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: Packed keys with their counts, probabilities and weights.
+VALUES = "bucket long, key binary, n binary, p binary, weight binary, phrase long"
 
 
 def word_keys(words: list[bytes]) -> np.ndarray:
@@ -51,37 +52,66 @@ def word_keys(words: list[bytes]) -> np.ndarray:
 END = word_keys([b""])[0]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word and n: occurrences in training rows, 0 for words of held-out rows alone. Each training text has one empty word."""
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of `texts`, A-Z in lower case, with an empty word at the end of each text, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " "))
+    words, edges = lists.flatten(), lists.offsets.to_numpy()
+    indented = pc.binary_length(words.take(lists.offsets[:-1])).to_numpy() == 0  # white space before the first word
+    mine = np.ones(len(words), bool)
+    mine[edges[:-1][indented]] = False
+    return words.filter(pa.array(mine)), np.diff(edges) - indented
+
 
-    def rows(counts: Counter) -> pa.RecordBatch:
-        words = pa.array([w.decode("utf-8", "replace") for w in counts], pa.string())
-        return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], ["word", "n"])
+def with_numbered_words(docs: DataFrame) -> DataFrame:
+    """One row for each part, some texts with about GROUP_WORDS words that are all held out or all not.
+
+    part (its number), held_out, doc_id (a list), sizes (words of each text and its END),
+    places (of these words in the part's list of words), keys (of that list) and words (that
+    list, one a line). All but the first three are packed.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for held_out in (False, True):
+                rows = batch.filter(pc.equal(batch["held_out"], held_out))
+                if not len(rows):
+                    continue
+                words, sizes = split_words(rows["text"])
+                ends = np.cumsum(sizes)
+                edges = [0, *(np.flatnonzero(np.diff((ends - sizes) // GROUP_WORDS)) + 1), len(rows)]
+                for a, b in zip(edges, edges[1:]):
+                    numbered = words.slice(ends[a] - sizes[a], sizes[a:b].sum()).dictionary_encode()
+                    listed = numbered.dictionary.cast(pa.binary()).to_pylist()
+                    packed = [sizes[a:b].astype(np.int64), numbered.indices.to_numpy().astype(np.uint32), word_keys(listed)]
+                    values = [part, held_out, rows["doc_id"].slice(a, b - a).to_pylist(), *(x.tobytes() for x in packed), b"\n".join(listed)]
+                    yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(values, kinds)], names)
+                    part += 1
+
+    names = ["part", "held_out", "doc_id", "sizes", "places", "keys", "words"]
+    kinds = [pa.int64(), pa.bool_(), pa.list_(pa.int64()), *[pa.binary()] * 4]
+    schema = "part long, held_out boolean, doc_id array<long>, sizes binary, places binary, keys binary, words binary"
+    return stored_in_shares([docs.select("doc_id", "text", "held_out").mapInArrow(number, schema)])
+
+
+def count_words(numbered: DataFrame) -> DataFrame:
+    """word and n: occurrences in training rows, 0 for words of held-out rows alone. Each training text has one empty word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter({b"": 0})
         for batch in batches:
-            for text, held_out in zip(batch["text"], batch["held_out"].to_pylist()):
-                words = folded_words(text.as_py())
-                if held_out:
-                    counts.update(dict.fromkeys(words, 0))
-                else:
-                    counts.update(words)
-                    counts[b""] += 1
-            if len(counts) > FLUSH_WORDS:
-                yield rows(counts)
-                counts = Counter()
-        yield rows(counts)
-
-    counted = docs.select("text", "held_out").mapInArrow(count, "word string, n long")
+            for held_out, places, words in zip(*(batch[c].to_pylist() for c in ("held_out", "places", "words"))):
+                listed = words.split(b"\n")
+                n = np.bincount(np.frombuffer(places, np.uint32), minlength=len(listed)) * (not held_out)
+                yield pa.RecordBatch.from_arrays([pa.array(listed, pa.binary()), pa.array(n)], ["word", "n"])
+
+    counted = numbered.select("held_out", "places", "words").mapInArrow(count, "word binary, n long")
     return stored_in_shares([counted.groupBy("word").agg(F.sum("n").alias("n"))])
 
 
-def letter_steps(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def letter_steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Codes of neighbouring bytes in all words, each word between line feeds, and where each word starts."""
-    raw = [w.encode("utf-8", "surrogatepass") for w in words]
-    joined = np.frombuffer(b"\n" + b"".join(w + b"\n" for w in raw), np.uint8).astype(np.int64)
-    return joined[:-1] * 256 + joined[1:], np.cumsum([0, *(len(w) + 1 for w in raw)])[:-1]
+    joined = np.frombuffer(b"\n" + b"".join(w + b"\n" for w in words), np.uint8).astype(np.int64)
+    return joined[:-1] * 256 + joined[1:], np.cumsum([0, *(len(w) + 1 for w in words)])[:-1]
 
 
 def letter_model(vocabulary: DataFrame) -> np.ndarray:
@@ -95,15 +125,15 @@ def letter_model(vocabulary: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["step", "n"])
 
     counts = np.full(1 << 16, 0.1)
-    steps = vocabulary.where("n > 0 and word != ''").select("word").mapInArrow(count, "step long, n long")
+    steps = vocabulary.where("n > 0 and length(word) > 0").select("word").mapInArrow(count, "step long, n long")
     for step, n in steps.groupBy("step").agg(F.sum("n")).collect():
         counts[step] += n
     table = counts.reshape(256, 256)
     return np.log10(table / table.sum(1, keepdims=True)).ravel()
 
 
-def word_values(vocabulary: DataFrame, tokens: int, kinds: int) -> DataFrame:
-    """key, n and p, the probability without context, for every word.
+def word_values(vocabulary: DataFrame, tokens: int, kinds: int, buckets: int) -> DataFrame:
+    """Packed key, n, p (the probability without context) and weight of every word.
 
     New words get as much mass as there were distinct words; letters divide it.
     """
@@ -117,26 +147,9 @@ def word_values(vocabulary: DataFrame, tokens: int, kinds: int) -> DataFrame:
             steps, starts = letter_steps(words)
             spelled = 10 ** np.maximum(np.add.reduceat(letters.value[steps], starts), -300)
             p = (n + (kinds + 1) * spelled) / (tokens + kinds + 1)
-            keys = word_keys([w.encode("utf-8", "surrogatepass") for w in words]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (keys, n, p))], ["key", "n", "p"])
-
-    return stored_in_shares([vocabulary.mapInArrow(value, "key long, n long, p double")])
-
-
-def with_word_keys(docs: DataFrame) -> DataFrame:
-    """part (a number that texts with about GROUP_WORDS words share), doc_id, held_out and keys (packed, of the words, then END)."""
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, done = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            keys = [word_keys([*folded_words(text.as_py()), b""]) for text in batch["text"]]
-            ends = np.cumsum([0, *map(len, keys)])
-            part = pa.array(first + (done + ends[:-1]) // GROUP_WORDS)
-            done += int(ends[-1])
-            packed = pa.array([k.tobytes() for k in keys], pa.binary())
-            yield pa.RecordBatch.from_arrays([part, batch["doc_id"], batch["held_out"], packed], ["part", "doc_id", "held_out", "keys"])
+            yield packed_buckets(buckets, {"key": word_keys(words), "n": n, "p": p, "weight": np.log10(p)}, phrase=1)
 
-    return stored_in_shares([docs.mapInArrow(encode, "part long, doc_id long, held_out boolean, keys binary")])
+    return stored_in_shares([vocabulary.mapInArrow(value, VALUES)])
 
 
 def unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.ndarray:
@@ -145,8 +158,12 @@ def unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.uint64) -> np.n
 
 
 def packed_buckets(buckets: int, columns: dict[str, np.ndarray], **same: int) -> pa.RecordBatch:
-    """One row per bucket that is not empty: `bucket`, `columns` packed, and the values of `same`. The first column holds ascending keys."""
+    """One row per bucket that is not empty: `bucket`, `columns` packed in the order of the first, which holds keys, and the values of `same`."""
     keys = next(iter(columns.values()))
+    if (keys[1:] < keys[:-1]).any():
+        order = np.argsort(keys)
+        columns = {c: x[order] for c, x in columns.items()}
+        keys = keys[order]
     edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), np.arange(buckets + 1, dtype=np.uint64))
     filled = np.flatnonzero(np.diff(edges))
     packed = [pa.array([x[edges[i] : edges[i + 1]].tobytes() for i in filled], pa.binary()) for x in columns.values()]
@@ -154,6 +171,18 @@ def packed_buckets(buckets: int, columns: dict[str, np.ndarray], **same: int) ->
     return pa.RecordBatch.from_arrays([pa.array(filled), *packed, *others], ["bucket", *columns, *same])
 
 
+def looked_up(table: pa.Table, wanted: np.ndarray, **columns: type) -> list[np.ndarray]:
+    """The values in packed `columns` of `table` for each key in `wanted`, 0 for keys that it does not hold."""
+    keys = unpacked(table["key"])
+    if not len(keys):
+        return [np.zeros(len(wanted), kind) for kind in columns.values()]
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    held = keys[at] == wanted
+    return [np.where(held, unpacked(table[c], kind)[order[at]], kind(0)) for c, kind in columns.items()]
+
+
 def phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For 2 to `longest` words: places of the last words, and keys of the phrases, of their contexts and of their shorter forms.
 
@@ -170,114 +199,117 @@ def phrases(words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, ...]]
 
 
 def words_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """Each part in a batch, with the keys of all its words."""
+    """Each part with the keys of all its words."""
     for batch in batches:
-        parts = batch["part"].to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(parts)]
-        for a, b in zip(edges, edges[1:]):
-            if b > a:
-                yield parts[a], unpacked(batch["keys"].slice(a, b - a))
+        for part, places, keys in zip(*(batch[c].to_pylist() for c in ("part", "places", "keys"))):
+            yield part, np.frombuffer(keys, np.uint64)[np.frombuffer(places, np.uint32)]
 
 
-def count_phrases(encoded: DataFrame, length: int, min_count: int, buckets: int, shares: int) -> DataFrame:
-    """key, context, shorter and n of the phrases of `length` words seen at least `min_count` times in training rows."""
+def fit_phrases(encoded: DataFrame, shorter: DataFrame, length: int, min_count: int, min_gain: float, buckets: int, shares: int) -> DataFrame:
+    """Packed key, n, p and weight of the phrases of `length` words seen at least `min_count` times in training rows.
 
-    def counted(share: int) -> DataFrame:
+    `shorter` has the same of the phrases with one word less. A context is kept if its
+    followers gain `min_gain` nats over its shorter form; otherwise it passes everything on.
+    Rows in which `phrase` is 0 hold the weights of the kept contexts themselves. All
+    phrases of a context fall into the same share.
+    """
+
+    def fitted(share: int) -> DataFrame:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, words in words_by_part(batches):
                 *_, (_, keys, context, shorter) = phrases(words, length)
-                mine = np.flatnonzero(keys % np.uint64(shares) == share)
+                mine = np.flatnonzero(context % np.uint64(shares) == share)
                 found, first, n = np.unique(keys[mine], return_index=True, return_counts=True)
                 first = mine[first]
                 yield packed_buckets(buckets, {"key": found, "context": context[first], "shorter": shorter[first], "n": n.astype(np.uint32)})
 
-        rows = encoded.where("not held_out").select("part", "keys")
-        return rows.mapInArrow(count, "bucket long, key binary, context binary, shorter binary, n binary").groupBy("bucket").applyInArrow(add, "key long, context long, shorter long, n long")
+        rows = encoded.where("not held_out").select("part", "places", "keys")
+        counted = rows.mapInArrow(count, "bucket long, key binary, context binary, shorter binary, n binary")
+        often = counted.groupBy("bucket").applyInArrow(add, "bucket long, shorter binary, key binary, context binary, n binary")
+        usual = often.groupBy("bucket").cogroup(known.select("bucket", "key", "p").groupBy("bucket")).applyInArrow(compare, "bucket long, context binary, key binary, n binary, usual binary")
+        return usual.groupBy("bucket").cogroup(known.select("bucket", "key", "n").groupBy("bucket")).applyInArrow(fit, VALUES)
 
     def add(group: pa.Table) -> pa.Table:
         keys, first, place = np.unique(unpacked(group["key"]), return_index=True, return_inverse=True)
         n = np.bincount(place, unpacked(group["n"], np.uint32), len(keys)).astype(np.int64)
         often = n >= min_count
-        columns = [keys[often], *(unpacked(group[c])[first[often]] for c in ("context", "shorter"))]
-        return pa.Table.from_arrays([*(pa.array(x.view(np.int64)) for x in columns), pa.array(n[often])], ["key", "context", "shorter", "n"])
-
-    return stored_in_shares([counted(share) for share in range(shares)])
-
-
-def fit_contexts(followers: DataFrame, shorter: DataFrame, min_gain: float) -> tuple[DataFrame, DataFrame]:
-    """Probability p and weight of the phrases in `followers`, and the kept contexts with the weight of each. Uses `followers` up.
-
-    `shorter` has key, n and p of the phrases with one word less. A context is kept if its
-    followers gain `min_gain` nats over its shorter form; otherwise it passes everything on.
-    """
-    usual = followers.join(shorter.select(F.col("key").alias("shorter"), F.col("p").alias("usual")), "shorter").select("key", "context", "n", "usual")
-    usual = stored_in_shares([usual])
-    emptied(followers)
-    sums = usual.groupBy("context").agg((F.count("*") + 1).alias("kinds"), F.sum("n").alias("listed"), F.sum("usual").alias("usually"))
-    sized = sums.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
-    usually_left = F.greatest(1 - F.col("usually"), F.lit(1e-12))
-    left = F.greatest((F.col("seen") - F.col("listed") + F.col("kinds") * usually_left) / (F.col("seen") + F.col("kinds")), F.lit(1e-12))
-    sized = stored_in_shares([sized.select("context", "kinds", "seen", (F.col("seen") - F.col("listed")).alias("others"), (left / usually_left).alias("leave"))])
-    own = (F.col("n") + F.col("kinds") * F.col("usual")) / (F.col("seen") + F.col("kinds"))
-    fitted = usual.join(sized, "context").withColumn("own", own)
-    gain = F.sum(F.col("n") * F.log(F.col("own") / F.col("usual"))) + F.first(F.col("others") * F.log("leave"))
-    kept = stored_in_shares([fitted.groupBy("context").agg(gain.alias("gain"), F.first("leave").alias("leave")).where(F.col("gain") >= min_gain).select("context", "leave", F.log10("leave").alias("weight"))])
-    known = usual.join(sized.drop("leave"), "context").join(kept.drop("weight"), "context", "left").withColumn("own", own)
-    known = stored_in_shares([known.select("key", "n", F.when(F.col("leave").isNull(), F.col("usual")).otherwise(F.col("own")).alias("p"), F.log10(F.col("own") / F.col("usual") / F.col("leave")).alias("weight"))])
-    emptied(usual)
-    emptied(sized)
-    return known, kept
-
-
-def packed_weights(weights: DataFrame, buckets: int) -> DataFrame:
-    """One row per bucket: its keys in ascending order with their summed `n` and `weight`, all packed."""
+        shorter, context = (unpacked(group[c])[first[often]] for c in ("shorter", "context"))
+        return pa.Table.from_batches([packed_buckets(buckets, {"shorter": shorter, "key": keys[often], "context": context, "n": n[often]})])
+
+    def compare(group: pa.Table, known: pa.Table) -> pa.Table:
+        (usual,) = looked_up(known, unpacked(group["shorter"]), p=np.float64)
+        columns = {"context": unpacked(group["context"]), "key": unpacked(group["key"]), "n": unpacked(group["n"], np.int64), "usual": usual}
+        return pa.Table.from_batches([packed_buckets(buckets, columns)])
+
+    def fit(group: pa.Table, known: pa.Table) -> pa.Table:
+        n, usual = unpacked(group["n"], np.int64), unpacked(group["usual"], np.float64)
+        contexts, at = np.unique(unpacked(group["context"]), return_inverse=True)
+        (seen,) = looked_up(known, contexts, n=np.int64)
+        kinds, others = np.bincount(at, minlength=len(contexts)) + 1, seen - np.bincount(at, n, len(contexts))
+        usually_left = np.maximum(1 - np.bincount(at, usual, len(contexts)), 1e-12)
+        leave = np.maximum((others + kinds * usually_left) / (seen + kinds), 1e-12) / usually_left
+        own = (n + kinds[at] * usual) / (seen + kinds)[at]
+        kept = np.bincount(at, n * np.log(own / usual), len(contexts)) + others * np.log(leave) >= min_gain
+        followers = {"key": unpacked(group["key"]), "n": n, "p": np.where(kept[at], own, usual), "weight": np.where(kept[at], np.log10(own / usual / leave[at]), 0.0)}
+        none = np.zeros(kept.sum())
+        passed_on = {"key": contexts[kept], "n": none.astype(np.int64), "p": none, "weight": np.log10(leave[kept])}
+        return pa.Table.from_batches([packed_buckets(buckets, followers, phrase=1), packed_buckets(buckets, passed_on, phrase=0)])
+
+    known = shorter.where("phrase = 1")
+    return stored_in_shares([fitted(share) for share in range(shares)])
+
+
+def packed_weights(words: DataFrame, fitted: list[DataFrame], buckets: int) -> DataFrame:
+    """One row per bucket: its keys in ascending order with their summed `weight`, and `n` if they are words, all packed."""
 
     def pack(group: pa.Table) -> pa.Table:
-        keys, place = np.unique(group["key"].to_numpy().view(np.uint64), return_inverse=True)
-        sums = {c: np.bincount(place, group[c].to_numpy(), len(keys)) for c in ("n", "weight")}
-        return pa.Table.from_batches([packed_buckets(buckets, {"key": keys} | sums)])
+        keys, place = np.unique(unpacked(group["key"]), return_inverse=True)
+        n = [np.frombuffer(x, np.int64) if x else np.zeros(len(k) // 8) for x, k in zip(group["n"].to_pylist(), group["key"].to_pylist())]
+        sums = [np.bincount(place, x, len(keys)) for x in (np.concatenate(n), unpacked(group["weight"], np.float64))]
+        adds = (sums[0] != 0) | (sums[1] != 0)
+        return pa.Table.from_batches([packed_buckets(buckets, {"key": keys[adds], "n": sums[0][adds].astype(np.int64), "weight": sums[1][adds]})])
 
-    bucket = F.shiftright(F.shiftrightunsigned("key", 32) * buckets, 32)
-    packed = weights.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(pack, "bucket long, key binary, n binary, weight binary")
-    return stored_in_shares([packed])
+    weights = words.select("bucket", "key", "n", "weight")
+    for more in fitted:
+        weights = weights.union(more.select("bucket", "key", F.lit(None).cast("binary"), "weight"))
+    return stored_in_shares([weights.groupBy("bucket").applyInArrow(pack, "bucket long, key binary, n binary, weight binary")])
 
 
 def add_up(texts: DataFrame, weights: DataFrame, longest: int, buckets: int) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, base (sum of log10 of the word counts plus 0.1) and score of each text."""
 
+    def keys_of(words: np.ndarray) -> np.ndarray:
+        keys = np.sort(np.concatenate([words, *(found for _, found, _, _ in phrases(words, longest))]))
+        return keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, words in words_by_part(batches):
-            keys = np.unique(np.concatenate([np.unique(words), *(found for _, found, _, _ in phrases(words, longest))]))
-            yield packed_buckets(buckets, {"key": keys}, part=part)
+            yield packed_buckets(buckets, {"key": keys_of(words)}, part=part)
 
     def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, n, weight = unpacked(known["key"]), unpacked(known["n"], float), unpacked(known["weight"], float)
-        rows = []
-        for part, packed in zip(asked["part"].to_pylist(), asked["key"].to_pylist()):
-            wanted = np.frombuffer(packed, np.uint64)
-            at = np.searchsorted(keys, wanted)
-            at = at[at < len(keys)] if len(keys) else at[:0]
-            at = at[keys[at] == wanted[: len(at)]]
-            rows.append((part, keys[at].tobytes(), n[at].tobytes(), weight[at].tobytes()))
-        kinds = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-        return pa.Table.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)] if rows else [pa.array([], kind) for kind in kinds], ["part", "key", "n", "weight"])
+        values = looked_up(known, unpacked(asked["key"]), n=np.int64, weight=np.float64)
+        edges = np.cumsum([0, *(len(x) // 8 for x in asked["key"].to_pylist())])
+        packed = [pa.array([x[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary()) for x in values]
+        return pa.Table.from_arrays([asked["part"], asked["bucket"], *packed], ["part", "bucket", "n", "weight"])
 
     def total(group: pa.Table, found: pa.Table) -> pa.Table:
-        known = unpacked(found["key"])
-        order = np.argsort(known)
-        known, n, weight = known[order], unpacked(found["n"], float)[order], unpacked(found["weight"], float)[order]
-        words, sizes = unpacked(group["keys"]), np.array([len(x) // 8 for x in group["keys"].to_pylist()], np.int64)
+        """The values found stand in the order of the keys asked for, bucket after bucket."""
+        found = found.sort_by("bucket")
+        n, weight = unpacked(found["n"], np.int64), unpacked(found["weight"], np.float64)
+        ((_, words),) = words_by_part(group.to_batches())
+        sizes, known = unpacked(group["sizes"], np.int64), keys_of(words)
         text = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.searchsorted(known, words)
+        listed = np.searchsorted(known, unpacked(group["keys"]))
+        at = listed[unpacked(group["places"], np.uint32)]
         sums = [np.bincount(text, x, len(sizes)) for x in (n[at] > 0, np.log10(n[at] + 0.1), weight[at])]
         for places, keys, _, _ in phrases(words, longest):
-            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            sums[2] += np.bincount(text[places], np.where(known[at] == keys, weight[at], 0.0), len(sizes))
-        columns = [group["doc_id"], group["held_out"], pa.array(sizes), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
+            sums[2] += np.bincount(text[places], weight[np.searchsorted(known, keys)], len(sizes))
+        held_out = pa.array(np.full(len(sizes), group["held_out"][0].as_py()))
+        columns = [pc.list_flatten(group["doc_id"]), held_out, pa.array(sizes), pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])]
         return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base", "score"])
 
-    asked = texts.select("part", "keys").mapInArrow(wanted, "bucket long, key binary, part long")
-    found = asked.groupBy("bucket").cogroup(weights.groupBy("bucket")).applyInArrow(look_up, "part long, key binary, n binary, weight binary")
+    asked = texts.select("part", "places", "keys").mapInArrow(wanted, "bucket long, key binary, part long")
+    found = asked.groupBy("bucket").cogroup(weights.groupBy("bucket")).applyInArrow(look_up, "part long, bucket long, n binary, weight binary")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
     return texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(total, schema)
 
@@ -292,21 +324,19 @@ def score_documents(docs: DataFrame, held_out: Column, max_context: int = 2, min
     end alone; rows that repeat a doc_id are scored one by one; an empty table gives no rows.
     """
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    vocabulary = count_words(marked)
+    numbered = with_numbered_words(marked)
+    vocabulary = count_words(numbered)
+    encoded = stored_in_shares([numbered.drop("words")])
+    emptied(numbered)
     tokens, kinds = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
-    words = word_values(vocabulary, tokens, kinds)
-    encoded = with_word_keys(marked)
-
     shares, buckets = min(SHARES, 1 + tokens // SHARE_WORDS), BUCKETS + tokens // BUCKET_WORDS
 
-    weights, fitted = words.select("key", "n", F.log10("p").alias("weight")), [vocabulary, words]
+    words = word_values(vocabulary, tokens, kinds, buckets)
+    emptied(vocabulary)
+    fitted = [words]
     for length in range(2, max_context + 2):
-        shorter = words if length == 2 else known
-        known, kept = fit_contexts(count_phrases(encoded, length, min_count, buckets, shares), shorter, min_gain)
-        for keys, more in (("key", known), ("context", kept)):
-            weights = weights.union(more.where("weight is not null").select(keys, F.lit(0).cast("long"), "weight"))
-        fitted += [known, kept]
-    weights = packed_weights(weights, buckets)
+        fitted.append(fit_phrases(encoded, fitted[-1], length, min_count, min_gain, buckets, shares))
+    weights = packed_weights(words, fitted[1:], buckets)
     for table in fitted:
         emptied(table)
     share = F.pmod(F.xxhash64("part"), F.lit(shares))

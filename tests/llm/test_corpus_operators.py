@@ -30,6 +30,7 @@ from promolens.llm.simhash import near_duplicate_groups
 from promolens.llm.suffix_tree_lm import score_documents
 from promolens.llm.token_files import read_token_files, write_token_files
 from promolens.llm.vector_duplicates import near_duplicate_vectors
+from promolens.llm.words import folded_words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, kept string, start string"
 WORDS = "the river runs over old stones and nobody counts how many birds cross it before the first snow of winter falls on quiet fields".split()
@@ -202,6 +203,17 @@ def test_scores_do_not_depend_on_the_shares_that_bound_the_disk(spark, monkeypat
         assert r.score == pytest.approx(whole[i].score) and (r.n_tokens, r.n_known) == (whole[i].n_tokens, whole[i].n_known)
 
 
+def test_texts_to_score_are_kept_in_half_the_room_of_their_word_keys(docs, texts):
+    kept = {}
+    for r in suffix_tree_lm.with_numbered_words(docs.withColumn("held_out", F.col("doc_id") % 4 == 0)).collect():
+        words, places, sizes = r.words.split(b"\n"), np.frombuffer(r.places, np.uint32), np.frombuffer(r.sizes, np.int64)
+        assert len(places) == sizes.sum() and len(r.keys) == 8 * len(words) == 8 * len(set(words))
+        for i, text in zip(r.doc_id, np.split(places, np.cumsum(sizes)[:-1])):
+            assert r.held_out == (i % 4 == 0)
+            kept[i] = [words[k] for k in text]
+    assert kept == {i: [*folded_words(t), b""] for i, t in enumerate(texts)}
+
+
 def test_new_words_share_their_mass(spark):
     gibberish = "qxzv kkjq wvvx zzqp xjxj vqkz"  # made up for this test
     rows = [(i, story(i, 200)) for i in range(40)] + [(100, story(99, 6)), (101, gibberish)]
